@@ -20,7 +20,7 @@ def parse_iso_date(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     day = F.regexp_extract(c, _LEADING_DATE, 1)
-    return F.when(day != "", F.try_to_date(day, F.lit("yyyy-MM-dd")))
+    return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))
 
 
 def resolution_days(created: Column | str, closed: Column | str) -> Column:

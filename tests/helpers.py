@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if hasattr(v, "asDict"):
@@ -47,4 +47,5 @@ def assert_same(df, expected: list[tuple]) -> None:
     want = Counter(tuple(_norm(v) for v in r) for r in expected)
     missing = want - got
     extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    msg = f"{sum(missing.values())} missing {list(missing.items())[:3]} / {sum(extra.values())} extra {list(extra.items())[:3]}"
+    assert not missing and not extra, msg[:3000]
