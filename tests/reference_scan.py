@@ -1,0 +1,72 @@
+"""Brute-force Python versions of the landing scans, used as the expected results."""
+
+from __future__ import annotations
+
+import json
+import os
+
+import pandas as pd
+
+PREFIX = "topics/issue_feed/year=2025/"
+
+
+def listed(path: str, year_prefix: str | None = PREFIX) -> bool:
+    pre = year_prefix if year_prefix is not None else "topics/issue_feed/"
+    return path.startswith(pre) and path.endswith(".json")
+
+
+def load_lines(root: str) -> pd.DataFrame:
+    df = pd.read_parquet(os.path.join(root, "landing_lines.parquet"))
+    return df.drop_duplicates(["path", "line_no"])
+
+
+def ledger(root: str) -> set[str]:
+    df = pd.read_parquet(os.path.join(root, "seen_paths.parquet"))
+    return {p.strip() for p in df.path if p is not None and p.strip() != ""}
+
+
+def parse_file(numbered: list[tuple[int, str]]):
+    """(is_array, valid, [(message_no, line_no, obj)]) for one file's (line_no, line) pairs in order."""
+    lines = [x for _, x in numbered]
+    text = "\n".join(lines)
+    t = text.strip()
+    if t.startswith("[") and t.endswith("]"):
+        try:
+            arr = json.loads(t)
+        except ValueError:
+            return True, False, []
+        if not isinstance(arr, list):
+            return True, False, []
+        return True, True, [(i + 1, None, m) for i, m in enumerate(arr)]
+    out = []
+    for no, line in numbered:
+        if line.strip() == "":
+            continue
+        try:
+            out.append((len(out) + 1, no, json.loads(line)))
+        except ValueError:
+            return False, False, []
+    return False, True, out
+
+
+def files(root: str, year_prefix: str | None = PREFIX) -> dict[str, tuple]:
+    df = load_lines(root)
+    res = {}
+    for path, g in df.groupby("path"):
+        if not listed(path, year_prefix):
+            continue
+        g = g.sort_values("line_no")
+        res[path] = (parse_file(list(zip(g.line_no, g.line))), len(g), g.landed_at.max())
+    return res
+
+
+def auto_scan(root: str) -> list[tuple]:
+    rows = []
+    for path, ((is_array, valid, msgs), _, _) in files(root).items():
+        if not valid:
+            continue
+        for no, _line_no, m in msgs:
+            ci = m.get("closed_issues")
+            rows.append((path, no, m.get("id"), m.get("full_name"), m.get("language"), m.get("stars"),
+                         None if ci is None else len(ci)))
+    return rows
