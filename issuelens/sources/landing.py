@@ -164,7 +164,7 @@ def _is_json(text: Column) -> Column:
 def parse_files(files: DataFrame) -> DataFrame:
     """Detect each file's framing, validate it and extract its messages, per row.
 
-    Adds ``n_lines``, ``is_array``, ``valid`` and ``messages`` (an
+    Keeps ``path``, ``landed_at`` and ``lines``; adds ``n_lines``, ``is_array``, ``valid`` and ``messages`` (an
     ``array<struct<message_no, line_no, m>>`` in file order; ``line_no`` is
     null under array framing). A file whose trimmed text starts with '[' and
     ends with ']' is one JSON array; otherwise each non-blank line is one
@@ -195,6 +195,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     return files.select(
         "path",
         "landed_at",
+        "lines",
         F.size("lines").cast("int").alias("n_lines"),
         is_array.alias("is_array"),
         F.when(is_array, array_valid).otherwise(lines_valid).alias("valid"),

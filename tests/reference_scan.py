@@ -70,3 +70,47 @@ def auto_scan(root: str) -> list[tuple]:
             rows.append((path, no, m.get("id"), m.get("full_name"), m.get("language"), m.get("stars"),
                          None if ci is None else len(ci)))
     return rows
+
+
+def parse_date(s):
+    import datetime as dt
+    import re
+
+    if s is None:
+        return None
+    m = re.match(r"^(\d{4}-\d{2}-\d{2})(?:$|[T ])", s)
+    if not m:
+        return None
+    try:
+        return dt.date.fromisoformat(m.group(1))
+    except ValueError:
+        return None
+
+
+def duration_class(d):
+    if d is None:
+        return None
+    if d < 0:
+        return 5
+    for k, b in enumerate((0, 2, 5, 8), start=1):
+        if d <= b:
+            return k
+    return 5
+
+
+def ingest_rows(root: str, with_source: bool = False) -> list[tuple]:
+    """Issue rows one ingest run appends: new valid files, every nested issue."""
+    seen = ledger(root)
+    out = []
+    for path, ((_, valid, msgs), _, landed) in files(root).items():
+        if not valid or path in seen:
+            continue
+        for no, _, m in msgs:
+            for e, i in enumerate(m.get("closed_issues") or [], start=1):
+                c, d = parse_date(i.get("created_at")), parse_date(i.get("closed_at"))
+                dur = (d - c).days if c and d else None
+                row = (i.get("id"), i.get("title") or "", i.get("body") or "", i.get("state") or "", c, d,
+                       m.get("language") or "", 0 if m.get("stars") is None else m.get("stars"), dur,
+                       duration_class(dur))
+                out.append(row + ((landed, path, no, e) if with_source else ()))
+    return out
