@@ -219,3 +219,23 @@ def issue_scan(spark: SparkSession, root: str) -> DataFrame:
     return read_issues(spark, table_path(root, "issue_store"))
 
 
+
+
+def new_issue_rows(spark: SparkSession, root: str, summarize: Summarizer | None = None) -> DataFrame:
+    """Issue rows the next ingest would append, computed without writing anything."""
+    lines = read_table(spark, root, "landing_lines")
+    eligible = eligible_paths(lines, _seed(spark, root))
+    parsed = L.parse_files(L.file_rows(lines.join(eligible, "path", "left_semi")))
+    return FL.issue_columns(issue_rows_with_source(parsed, summarize))
+
+
+def ingested_class_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each resolution class among the issues of the new landing files.
+
+    The whole path from nested JSON to the profile: list, skip ledgered
+    files, parse any framing, flatten, derive dates, days and class, then
+    count per class with each class's percentage of all rows.
+    """
+    from issuelens.operators.profile import class_share
+
+    return class_share(new_issue_rows(spark, root))
