@@ -19,7 +19,14 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    ElementwiseProduct,
+    Normalizer,
+    SQLTransformer,
+    VectorAssembler,
+    VectorSizeHint,
+)
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,10 +55,12 @@ def feature_stages(terms: list[str], idf: list[float], languages=MODEL_LANGUAGES
     tf = CountVectorizerModel.from_vocabulary(terms, inputCol="_tokens", outputCol="_tf")
     weight = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="_tfidf")
     norm = Normalizer(p=2.0, inputCol="_tfidf", outputCol="_text_vec")
+    # Declares the text vector's length, so assembly also works on streaming input.
+    size = VectorSizeHint(inputCol="_text_vec", size=len(terms), handleInvalid="error")
     assemble = VectorAssembler(
         inputCols=["_text_vec"] + [f"_lang_{i}" for i in range(len(languages))], outputCol=FEATURES
     )
-    return [prep, tf, weight, norm, assemble]
+    return [prep, tf, weight, norm, size, assemble]
 
 
 def final_stage() -> SQLTransformer:

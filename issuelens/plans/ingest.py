@@ -62,15 +62,18 @@ def ingest_files(
     seed_ledger: DataFrame | None = None,
     year: int | None = LANDING_YEAR,
     summarize: Summarizer | None = None,
+    side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> Batch | None:
     """Ingest the new files among ``files`` (file rows) as one committed batch.
 
+    ``side_outputs`` maps a name to a function of the batch's issue rows whose
+    result is committed together with the batch (for running aggregates).
     Returns the committed batch, or None when no file was new.
     """
     ledger = store.ledger(seed_ledger)
     eligible = eligible_paths(files, ledger, year)
     parsed = L.parse_files(files.join(eligible, "path", "left_semi"))
-    return _commit(store, parsed, summarize)
+    return _commit(store, parsed, summarize, side_outputs)
 
 
 def ingest_lines(
@@ -87,7 +90,12 @@ def ingest_lines(
     return _commit(store, L.parse_files(files), summarize)
 
 
-def _commit(store: IngestStore, parsed: DataFrame, summarize: Summarizer | None) -> Batch | None:
+def _commit(
+    store: IngestStore,
+    parsed: DataFrame,
+    summarize: Summarizer | None,
+    side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+) -> Batch | None:
     # Parsed files feed three writes; keep them rather than re-reading and
     # re-parsing. Recomputing a lost partition gives the same rows, because
     # the ledger and input listings were fixed when the plan was built.
@@ -97,7 +105,8 @@ def _commit(store: IngestStore, parsed: DataFrame, summarize: Summarizer | None)
             return None
         batch = store.next_batch()
         rows = FL.issue_columns(issue_rows_with_source(parsed, summarize))
-        store.write_batch(batch, rows, _quarantine_lines(parsed), parsed.select("path"))
+        extras = {name: fn(rows) for name, fn in (side_outputs or {}).items()}
+        store.write_batch(batch, rows, _quarantine_lines(parsed), parsed.select("path"), extras)
         return batch
     finally:
         parsed.unpersist()

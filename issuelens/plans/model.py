@@ -253,3 +253,34 @@ def score_issues(spark: SparkSession, root: str) -> DataFrame:
     """Score every request with the saved model, loaded once."""
     model = CL.load(trained_model(spark, root))
     return score_requests(model, _requests(spark, root))
+
+
+LABELLED_ONLY_SQL = "SELECT * FROM issue_store WHERE duration_class IS NOT NULL"
+
+TRAINING_FRAME_SQL = """
+SELECT issue_id, coalesce(title, '') || ' ' || coalesce(body, '') AS text,
+       coalesce(language, 'unknown') AS language, duration_class
+FROM issue_store WHERE duration_class IS NOT NULL
+"""
+
+VALID_REQUESTS_SQL = """
+SELECT request_id, coalesce(length(title) > 0 AND length(body) > 0, false) AS valid FROM score_requests
+"""
+
+LANGUAGE_ONE_HOT_SQL = """
+SELECT request_id,
+       [CASE WHEN language = 'Python' THEN 1.0 ELSE 0.0 END, CASE WHEN language = 'Java' THEN 1.0 ELSE 0.0 END,
+        CASE WHEN language = 'JavaScript' THEN 1.0 ELSE 0.0 END, CASE WHEN language = 'C++' THEN 1.0 ELSE 0.0 END,
+        CASE WHEN language = 'Ruby' THEN 1.0 ELSE 0.0 END, CASE WHEN language = 'Go' THEN 1.0 ELSE 0.0 END,
+        CASE WHEN language = 'PHP' THEN 1.0 ELSE 0.0 END, CASE WHEN language = 'Other' THEN 1.0 ELSE 0.0 END
+       ]::DOUBLE[] AS one_hot
+FROM score_requests
+"""
+
+CLASS_LABELS_SQL = """
+SELECT DISTINCT duration_class,
+       CASE duration_class WHEN 1 THEN '0 jour (Très rapide)' WHEN 2 THEN '1-2 jours (Rapide)'
+            WHEN 3 THEN '3-5 jours (Moyenne)' WHEN 4 THEN '6-8 jours (Lente)' WHEN 5 THEN '9+ jours (Très lente)'
+            ELSE 'Inconnu' END AS label
+FROM issue_store
+"""
