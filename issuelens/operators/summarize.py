@@ -1,0 +1,80 @@
+"""Batch inference of issue-body summaries as an Arrow-batched pandas UDF.
+
+``make_summarizer(factory)`` returns a Column -> Column function for
+``to_issue_rows(..., summarize=...)``. ``factory()`` builds a callable that
+maps a list of texts to a list of summaries; it runs once per Python worker
+and the instance is reused by every batch that worker sees. Empty and null
+texts give '' without reaching the model. Repartition the input so that each
+task holds a moderate number of bodies before applying an expensive model.
+
+``seq2seq_factory`` builds such a callable from a Hugging Face sequence-to-
+sequence model (for example ``t5-small``) when the ``transformers`` package
+is installed on the workers; it is imported lazily.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql.functions import pandas_udf
+
+Model = Callable[[list[str]], list[str]]
+
+_MODELS: dict[int, Model] = {}
+
+
+def _model(factory: Callable[[], Model]) -> Model:
+    key = id(factory)
+    if key not in _MODELS:
+        _MODELS[key] = factory()
+    return _MODELS[key]
+
+
+def make_summarizer(factory: Callable[[], Model], batch_size: int = 32) -> Callable[[Column], Column]:
+    """A summarising column function backed by ``factory``'s model."""
+
+    @pandas_udf("string")
+    def summarize(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = _model(factory)
+        for texts in batches:
+            out = texts.fillna("").astype(str).copy()
+            todo = [i for i, t in enumerate(out) if t != ""]
+            for start in range(0, len(todo), batch_size):
+                idx = todo[start : start + batch_size]
+                result = model([out.iat[i] for i in idx])
+                for i, summary in zip(idx, result):
+                    out.iat[i] = summary if summary is not None else ""
+            yield out
+
+    return lambda col: summarize(col)
+
+
+def seq2seq_factory(
+    model_name: str = "t5-small",
+    prefix: str = "summarize: ",
+    max_input_tokens: int = 512,
+    min_length: int = 30,
+    max_length: int = 150,
+    num_beams: int = 4,
+    length_penalty: float = 2.0,
+) -> Callable[[], Model]:
+    """Factory of a beam-search summariser; needs ``transformers`` and its backend on the workers."""
+
+    def build() -> Model:
+        from transformers import AutoModelForSeq2SeqLM, AutoTokenizer
+
+        tok = AutoTokenizer.from_pretrained(model_name)
+        net = AutoModelForSeq2SeqLM.from_pretrained(model_name)
+
+        def run(texts: list[str]) -> list[str]:
+            enc = tok([prefix + t for t in texts], return_tensors="pt", truncation=True,
+                      max_length=max_input_tokens, padding=True)
+            ids = net.generate(**enc, min_length=min_length, max_length=max_length, num_beams=num_beams,
+                               length_penalty=length_penalty, early_stopping=True)
+            return tok.batch_decode(ids, skip_special_tokens=True)
+
+        return run
+
+    return build

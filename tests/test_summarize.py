@@ -1,0 +1,37 @@
+"""Body summaries through the batch-inference UDF, with a stand-in model."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from issuelens.operators.flatten import to_issue_rows
+from issuelens.operators.summarize import make_summarizer
+
+
+def _first_word_model():
+    # A stand-in for a real summariser, made up for the test: keeps each text's first word.
+    return lambda texts: [t.split()[0] if t.split() else "" for t in texts]
+
+
+def test_summaries_and_empty_bodies(spark):
+    flat = spark.createDataFrame(
+        [(1, "t", "hello big world", "closed", "2024-01-01", "2024-01-02", "Go", 3),
+         (2, "t", None, "closed", "2024-01-01", "2024-01-02", None, None),
+         (3, "t", "", "closed", "2024-01-01", None, "Go", 1)],
+        "issue_id long, title string, body string, state string, created_at string, closed_at string, "
+        "language string, stars long",
+    )
+    rows = {r.issue_id: r for r in to_issue_rows(flat, make_summarizer(_first_word_model)).collect()}
+    assert rows[1].body == "hello" and rows[2].body == "" and rows[3].body == ""
+    assert rows[1].duration == 1 and rows[1].duration_class == 2
+    assert rows[2].language == "" and rows[2].stars == 0
+    assert rows[3].duration is None and rows[3].duration_class is None
+
+
+def test_without_summarizer_bodies_pass_through(spark):
+    flat = spark.createDataFrame([(1, "a  b")], "issue_id long, body string").select(
+        "issue_id", F.lit("x").alias("title"), "body", F.lit("closed").alias("state"),
+        F.lit(None).cast("string").alias("created_at"), F.lit(None).cast("string").alias("closed_at"),
+        F.lit("Go").alias("language"), F.lit(1).cast("long").alias("stars"),
+    )
+    assert to_issue_rows(flat).collect()[0].body == "a  b"
