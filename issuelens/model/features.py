@@ -40,17 +40,21 @@ def tokenize(df: DataFrame, text: str = "text", out: str = "tokens") -> DataFram
 def term_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """(term, total_count, doc_count) over documents; every row is one document.
 
-    Term occurrences are first counted per (document, term) with a map-side
-    partial aggregate, then summed per term; the document key is a row id
-    taken right after the scan.
+    Each document contributes (term, 1, 0) per occurrence and (term, 0, 1) per
+    distinct term; one grouped sum gives both counts with a single shuffle of
+    per-term partial sums and one scan (no per-document key needed).
     """
-    per_doc = (
-        docs.select(F.monotonically_increasing_id().alias("_doc"), tokens(F.col(text)).alias("t"))
-        .select("_doc", F.explode("t").alias("term"))
-        .groupBy("_doc", "term")
-        .agg(F.count(F.lit(1)).alias("c"))
+    t = tokens(F.col(text))
+
+    def tagged(arr, o: int, d: int):
+        return F.transform(arr, lambda x: F.struct(x.alias("term"), F.lit(o).alias("o"), F.lit(d).alias("d")))
+
+    both = F.concat(tagged(t, 1, 0), tagged(F.array_distinct(t), 0, 1))
+    return (
+        docs.select(F.inline(both))
+        .groupBy("term")
+        .agg(F.sum("o").cast("long").alias("total_count"), F.sum("d").cast("long").alias("doc_count"))
     )
-    return per_doc.groupBy("term").agg(F.sum("c").alias("total_count"), F.count(F.lit(1)).alias("doc_count"))
 
 
 def vocabulary(docs: DataFrame, size: int = VOCAB_SIZE, text: str = "text") -> DataFrame:
@@ -96,20 +100,24 @@ def fit_tfidf(docs: DataFrame, size: int = VOCAB_SIZE, text: str = "text") -> Tf
 def tfidf_long(docs: DataFrame, fit: TfidfFit, key: str, text: str = "text") -> DataFrame:
     """(key, term, term_index, weight): normalised TF-IDF weights of each document's known terms.
 
-    Counts are aggregated per (document, term); the vocabulary join is a
-    broadcast of at most ``size`` rows; the L2 norm is a per-document sum
-    joined back on the document key.
+    Documents are hash-partitioned by ``key`` once; the per-(key, term)
+    counts and the per-key norm then reuse that partitioning, and the
+    vocabulary (at most ``size`` rows) is broadcast into the join.
+    Documents sharing a key are weighted as one document.
     """
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (
-        docs.select(key, F.explode(tokens(F.col(text))).alias("term"))
+        docs.select(key, tokens(F.col(text)).alias("t"))
+        .repartition(n, key)
+        .select(key, F.explode("t").alias("term"))
         .groupBy(key, "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
     raw = counts.join(F.broadcast(fit.idf()), "term").select(
         key, "term", "term_index", (F.col("tf") * F.col("idf")).alias("raw")
     )
-    norm = raw.groupBy(key).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    return raw.join(norm, key).select(key, "term", "term_index", (F.col("raw") / F.col("norm")).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
+    return raw.select(key, "term", "term_index", (F.col("raw") / norm).alias("weight"))
 
 
 def language_indicators(language: str = "language", languages=MODEL_LANGUAGES) -> list:

@@ -96,12 +96,17 @@ def new_files(listed: DataFrame, ledger: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- file rows
 
 
-def file_rows(lines: DataFrame) -> DataFrame:
+def file_rows(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Gather a table of lines into one row per file, lines sorted by number.
 
-    Exact copies of a line (same path and line number) collapse to one.
+    Exact copies of a line (same path and line number) collapse to one. The
+    lines are hash-partitioned by path into ``partitions`` (default: the
+    session's shuffle partitions) and the aggregation reuses that
+    partitioning, so parsing, which costs CPU rather than bytes, keeps that
+    many tasks instead of being coalesced by size into a few.
     """
-    return lines.groupBy("path").agg(
+    n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(n, "path").groupBy("path").agg(
         F.max("landed_at").alias("landed_at"),
         F.array_distinct(F.array_sort(F.collect_list(F.struct("line_no", "line")))).alias("lines"),
     )
@@ -182,16 +187,17 @@ def parse_files(files: DataFrame) -> DataFrame:
             (i + 1).cast("int").alias("message_no"), F.lit(None).cast("int").alias("line_no"), m.alias("m")
         ),
     )
+    # JSON allows white space around a value, so lines are parsed as they are.
     line_messages = F.transform(
         non_blank,
         lambda x, i: F.struct(
             (i + 1).cast("int").alias("message_no"),
             x["line_no"].alias("line_no"),
-            F.from_json(strip_ws(x["line"]), MESSAGE).alias("m"),
+            F.from_json(x["line"], MESSAGE).alias("m"),
         ),
     )
     array_valid = F.startswith(text, F.lit("[")) & _is_json(text)
-    lines_valid = F.forall(non_blank, lambda x: _is_json(strip_ws(x["line"])))
+    lines_valid = F.forall(non_blank, lambda x: _is_json(x["line"]))
     return files.select(
         "path",
         "landed_at",
