@@ -61,14 +61,23 @@ def fill_defaults(spark: SparkSession, root: str) -> DataFrame:
     return FL.fill_defaults(FL.flatten_issues(landing_messages(spark, root))).select(*FL.FLAT_COLUMNS)
 
 
-def quarantine_bad_files(spark: SparkSession, root: str) -> DataFrame:
-    """New landing files rejected whole because some of their JSON does not parse."""
+def rejected_files(spark: SparkSession, root: str) -> DataFrame:
+    """New landing files that some invalid JSON rejects whole, computed without writing anything."""
     lines = _lines(spark, root)
     eligible = L.new_files(L.list_landing_files(lines), _ledger(spark, root))
     files = L.file_rows(lines.join(eligible, "path", "left_semi"))
     return L.parse_files(files).where(~F.col("valid")).select("path", "n_lines")
 
 
+def quarantine_bad_files(spark: SparkSession, root: str) -> DataFrame:
+    """Run an ingest, which loads the valid files and writes the rejected files' lines to
+    the quarantine table, and list the quarantined files with their line counts."""
+    from issuelens.plans.ingest import run_ingest
+
+    store = run_ingest(spark, root)
+    return store.quarantine().groupBy("path").agg(F.count_distinct("line_no").cast("int").alias("n_lines"))
+
+
 _LISTED = "starts_with(path, 'topics/issue_feed/year=2025/') AND suffix(path, '.json')"
 
 LIST_LANDING_FILES_SQL = f"SELECT DISTINCT path FROM landing_lines WHERE {_LISTED}"
