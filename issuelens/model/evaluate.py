@@ -23,18 +23,23 @@ def confusion(pred: DataFrame, label: str = "duration_class", prediction: str =
 
 
 def per_class(pred: DataFrame, classes=CLASSES, label: str = "duration_class", prediction: str = "predicted_class") -> DataFrame:
-    """(cls, support, precision, recall, f1) for every listed class; 0/0 counts as 0."""
+    """(cls, support, precision, recall, f1, tp) for every listed class; 0/0 counts as 0.
+
+    One aggregation of the confusion table (at most classes^2 cells) crossed
+    with the listed classes: both sides are bounded by the number of classes.
+    """
     spark = pred.sparkSession
     cm = confusion(pred, label, prediction)
-    support = cm.groupBy(F.col("y").alias("cls")).agg(F.sum("n").alias("support"))
-    predicted = cm.groupBy(F.col("p").alias("cls")).agg(F.sum("n").alias("predicted"))
-    correct = cm.where(F.col("y") == F.col("p")).select(F.col("y").alias("cls"), F.col("n").alias("tp"))
     cls = spark.createDataFrame([(c,) for c in classes], "cls int")
+    y, p, n, c = F.col("y"), F.col("p"), F.col("n"), F.col("cls")
     t = (
-        cls.join(support, "cls", "left")
-        .join(predicted, "cls", "left")
-        .join(correct, "cls", "left")
-        .na.fill(0, ["support", "predicted", "tp"])
+        cls.crossJoin(F.broadcast(cm))
+        .groupBy("cls")
+        .agg(
+            F.sum(F.when(y == c, n).otherwise(0)).alias("support"),
+            F.sum(F.when(p == c, n).otherwise(0)).alias("predicted"),
+            F.sum(F.when((y == c) & (p == c), n).otherwise(0)).alias("tp"),
+        )
     )
     precision = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("predicted")), F.lit(0.0))
     recall = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("support")), F.lit(0.0))

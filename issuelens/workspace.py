@@ -8,20 +8,26 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured on the session."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder configured on the session.
+
+    A session in local mode without one gets a fresh folder of its own (the
+    machine is the whole cluster there); any other session must configure a
+    shared folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for job state"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job state")
     return root
 
 
