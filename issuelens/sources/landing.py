@@ -119,34 +119,42 @@ def split_text(text: Column) -> Column:
     return F.transform(parts, lambda x, i: F.struct((i + 1).cast("int").alias("line_no"), x.alias("line")))
 
 
-def read_landing_zone(spark: SparkSession, root: str) -> DataFrame:
+def _zone_dir(root: str, topic: str | None) -> str:
+    return f"{root.rstrip('/')}/topics/{topic}" if topic else root
+
+
+def read_landing_zone(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
     """File rows of a landing zone on disk or object storage (``path`` relative to ``root``).
 
     Each file is read whole (``wholetext``) and split into numbered lines;
-    ``landed_at`` is the file's modification time.
+    ``landed_at`` is the file's modification time. With ``topic``, only
+    ``root/topics/<topic>`` is read; when a streaming file sink wrote that
+    folder, Spark reads just the files its log committed.
     """
     raw = (
         spark.read.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
-        .load(root)
+        .load(_zone_dir(root, topic))
         .select("value", "_metadata.file_path", "_metadata.file_modification_time")
     )
     return _landing_file_rows(raw, root)
 
 
-def read_landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_landing_stream(
+    spark: SparkSession, root: str, topic: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Streaming file rows of a landing zone: each new file arrives whole in one micro-batch."""
     reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.load(root).select("value", "_metadata.file_path", "_metadata.file_modification_time")
+    raw = reader.load(_zone_dir(root, topic)).select("value", "_metadata.file_path", "_metadata.file_modification_time")
     return _landing_file_rows(raw, root)
 
 
 def _landing_file_rows(raw: DataFrame, root: str) -> DataFrame:
-    base = root.rstrip("/") + "/"
-    rel = F.substring_index(F.col("file_path"), base.split("://")[-1].rstrip("/") + "/", -1)
+    base = root.split("://")[-1].rstrip("/") + "/"
+    rel = F.substring_index(F.col("file_path"), base, -1)
     return raw.select(
         rel.alias("path"),
         F.col("file_modification_time").alias("landed_at"),
