@@ -41,21 +41,17 @@ def eligible_paths(files_or_lines: DataFrame, ledger: DataFrame, year: int | Non
     return L.new_files(listed, ledger)
 
 
-def issue_rows_with_source(parsed: DataFrame, summarize: Summarizer | None = None) -> DataFrame:
-    """Typed issue rows of the valid parsed files, with their source position.
+def issue_rows_with_source(messages: DataFrame, summarize: Summarizer | None = None) -> DataFrame:
+    """Typed issue rows of parsed messages, with their source position.
 
+    ``messages`` has path, landed_at, message_no and the parsed message ``m``.
     Keeps ``landed_at``, ``path``, ``message_no`` and ``element_no`` so that
     merges can tell which version of an issue is the latest.
     """
-    keep = ("landed_at",)
-    flat = FL.flatten_issues(L.messages_of(parsed), keep=keep)
+    flat = FL.flatten_issues(messages, keep=("landed_at",))
     return FL.to_issue_rows(flat, summarize, keep=("landed_at", "path", "message_no", "element_no"))
 
 
-def _quarantine_lines(parsed: DataFrame) -> DataFrame:
-    return L.lines_of(parsed.where(~F.col("valid")).select("path", "landed_at", "lines"))
-
-
 def ingest_files(
     store: IngestStore,
     files: DataFrame,
@@ -64,7 +60,7 @@ def ingest_files(
     summarize: Summarizer | None = None,
     side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> Batch | None:
-    """Ingest the new files among ``files`` (file rows) as one committed batch.
+    """Ingest the new files among ``files`` (file rows, e.g. a stream's micro-batch) as one batch.
 
     ``side_outputs`` maps a name to a function of the batch's issue rows whose
     result is committed together with the batch (for running aggregates).
@@ -72,8 +68,13 @@ def ingest_files(
     """
     ledger = store.ledger(seed_ledger)
     eligible = eligible_paths(files, ledger, year)
-    parsed = L.parse_files(files.join(eligible, "path", "left_semi"))
-    return _commit(store, parsed, summarize, side_outputs)
+    parsed = L.parse_files(files.join(eligible, "path", "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad_lines = L.lines_of(parsed.where(~F.col("valid")).select("path", "landed_at", "lines"))
+        status = parsed.select("path", "valid")
+        return _commit(store, status, L.messages_of(parsed), bad_lines, summarize, side_outputs)
+    finally:
+        parsed.unpersist()
 
 
 def ingest_lines(
@@ -82,34 +83,42 @@ def ingest_lines(
     seed_ledger: DataFrame | None = None,
     year: int | None = LANDING_YEAR,
     summarize: Summarizer | None = None,
+    side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> Batch | None:
-    """Ingest from a table of landing lines; only eligible files' lines are gathered."""
+    """Ingest from a table of landing lines; line-framed files are parsed without gathering."""
     ledger = store.ledger(seed_ledger)
     eligible = eligible_paths(lines, ledger, year)
-    files = L.file_rows(lines.join(eligible, "path", "left_semi"))
-    return _commit(store, L.parse_files(files), summarize)
+    new_lines = lines.join(eligible, "path", "left_semi")
+    files, messages = L.scan_lines(new_lines)
+    files = files.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad_lines = new_lines.join(files.where(~F.col("valid")).select("path"), "path", "left_semi")
+        bad_lines = bad_lines.dropDuplicates(["path", "line_no"])
+        return _commit(store, files.select("path", "valid"), messages, bad_lines, summarize, side_outputs)
+    finally:
+        files.unpersist()
 
 
 def _commit(
     store: IngestStore,
-    parsed: DataFrame,
+    files: DataFrame,
+    messages: DataFrame,
+    bad_lines: DataFrame,
     summarize: Summarizer | None,
     side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> Batch | None:
-    # Parsed files feed three writes; keep them rather than re-reading and
-    # re-parsing. Recomputing a lost partition gives the same rows, because
-    # the ledger and input listings were fixed when the plan was built.
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if parsed.isEmpty():
-            return None
-        batch = store.next_batch()
-        rows = FL.issue_columns(issue_rows_with_source(parsed, summarize))
-        extras = {name: fn(rows) for name, fn in (side_outputs or {}).items()}
-        store.write_batch(batch, rows, _quarantine_lines(parsed), parsed.select("path"), extras)
-        return batch
-    finally:
-        parsed.unpersist()
+    """Write one batch: issue rows of the valid files, quarantined lines, then the ledger entry.
+
+    ``files`` (path, valid) lists every eligible file; it is small (one row per
+    file) and is computed once before the writes.
+    """
+    if files.isEmpty():
+        return None
+    batch = store.next_batch()
+    rows = FL.issue_columns(issue_rows_with_source(messages, summarize))
+    extras = {name: fn(rows) for name, fn in (side_outputs or {}).items()}
+    store.write_batch(batch, rows, bad_lines, files.select("path"), extras)
+    return batch
 
 
 # ---------------------------------------------------------------- merge
@@ -155,19 +164,21 @@ def upsert_landing(
     """
     ledger = ledger_store.ledger(seed_ledger)
     eligible = eligible_paths(lines, ledger, year)
-    parsed = L.parse_files(L.file_rows(lines.join(eligible, "path", "left_semi")))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    new_lines = lines.join(eligible, "path", "left_semi")
+    files, messages = L.scan_lines(new_lines)
+    files = files.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if parsed.isEmpty():
+        if files.isEmpty():
             return None
-        updates = latest_updates(issue_rows_with_source(parsed, summarize))
+        updates = latest_updates(issue_rows_with_source(messages, summarize))
         version = table.commit(FL.issue_columns(merge_issues(target, updates)))
         batch = ledger_store.next_batch()
         empty = spark.createDataFrame([], FL.ISSUE_TABLE)
-        ledger_store.write_batch(batch, empty, _quarantine_lines(parsed), parsed.select("path"))
+        bad_lines = new_lines.join(files.where(~F.col("valid")).select("path"), "path", "left_semi")
+        ledger_store.write_batch(batch, empty, bad_lines.dropDuplicates(["path", "line_no"]), files.select("path"))
         return version
     finally:
-        parsed.unpersist()
+        files.unpersist()
 
 
 def dedupe_issues(issues: DataFrame) -> DataFrame:
@@ -234,8 +245,8 @@ def new_issue_rows(spark: SparkSession, root: str, summarize: Summarizer | None
     """Issue rows the next ingest would append, computed without writing anything."""
     lines = read_table(spark, root, "landing_lines")
     eligible = eligible_paths(lines, _seed(spark, root))
-    parsed = L.parse_files(L.file_rows(lines.join(eligible, "path", "left_semi")))
-    return FL.issue_columns(issue_rows_with_source(parsed, summarize))
+    _, messages = L.scan_lines(lines.join(eligible, "path", "left_semi"))
+    return FL.issue_columns(issue_rows_with_source(messages, summarize))
 
 
 def ingested_class_share(spark: SparkSession, root: str) -> DataFrame:

@@ -49,8 +49,8 @@ def decode_message(spark: SparkSession, root: str) -> DataFrame:
 def landing_messages(spark: SparkSession, root: str) -> DataFrame:
     """Parsed messages of every listed file (ledger ignored)."""
     lines = _lines(spark, root)
-    files = L.file_rows(lines.where(L.is_listed(F.col("path"))))
-    return L.messages_of(L.parse_files(files))
+    _, messages = L.scan_lines(lines.where(L.is_listed(F.col("path"))))
+    return messages
 
 
 def flatten_issues(spark: SparkSession, root: str) -> DataFrame:
@@ -65,8 +65,8 @@ def rejected_files(spark: SparkSession, root: str) -> DataFrame:
     """New landing files that some invalid JSON rejects whole, computed without writing anything."""
     lines = _lines(spark, root)
     eligible = L.new_files(L.list_landing_files(lines), _ledger(spark, root))
-    files = L.file_rows(lines.join(eligible, "path", "left_semi"))
-    return L.parse_files(files).where(~F.col("valid")).select("path", "n_lines")
+    files, _ = L.scan_lines(lines.join(eligible, "path", "left_semi"))
+    return files.where(~F.col("valid")).select("path", "n_lines")
 
 
 def quarantine_bad_files(spark: SparkSession, root: str) -> DataFrame:

@@ -6,20 +6,20 @@ A file holds repository messages as JSON lines, as one JSON array on one line,
 or as a pretty-printed array over many lines, and a file with any invalid
 JSON is rejected whole.
 
-Everything here works on *file rows*: one row per landing file with its
-``landed_at`` time and its lines as a sorted ``array<struct<line_no, line>>``.
-A live landing zone read with ``wholetext`` yields that shape directly (see
-``read_landing_zone`` / ``read_landing_stream``); a table of lines is gathered
-into it with one shuffle on ``path`` (``file_rows``). Framing detection,
-validation and message extraction then run per row with higher-order
-functions, with no further shuffle, in batch and in streaming alike. A file is
-the unit the landing sink rotates, so its row stays bounded by the sink's
-file size.
+Two shapes are parsed. *File rows* (one row per landing file with its
+``landed_at`` and its lines as a sorted ``array<struct<line_no, line>>``) are
+what a live landing zone read with ``wholetext`` yields (``read_landing_zone``,
+``read_landing_stream``); ``parse_files`` detects framing, validates and
+extracts messages per row with higher-order functions, in batch and in
+streaming alike. A *table of lines* is parsed by ``scan_lines`` without
+gathering line-framed files at all: per-file facts come from partial
+aggregates and each line is parsed where it sits; only array-framed files,
+whose one JSON document spans lines, are gathered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -217,6 +217,92 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
+LINE_BUCKET = 4096
+
+
+def number_within(df: DataFrame, key: str, order: str, out: str, bucket: int = LINE_BUCKET) -> DataFrame:
+    """Add ``out``: the 1-based position of each row within its ``key`` in ``order``.
+
+    Rows are counted per (key, block of ``bucket`` order values); running
+    totals over that small table give each block's offset, and only rows of
+    one block are ranked together, so a key with very many rows still spreads
+    over many tasks.
+    """
+    blk = F.floor(F.col(order) / F.lit(bucket)).cast("long")
+    with_blk = df.withColumn("_blk", blk)
+    counts = with_blk.groupBy(key, "_blk").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = F.sum("_cnt").over(Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(key, "_blk", F.coalesce(before, F.lit(0)).alias("_before"))
+    rn = F.row_number().over(Window.partitionBy(key, "_blk").orderBy(order))
+    return (
+        with_blk.join(offsets, [key, "_blk"])
+        .withColumn(out, (F.col("_before") + rn).cast("int"))
+        .drop("_blk", "_before")
+    )
+
+
+def scan_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse a table of landing lines without gathering line-framed files.
+
+    Returns ``(files, messages)``: ``files`` has one row per file (path,
+    landed_at, n_lines, is_array, valid), computed by partial aggregates per
+    path (framing from the first and last non-blank lines, validity of every
+    non-blank line); ``messages`` has path, landed_at, message_no, line_no and
+    the parsed message ``m`` of every valid file. Line-framed files are parsed
+    line by line wherever their lines sit, and numbered with
+    ``number_within``; only array-framed files, whose JSON spans lines, are
+    gathered into one row each.
+    """
+    uniq = lines.dropDuplicates(["path", "line_no"])
+    blank = is_blank(F.col("line"))
+    per_line = uniq.select(
+        "path",
+        "line_no",
+        "line",
+        "landed_at",
+        blank.alias("blank"),
+    )
+    nb_order = F.when(~F.col("blank"), F.col("line_no"))
+    stats = per_line.groupBy("path").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).cast("int").alias("n_lines"),
+        F.min_by(F.col("line"), nb_order).alias("_first"),
+        F.max_by(F.col("line"), nb_order).alias("_last"),
+        F.bool_and(F.col("blank") | _is_json(F.col("line"))).alias("_lines_ok"),
+    )
+    is_array = F.coalesce(
+        F.startswith(strip_ws(F.col("_first")), F.lit("[")) & F.endswith(strip_ws(F.col("_last")), F.lit("]")),
+        F.lit(False),
+    )
+    stats = stats.select("path", "landed_at", "n_lines", is_array.alias("is_array"), "_lines_ok")
+
+    # Array-framed files: gather their lines, then parse the whole text.
+    array_lines = uniq.join(stats.where("is_array").select("path"), "path", "left_semi")
+    arrays = parse_files(file_rows(array_lines)).select("path", "valid", "messages")
+    array_msgs = arrays.where("valid").select("path", F.inline("messages"))
+
+    # Line-framed files: parse each non-blank line where it is.
+    line_ok = stats.where(~F.col("is_array") & F.col("_lines_ok")).select("path", "landed_at")
+    nb = per_line.where(~F.col("blank")).select("path", "line_no", "line").join(line_ok, "path")
+    line_msgs = number_within(nb, "path", "line_no", "message_no").select(
+        "path", "landed_at", "message_no", "line_no", F.from_json(F.col("line"), MESSAGE).alias("m")
+    )
+
+    files = stats.join(arrays.select("path", F.col("valid").alias("_array_valid")), "path", "left").select(
+        "path",
+        "landed_at",
+        "n_lines",
+        "is_array",
+        F.when(F.col("is_array"), F.coalesce(F.col("_array_valid"), F.lit(False)))
+        .otherwise(F.col("_lines_ok"))
+        .alias("valid"),
+    )
+    array_msgs = array_msgs.join(stats.select("path", "landed_at"), "path").select(
+        "path", "landed_at", "message_no", "line_no", "m"
+    )
+    return files, line_msgs.unionByName(array_msgs)
+
+
 def messages_of(parsed: DataFrame) -> DataFrame:
     """One row per message of the valid files: path, landed_at, message_no, line_no, m."""
     return parsed.where("valid").select("path", "landed_at", "is_array", F.inline("messages"))
@@ -235,15 +321,14 @@ def _message_fields(m: str = "m") -> list[Column]:
 
 def json_auto_scan(lines: DataFrame, year: int | None = LANDING_YEAR) -> DataFrame:
     """Messages of the listed files under any framing; invalid files give nothing."""
-    files = file_rows(lines.where(is_listed(F.col("path"), year)))
-    return messages_of(parse_files(files)).select("path", "message_no", *_message_fields())
+    _, messages = scan_lines(lines.where(is_listed(F.col("path"), year)))
+    return messages.select("path", "message_no", *_message_fields())
 
 
 def json_lines_scan(lines: DataFrame, year: int | None = LANDING_YEAR) -> DataFrame:
     """Messages of the listed line-framed files, one per non-blank line; invalid files give nothing."""
-    files = file_rows(lines.where(is_listed(F.col("path"), year)))
-    parsed = parse_files(files).where(~F.col("is_array"))
-    return messages_of(parsed).select("path", "line_no", *_message_fields())
+    _, messages = scan_lines(lines.where(is_listed(F.col("path"), year)))
+    return messages.where(F.col("line_no").isNotNull()).select("path", "line_no", *_message_fields())
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

@@ -130,3 +130,12 @@ def test_real_files_round_trip(spark, tmp_path):
     assert [tuple(x) for x in files[0].lines] == [(1, '{"id": 1}'), (2, ""), (3, '{"id": 2}')]
     msgs = L.messages_of(L.parse_files(spark.createDataFrame(files, L.FILE_ROWS))).collect()
     assert [m.m.id for m in msgs] == [1, 2]
+
+
+def test_number_within_spans_blocks(spark):
+    rows = [("hot", n) for n in range(1, 40) if n % 4 != 0] + [("cold", 7), ("cold", 2)]
+    df = spark.createDataFrame(rows, "path string, line_no int")
+    got = {(r.path, r.line_no): r.pos for r in L.number_within(df, "path", "line_no", "pos", bucket=5).collect()}
+    for key in ("hot", "cold"):
+        nos = sorted(n for p, n in rows if p == key)
+        assert [got[(key, n)] for n in nos] == list(range(1, len(nos) + 1))
