@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 import pytest
 
 from issuelens.plans import insights
-from issuelens.sources.tables import read_table
 from tests.helpers import assert_same, duck
 
 CASES = [

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from issuelens.plans import landing as plans
 from issuelens.sources import landing as L

@@ -8,9 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from issuelens.model import classifier as CL
 from issuelens.model import evaluate as EV
 from issuelens.model import features as FT
 from issuelens.model.split import stratified_split
