@@ -9,7 +9,7 @@ from issuelens.sources import landing as L
 from issuelens.sources.issue_store import IngestStore, SnapshotTable
 from issuelens.sources.tables import read_table
 from issuelens.workspace import new_workspace
-from tests import reference_scan as ref
+from tests import brute_force as ref
 from tests.helpers import assert_same, rows
 
 

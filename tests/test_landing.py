@@ -6,7 +6,7 @@ import pytest
 
 from issuelens.plans import landing as plans
 from issuelens.sources import landing as L
-from tests import reference_scan as ref
+from tests import brute_force as ref
 from tests.helpers import assert_same, duck
 
 CASES = [
