@@ -23,13 +23,14 @@ from issuelens.constants import MODEL_LANGUAGES, VOCAB_SIZE
 from issuelens.functions.text import issue_text, tokens
 
 
-def training_frame(issues: DataFrame) -> DataFrame:
-    """Labelled rows as (issue_id, text, language, duration_class); null language is 'unknown'."""
+def training_frame(issues: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Labelled rows as (issue_id, text, language, duration_class, *keep); null language is 'unknown'."""
     return issues.where(F.col("duration_class").isNotNull()).select(
         "issue_id",
         issue_text("title", "body").alias("text"),
         F.coalesce(F.col("language"), F.lit("unknown")).alias("language"),
         "duration_class",
+        *keep,
     )
 
 

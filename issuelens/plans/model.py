@@ -136,11 +136,20 @@ def _model_key(spark: SparkSession, root: str, vocab_size: int) -> str:
     return hashlib.sha1(f"{os.path.abspath(src)}|{stamp}|{vocab_size}".encode()).hexdigest()[:16]
 
 
+def split_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Model rows (issue_id, text, language, duration_class) of the labelled issues with their split."""
+    return FT.training_frame(split_rows(spark, root), keep=("split",))
+
+
 def train(spark: SparkSession, root: str, vocab_size: int = VOCAB_SIZE) -> tuple[CL.FittedModel, DataFrame]:
-    """Fit the classifier on the training split; returns the model and the split rows."""
-    split = split_rows(spark, root).persist()
-    train_rows = FT.training_frame(split.where(F.col("split") == "train"))
-    return CL.fit_classifier(train_rows, vocab_size), split
+    """Fit the classifier on the training split; returns the model and the split model rows.
+
+    Only the model's columns are kept in the cache (memory, spilling to disk).
+    """
+    from pyspark import StorageLevel
+
+    split = split_frame(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    return CL.fit_classifier(split.where(F.col("split") == "train"), vocab_size), split
 
 
 def trained_model(spark: SparkSession, root: str, vocab_size: int = VOCAB_SIZE) -> str:
@@ -168,7 +177,8 @@ def trained_model(spark: SparkSession, root: str, vocab_size: int = VOCAB_SIZE)
 
 
 def _score_labelled(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return CL.predict(model, FT.training_frame(rows), ["issue_id", "duration_class"])
+    """Predictions for model rows (issue_id, text, language, duration_class)."""
+    return CL.predict(model, rows, ["issue_id", "duration_class"])
 
 
 def train_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +196,7 @@ def predict_class(spark: SparkSession, root: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
     model = CL.load(trained_model(spark, root))
-    test = split_rows(spark, root).where(F.col("split") == "test")
+    test = split_frame(spark, root).where(F.col("split") == "test")
     return EV.classification_report(_score_labelled(model, test))
 
 
@@ -202,7 +212,7 @@ def training_metrics(spark: SparkSession, root: str) -> DataFrame:
 def train_resolution_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Per-class hold-out report (classes 1-5) of the saved model."""
     model = CL.load(trained_model(spark, root))
-    test = split_rows(spark, root).where(F.col("split") == "test")
+    test = split_frame(spark, root).where(F.col("split") == "test")
     return EV.per_class(_score_labelled(model, test)).select(
         F.col("cls").alias("duration_class"), "support", "precision", "recall", "f1"
     )

@@ -145,7 +145,7 @@ def test_ovo_auc_matches_brute_force(spark):
 
 def test_trained_model_properties(spark, small):
     fitted, split = plans.train(spark, small)
-    train = FT.training_frame(split.where("split = 'train'"))
+    train = split.where("split = 'train'")
     from pyspark.ml.functions import vector_to_array
 
     rows = fitted.pipeline.transform(train).select(vector_to_array("features").alias("x"), "duration_class").collect()
