@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuelens.constants import LANDING_YEAR
+from issuelens.schemas import LANDING_LINES
 from issuelens.operators import flatten as FL
 from issuelens.sources import landing as L
 from issuelens.sources.issue_store import Batch, IngestStore, SnapshotTable, append_issues, read_issues
@@ -259,3 +260,40 @@ def ingested_class_share(spark: SparkSession, root: str) -> DataFrame:
     from issuelens.operators.profile import class_share
 
     return class_share(new_issue_rows(spark, root))
+
+
+def batch_audit(store: IngestStore) -> DataFrame:
+    """Per committed ingest batch: files taken, files quarantined, issue rows and labelled rows.
+
+    Each count is a grouped aggregate per batch over the committed outputs,
+    joined on the batch number (one row per batch on every side).
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    ledger = store.per_batch("ledger", StructType([StructField("value", StringType())]), "text")
+    files = ledger.groupBy("batch").agg(F.count(F.lit(1)).alias("n_files"))
+    quarantined = store.per_batch("quarantine", LANDING_LINES).groupBy("batch").agg(
+        F.count_distinct("path").alias("n_quarantined")
+    )
+    issues = store.per_batch("issues", FL.ISSUE_TABLE, store.table_format).groupBy("batch").agg(
+        F.count(F.lit(1)).alias("n_issues"),
+        F.count("duration_class").alias("n_labelled"),
+    )
+    out = files.join(quarantined, "batch", "left").join(issues, "batch", "left")
+    return out.select(
+        "batch",
+        "n_files",
+        F.coalesce("n_quarantined", F.lit(0)).alias("n_quarantined"),
+        F.coalesce("n_issues", F.lit(0)).alias("n_issues"),
+        F.coalesce("n_labelled", F.lit(0)).alias("n_labelled"),
+    )
+
+
+def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Run an ingest over the stored landing lines, then a rerun, and audit both batches' outputs.
+
+    The rerun finds no new files, so it commits nothing and the audit shows one batch.
+    """
+    store = run_ingest(spark, root)
+    run_ingest(spark, root, state=store.root)
+    return batch_audit(store)

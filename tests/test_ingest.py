@@ -96,3 +96,14 @@ def test_issue_scan_missing_table(spark, tmp_path):
 
     df = read_issues(spark, str(tmp_path / "none"))
     assert df.count() == 0 and len(df.columns) == 10
+
+
+def test_ingest_audit(spark, tables):
+    got = plans.ingest_audit(spark, tables).collect()
+    seen = ref.ledger(tables)
+    new = {p: v for p, v in ref.files(tables).items() if p not in seen}
+    n_bad = sum(1 for (_, valid, _), _, _ in new.values() if not valid)
+    rows_ = ref.ingest_rows(tables)
+    assert [(r.batch, r.n_files, r.n_quarantined, r.n_issues, r.n_labelled) for r in got] == [
+        (0, len(new), n_bad, len(rows_), sum(1 for r in rows_ if r[9] is not None))
+    ]
