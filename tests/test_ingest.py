@@ -107,3 +107,16 @@ def test_ingest_audit(spark, tables):
     assert [(r.batch, r.n_files, r.n_quarantined, r.n_issues, r.n_labelled) for r in got] == [
         (0, len(new), n_bad, len(rows_), sum(1 for r in rows_ if r[9] is not None))
     ]
+
+
+def test_ledger_snapshots_keep_the_same_ledger(spark):
+    store = IngestStore(spark, new_workspace(spark, "snap"), snapshot_every=2)
+    for n in range(5):
+        b = store.next_batch()
+        paths = spark.createDataFrame([(f"p{n}a",), (f"p{n}b",)], "path string")
+        store.write_batch(b, spark.createDataFrame([], "issue_id long"), spark.createDataFrame([], "path string"), paths)
+    got = sorted(r.path for r in store.ledger().collect())
+    assert got == sorted(f"p{n}{x}" for n in range(5) for x in "ab")
+    fresh = IngestStore(spark, store.root)
+    assert sorted(r.path for r in fresh.ledger().collect()) == got
+    assert [b.number for b in fresh.committed()] == [0, 1, 2, 3, 4]
