@@ -9,7 +9,7 @@ from issuelens.constants import TOKEN_PATTERN
 
 # White space as Python's str.strip() sees it: ASCII white space, the
 # separators 0x1c-0x1f, and the Unicode space characters (Java regex syntax).
-_WS = "[\\s\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]"
+WS_CLASS = "[\\s\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]"
 
 
 def _col(c: Column | str) -> Column:
@@ -18,12 +18,12 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing white space, newlines and tabs included."""
-    return F.regexp_replace(_col(col), f"^{_WS}+|{_WS}+$", "")
+    return F.regexp_replace(_col(col), f"^{WS_CLASS}+|{WS_CLASS}+$", "")
 
 
 def is_blank(col: Column | str) -> Column:
     """True for a string that is empty or only white space."""
-    return F.regexp_like(_col(col), F.lit(f"^{_WS}*$"))
+    return F.regexp_like(_col(col), F.lit(f"^{WS_CLASS}*$"))
 
 
 def issue_text(title: Column | str = "title", body: Column | str = "body") -> Column:

@@ -45,12 +45,12 @@ def eligible_paths(files_or_lines: DataFrame, ledger: DataFrame, year: int | Non
 def issue_rows_with_source(messages: DataFrame, summarize: Summarizer | None = None) -> DataFrame:
     """Typed issue rows of parsed messages, with their source position.
 
-    ``messages`` has path, landed_at, message_no and the parsed message ``m``.
-    Keeps ``landed_at``, ``path``, ``message_no`` and ``element_no`` so that
-    merges can tell which version of an issue is the latest.
+    ``messages`` has path, landed_at, seq (order within the file) and the
+    parsed message ``m``. Keeps ``landed_at``, ``path``, ``seq`` and
+    ``element_no`` so that merges can tell which version of an issue is the latest.
     """
-    flat = FL.flatten_issues(messages, keep=("landed_at",))
-    return FL.to_issue_rows(flat, summarize, keep=("landed_at", "path", "message_no", "element_no"))
+    flat = FL.flatten_issues(messages, keep=("landed_at", "seq"))
+    return FL.to_issue_rows(flat, summarize, keep=("landed_at", "path", "seq", "element_no"))
 
 
 def ingest_files(
@@ -90,7 +90,7 @@ def ingest_lines(
     ledger = store.ledger(seed_ledger)
     eligible = eligible_paths(lines, ledger, year)
     new_lines = lines.join(eligible, "path", "left_semi")
-    files, messages = L.scan_lines(new_lines)
+    files, messages = L.scan_lines(new_lines, number=False)
     files = files.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad_lines = new_lines.join(files.where(~F.col("valid")).select("path"), "path", "left_semi")
@@ -128,11 +128,12 @@ def _commit(
 def latest_updates(rows: DataFrame) -> DataFrame:
     """One row per issue_id: the update from the latest file, then message, then element.
 
-    "Latest" orders by landed_at, then path, then message and element number.
+    "Latest" orders by landed_at, then path, then the message's place in its
+    file, then the element's place in the message.
     ``max_by`` over a struct key is a partial aggregate, so each issue's
     candidates are reduced map-side before the shuffle.
     """
-    order = F.struct("landed_at", "path", "message_no", "element_no")
+    order = F.struct("landed_at", "path", "seq", "element_no")
     value = F.struct(*[F.col(c) for c in FL.ISSUE_COLUMNS])
     return rows.groupBy("issue_id").agg(F.max_by(value, order).alias("u")).select("u.*")
 
@@ -166,7 +167,7 @@ def upsert_landing(
     ledger = ledger_store.ledger(seed_ledger)
     eligible = eligible_paths(lines, ledger, year)
     new_lines = lines.join(eligible, "path", "left_semi")
-    files, messages = L.scan_lines(new_lines)
+    files, messages = L.scan_lines(new_lines, number=False)
     files = files.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if files.isEmpty():
@@ -246,7 +247,7 @@ def new_issue_rows(spark: SparkSession, root: str, summarize: Summarizer | None
     """Issue rows the next ingest would append, computed without writing anything."""
     lines = read_table(spark, root, "landing_lines")
     eligible = eligible_paths(lines, _seed(spark, root))
-    _, messages = L.scan_lines(lines.join(eligible, "path", "left_semi"))
+    _, messages = L.scan_lines(lines.join(eligible, "path", "left_semi"), number=False)
     return FL.issue_columns(issue_rows_with_source(messages, summarize))
 
 

@@ -65,7 +65,7 @@ def rejected_files(spark: SparkSession, root: str) -> DataFrame:
     """New landing files that some invalid JSON rejects whole, computed without writing anything."""
     lines = _lines(spark, root)
     eligible = L.new_files(L.list_landing_files(lines), _ledger(spark, root))
-    files, _ = L.scan_lines(lines.join(eligible, "path", "left_semi"))
+    files, _ = L.scan_lines(lines.join(eligible, "path", "left_semi"), number=False)
     return files.where(~F.col("valid")).select("path", "n_lines")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from issuelens.constants import LANDING_SUFFIX, LANDING_TOPIC_PREFIX, LANDING_YEAR
-from issuelens.functions.text import is_blank, strip_ws
+from issuelens.functions.text import WS_CLASS, is_blank, strip_ws
 from issuelens.schemas import LANDING_LINES, MESSAGE
 
 LINE = T.StructType([T.StructField("line_no", T.IntegerType()), T.StructField("line", T.StringType())])
@@ -241,17 +241,18 @@ def number_within(df: DataFrame, key: str, order: str, out: str, bucket: int = L
     )
 
 
-def scan_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def scan_lines(lines: DataFrame, number: bool = True) -> tuple[DataFrame, DataFrame]:
     """Parse a table of landing lines without gathering line-framed files.
 
     Returns ``(files, messages)``: ``files`` has one row per file (path,
     landed_at, n_lines, is_array, valid), computed by partial aggregates per
     path (framing from the first and last non-blank lines, validity of every
-    non-blank line); ``messages`` has path, landed_at, message_no, line_no and
-    the parsed message ``m`` of every valid file. Line-framed files are parsed
-    line by line wherever their lines sit, and numbered with
-    ``number_within``; only array-framed files, whose JSON spans lines, are
-    gathered into one row each.
+    non-blank line); ``messages`` has path, landed_at, seq, message_no,
+    line_no and the parsed message ``m`` of every valid file. ``seq`` orders
+    messages within a file (line number, or array position). Line-framed
+    files are parsed line by line wherever their lines sit, and numbered with
+    ``number_within`` unless ``number`` is False (then message_no is null for
+    them); only array-framed files, whose JSON spans lines, are gathered.
     """
     uniq = lines.dropDuplicates(["path", "line_no"])
     blank = is_blank(F.col("line"))
@@ -262,18 +263,19 @@ def scan_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "landed_at",
         blank.alias("blank"),
     )
+    # Framing needs only whether the first non-blank line opens with '[' and
+    # the last closes with ']', so two booleans per line are aggregated, not lines.
+    opens = F.regexp_like(F.col("line"), F.lit(f"^{WS_CLASS}*\\["))
+    closes = F.regexp_like(F.col("line"), F.lit(f"\\]{WS_CLASS}*$"))
     nb_order = F.when(~F.col("blank"), F.col("line_no"))
     stats = per_line.groupBy("path").agg(
         F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).cast("int").alias("n_lines"),
-        F.min_by(F.col("line"), nb_order).alias("_first"),
-        F.max_by(F.col("line"), nb_order).alias("_last"),
+        F.min_by(opens, nb_order).alias("_opens"),
+        F.max_by(closes, nb_order).alias("_closes"),
         F.bool_and(F.col("blank") | _is_json(F.col("line"))).alias("_lines_ok"),
     )
-    is_array = F.coalesce(
-        F.startswith(strip_ws(F.col("_first")), F.lit("[")) & F.endswith(strip_ws(F.col("_last")), F.lit("]")),
-        F.lit(False),
-    )
+    is_array = F.coalesce(F.col("_opens") & F.col("_closes"), F.lit(False))
     stats = stats.select("path", "landed_at", "n_lines", is_array.alias("is_array"), "_lines_ok")
 
     # Array-framed files: gather their lines, then parse the whole text.
@@ -284,8 +286,18 @@ def scan_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Line-framed files: parse each non-blank line where it is.
     line_ok = stats.where(~F.col("is_array") & F.col("_lines_ok")).select("path", "landed_at")
     nb = per_line.where(~F.col("blank")).select("path", "line_no", "line").join(line_ok, "path")
-    line_msgs = number_within(nb, "path", "line_no", "message_no").select(
-        "path", "landed_at", "message_no", "line_no", F.from_json(F.col("line"), MESSAGE).alias("m")
+    numbered = (
+        number_within(nb, "path", "line_no", "message_no")
+        if number
+        else nb.withColumn("message_no", F.lit(None).cast("int"))
+    )
+    line_msgs = numbered.select(
+        "path",
+        "landed_at",
+        F.col("line_no").alias("seq"),
+        "message_no",
+        "line_no",
+        F.from_json(F.col("line"), MESSAGE).alias("m"),
     )
 
     files = stats.join(arrays.select("path", F.col("valid").alias("_array_valid")), "path", "left").select(
@@ -298,14 +310,18 @@ def scan_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .alias("valid"),
     )
     array_msgs = array_msgs.join(stats.select("path", "landed_at"), "path").select(
-        "path", "landed_at", "message_no", "line_no", "m"
+        "path", "landed_at", F.col("message_no").alias("seq"), "message_no", "line_no", "m"
     )
     return files, line_msgs.unionByName(array_msgs)
 
 
 def messages_of(parsed: DataFrame) -> DataFrame:
-    """One row per message of the valid files: path, landed_at, message_no, line_no, m."""
-    return parsed.where("valid").select("path", "landed_at", "is_array", F.inline("messages"))
+    """One row per message of the valid files: path, landed_at, seq, message_no, line_no, m."""
+    return (
+        parsed.where("valid")
+        .select("path", "landed_at", F.inline("messages"))
+        .withColumn("seq", F.coalesce(F.col("line_no"), F.col("message_no")))
+    )
 
 
 def _message_fields(m: str = "m") -> list[Column]:
@@ -327,7 +343,7 @@ def json_auto_scan(lines: DataFrame, year: int | None = LANDING_YEAR) -> DataFra
 
 def json_lines_scan(lines: DataFrame, year: int | None = LANDING_YEAR) -> DataFrame:
     """Messages of the listed line-framed files, one per non-blank line; invalid files give nothing."""
-    _, messages = scan_lines(lines.where(is_listed(F.col("path"), year)))
+    _, messages = scan_lines(lines.where(is_listed(F.col("path"), year)), number=False)
     return messages.where(F.col("line_no").isNotNull()).select("path", "line_no", *_message_fields())
 
 
