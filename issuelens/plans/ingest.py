@@ -94,7 +94,6 @@ def ingest_lines(
     files = files.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad_lines = new_lines.join(files.where(~F.col("valid")).select("path"), "path", "left_semi")
-        bad_lines = bad_lines.dropDuplicates(["path", "line_no"])
         return _commit(store, files.select("path", "valid"), messages, bad_lines, summarize, side_outputs)
     finally:
         files.unpersist()
@@ -177,7 +176,7 @@ def upsert_landing(
         batch = ledger_store.next_batch()
         empty = spark.createDataFrame([], FL.ISSUE_TABLE)
         bad_lines = new_lines.join(files.where(~F.col("valid")).select("path"), "path", "left_semi")
-        ledger_store.write_batch(batch, empty, bad_lines.dropDuplicates(["path", "line_no"]), files.select("path"))
+        ledger_store.write_batch(batch, empty, bad_lines, files.select("path"))
         return version
     finally:
         files.unpersist()

@@ -253,8 +253,11 @@ def scan_lines(lines: DataFrame, number: bool = True) -> tuple[DataFrame, DataFr
     files are parsed line by line wherever their lines sit, and numbered with
     ``number_within`` unless ``number`` is False (then message_no is null for
     them); only array-framed files, whose JSON spans lines, are gathered.
+    Each (path, line_no) is expected once, as a landing file numbers its
+    lines uniquely; nothing shuffles the line-framed files' lines.
     """
-    uniq = lines.dropDuplicates(["path", "line_no"])
+    # A file's lines are numbered uniquely, so each line is handled where it sits.
+    uniq = lines
     blank = is_blank(F.col("line"))
     per_line = uniq.select(
         "path",
@@ -355,7 +358,6 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     """
     trimmed = strip_ws(F.col("line"))
     cand = lines.select("path", "line_no", trimmed.alias("t")).where(F.startswith(F.col("t"), F.lit('{"')))
-    cand = cand.dropDuplicates(["path", "line_no"])
     valid = _is_json(F.col("t")) & F.startswith(F.col("t"), F.lit("{"))
     parsed = cand.select("path", "line_no", valid.alias("valid"), F.from_json("t", MESSAGE).alias("m"))
     fields = [F.when(F.col("valid"), f) for f in _message_fields()]
