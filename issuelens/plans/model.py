@@ -241,22 +241,21 @@ def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """(request_id, valid, predicted_class, label); invalid requests get nulls.
 
-    Only valid requests go through the model; a stateless transformation, so
-    it runs unchanged on a streaming DataFrame.
+    One pass: every request goes through the pipeline (a stateless
+    transformation, so it also runs on a streaming DataFrame) and the class is
+    kept only where the request has both a title and a body.
     """
-    flagged = requests.withColumn("valid", _valid())
-    docs = flagged.where("valid").select("request_id", issue_text("title", "body").alias("text"), "language")
-    scored = model.transform(docs).select("request_id", "predicted_class")
-    valid = scored.select(
-        "request_id", F.lit(True).alias("valid"), "predicted_class", class_label("predicted_class").alias("label")
+    docs = requests.select(
+        "request_id", _valid().alias("valid"), issue_text("title", "body").alias("text"), "language"
     )
-    invalid = flagged.where(~F.col("valid")).select(
+    scored = model.transform(docs)
+    cls = F.when(F.col("valid"), F.col("predicted_class"))
+    return scored.select(
         "request_id",
-        F.lit(False).alias("valid"),
-        F.lit(None).cast("int").alias("predicted_class"),
-        F.lit(None).cast("string").alias("label"),
+        "valid",
+        cls.alias("predicted_class"),
+        F.when(F.col("valid"), class_label(F.col("predicted_class"))).alias("label"),
     )
-    return valid.unionByName(invalid)
 
 
 def score_issues(spark: SparkSession, root: str) -> DataFrame:
