@@ -42,17 +42,15 @@ def term_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """(term, total_count, doc_count) over documents; every row is one document.
 
     Each document contributes (term, 1, 0) per occurrence and (term, 0, 1) per
-    distinct term; one grouped sum gives both counts with a single shuffle of
-    per-term partial sums and one scan (no per-document key needed).
+    distinct term; one grouped sum over their union gives both counts with a
+    single shuffle of per-term partial sums (no per-document key needed).
+    Both sides are plain ``explode``s, which stay in generated code.
     """
-    t = tokens(F.col(text))
-
-    def tagged(arr, o: int, d: int):
-        return F.transform(arr, lambda x: F.struct(x.alias("term"), F.lit(o).alias("o"), F.lit(d).alias("d")))
-
-    both = F.concat(tagged(t, 1, 0), tagged(F.array_distinct(t), 0, 1))
+    toks = docs.select(tokens(F.col(text)).alias("t"))
+    occ = toks.select(F.explode("t").alias("term"), F.lit(1).alias("o"), F.lit(0).alias("d"))
+    per_doc = toks.select(F.explode(F.array_distinct("t")).alias("term"), F.lit(0).alias("o"), F.lit(1).alias("d"))
     return (
-        docs.select(F.inline(both))
+        occ.unionByName(per_doc)
         .groupBy("term")
         .agg(F.sum("o").cast("long").alias("total_count"), F.sum("d").cast("long").alias("doc_count"))
     )

@@ -14,7 +14,7 @@ import hashlib
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from issuelens import fs
@@ -44,12 +44,9 @@ def training_frame(spark: SparkSession, root: str) -> DataFrame:
     return FT.training_frame(_issues(spark, root))
 
 
-def issue_text_job(spark: SparkSession, root: str) -> DataFrame:
-    return _issues(spark, root).select("issue_id", issue_text("title", "body").alias("text"))
-
-
 def tokenize(spark: SparkSession, root: str) -> DataFrame:
-    return issue_text_job(spark, root).select("issue_id", FT.tokens(F.col("text")).alias("tokens"))
+    """Lower-case word tokens of each stored issue's text, repeats kept."""
+    return _issues(spark, root).select("issue_id", FT.tokens(issue_text("title", "body")).alias("tokens"))
 
 
 def vocabulary(spark: SparkSession, root: str) -> DataFrame:
@@ -119,8 +116,6 @@ def class_balance(spark: SparkSession, root: str) -> DataFrame:
         F.lit("full").alias("split"), "duration_class", "n"
     )
     allrows = per_split.unionByName(full)
-    from pyspark.sql import Window
-
     pct = F.col("n") * 100.0 / F.sum("n").over(Window.partitionBy("split"))
     return allrows.select("split", "duration_class", F.col("n").cast("long").alias("n"), pct.alias("pct"))
 
