@@ -29,7 +29,7 @@ from issuelens.constants import LANDING_YEAR
 from issuelens.schemas import LANDING_LINES
 from issuelens.operators import flatten as FL
 from issuelens.sources import landing as L
-from issuelens.sources.issue_store import Batch, IngestStore, SnapshotTable, append_issues, read_issues
+from issuelens.sources.issue_store import Batch, IngestStore, MergedIssueTable, append_issues, read_issues
 from issuelens.sources.tables import read_table, table_path
 from issuelens.workspace import new_workspace
 
@@ -128,12 +128,12 @@ def latest_updates(rows: DataFrame) -> DataFrame:
     """One row per issue_id: the update from the latest file, then message, then element.
 
     "Latest" orders by landed_at, then path, then the message's place in its
-    file, then the element's place in the message.
-    ``max_by`` over a struct key is a partial aggregate, so each issue's
-    candidates are reduced map-side before the shuffle.
+    file, then the element's place in the message. ``max_by`` over a struct
+    key is a partial aggregate, so each issue's candidates are reduced
+    map-side before the shuffle. The order columns are kept.
     """
     order = F.struct("landed_at", "path", "seq", "element_no")
-    value = F.struct(*[F.col(c) for c in FL.ISSUE_COLUMNS])
+    value = F.struct(*[F.col(c) for c in FL.ISSUE_COLUMNS], "landed_at", "path", "seq", "element_no")
     return rows.groupBy("issue_id").agg(F.max_by(value, order).alias("u")).select("u.*")
 
 
@@ -144,26 +144,24 @@ def merge_issues(target: DataFrame, updates: DataFrame) -> DataFrame:
     Merging the same updates again changes nothing.
     """
     keep = target.join(updates.select("issue_id"), target["issue_id"].eqNullSafe(updates["issue_id"]), "left_anti")
-    return keep.unionByName(updates.select(*FL.ISSUE_COLUMNS))
+    return keep.select(*FL.ISSUE_COLUMNS).unionByName(updates.select(*FL.ISSUE_COLUMNS))
 
 
 def upsert_landing(
-    spark: SparkSession,
-    target: DataFrame,
+    table: MergedIssueTable,
     lines: DataFrame,
-    table: SnapshotTable,
-    ledger_store: IngestStore,
     seed_ledger: DataFrame | None = None,
     year: int | None = LANDING_YEAR,
     summarize: Summarizer | None = None,
-) -> int | None:
-    """Merge the new landing files' issues into ``target`` as one new table version.
+) -> Batch | None:
+    """Merge the new landing files' issues into ``table`` by issue id, as one commit.
 
-    The merged table is written as a whole new version (atomic: it becomes
-    current when its write commits); the merged files are recorded in the
-    ledger only afterwards. Returns the new version, or None with no new files.
+    Only the chosen updates are written; they replace the table's rows of the
+    same ids when it is read, from the moment the batch commits, and the
+    merged files enter the ledger in that same commit. Returns the batch, or
+    None with no new files.
     """
-    ledger = ledger_store.ledger(seed_ledger)
+    ledger = table.ledger(seed_ledger)
     eligible = eligible_paths(lines, ledger, year)
     new_lines = lines.join(eligible, "path", "left_semi")
     files, messages = L.scan_lines(new_lines, number=False)
@@ -172,12 +170,8 @@ def upsert_landing(
         if files.isEmpty():
             return None
         updates = latest_updates(issue_rows_with_source(messages, summarize))
-        version = table.commit(FL.issue_columns(merge_issues(target, updates)))
-        batch = ledger_store.next_batch()
-        empty = spark.createDataFrame([], FL.ISSUE_TABLE)
         bad_lines = new_lines.join(files.where(~F.col("valid")).select("path"), "path", "left_semi")
-        ledger_store.write_batch(batch, empty, bad_lines, files.select("path"))
-        return version
+        return table.merge(updates, files.select("path"), bad_lines)
     finally:
         files.unpersist()
 
@@ -214,11 +208,8 @@ def ledger_after_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_issue_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored issue table after merging the new landing files' issues by issue id."""
-    ws = new_workspace(spark, "upsert")
-    table = SnapshotTable(spark, f"{ws}/table")
-    ledger = IngestStore(spark, f"{ws}/state")
-    target = read_table(spark, root, "issue_store")
-    upsert_landing(spark, target, read_table(spark, root, "landing_lines"), table, ledger, _seed(spark, root))
+    table = MergedIssueTable(spark, new_workspace(spark, "upsert"), read_table(spark, root, "issue_store"))
+    upsert_landing(table, read_table(spark, root, "landing_lines"), _seed(spark, root))
     return table.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from issuelens.plans import ingest as plans
 from issuelens.sources import landing as L
-from issuelens.sources.issue_store import IngestStore, SnapshotTable
+from issuelens.sources.issue_store import IngestStore
 from issuelens.sources.tables import read_table
 from issuelens.workspace import new_workspace
 from tests import brute_force as ref
@@ -64,16 +64,26 @@ def test_upsert(spark, tables):
     assert_same(got, want)
 
 
-def test_upsert_twice_changes_nothing(spark, small):
-    ws = new_workspace(spark, "upsert2")
-    table = SnapshotTable(spark, f"{ws}/table")
+def test_upsert_again_and_compaction_change_nothing(spark, small):
+    from issuelens.sources.issue_store import MergedIssueTable
+
     lines = read_table(spark, small, "landing_lines")
-    target = read_table(spark, small, "issue_store")
     seed = read_table(spark, small, "seen_paths")
-    plans.upsert_landing(spark, target, lines, table, IngestStore(spark, f"{ws}/s1"), seed)
-    once = table.read()
-    plans.upsert_landing(spark, once, lines, table, IngestStore(spark, f"{ws}/s2"), seed)
-    assert rows(table.read()) == rows(once)
+    table = MergedIssueTable(spark, new_workspace(spark, "upsert2"), read_table(spark, small, "issue_store"))
+    plans.upsert_landing(table, lines, seed)
+    once = rows(table.read())
+    # the same files again: the ledger already holds them, so nothing is merged
+    assert plans.upsert_landing(table, lines, seed) is None
+    # the same updates merged explicitly once more
+    eligible = plans.eligible_paths(lines, seed)
+    _, messages = L.scan_lines(lines.join(eligible, "path", "left_semi"), number=False)
+    updates = plans.latest_updates(plans.issue_rows_with_source(messages))
+    table.merge(updates, eligible, spark.createDataFrame([], "path string, line_no int, line string, landed_at timestamp"))
+    assert rows(table.read()) == once
+    table.compact()
+    assert rows(table.read()) == once
+    fresh = MergedIssueTable(spark, table.root)
+    assert rows(fresh.read()) == once
 
 
 def test_dedupe(spark, tables):
