@@ -1,10 +1,13 @@
 """Ingest: landing files -> typed issue rows appended to the issue table.
 
-One ingest batch (``ingest_files``) does, in this order:
+One ingest batch (``ingest_lines`` for a table of lines, ``ingest_files``
+for whole files) does, in this order:
 
 1. list the landing files under the year's prefix and drop those the ledger
    already holds (an anti join against the ledger);
-2. gather and parse only those eligible files, per file, detecting framing;
+2. parse only those eligible files, detecting framing and rejecting any file
+   with invalid JSON (``scan_lines`` parses line-framed files in place;
+   ``parse_files`` parses whole files);
 3. flatten the valid files' messages into typed issue rows (dates, days,
    class; optional body summaries);
 4. write the rows, then the rejected files' lines (quarantine), then the
@@ -12,9 +15,9 @@ One ingest batch (``ingest_files``) does, in this order:
 
 A run stopped anywhere leaves no visible rows; the next run computes the
 same eligible set and writes it under a fresh attempt, so every file's rows
-land exactly once. A run with no new files writes nothing. The same function
-serves Structured Streaming through ``foreachBatch`` (see
-``issuelens.streaming.ingest``).
+land exactly once. A run with no new files writes nothing. ``ingest_files``
+also serves Structured Streaming through ``foreachBatch`` (see
+``issuelens.streaming.jobs``).
 """
 
 from __future__ import annotations
@@ -26,8 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuelens.constants import LANDING_YEAR
-from issuelens.schemas import LANDING_LINES
 from issuelens.operators import flatten as FL
+from issuelens.schemas import LANDING_LINES
 from issuelens.sources import landing as L
 from issuelens.sources.issue_store import Batch, IngestStore, MergedIssueTable, append_issues, read_issues
 from issuelens.sources.tables import read_table, table_path
@@ -231,8 +234,6 @@ def issue_scan(spark: SparkSession, root: str) -> DataFrame:
     return read_issues(spark, table_path(root, "issue_store"))
 
 
-
-
 def new_issue_rows(spark: SparkSession, root: str, summarize: Summarizer | None = None) -> DataFrame:
     """Issue rows the next ingest would append, computed without writing anything."""
     lines = read_table(spark, root, "landing_lines")
