@@ -138,3 +138,22 @@ def test_number_within_spans_blocks(spark):
     for key in ("hot", "cold"):
         nos = sorted(n for p, n in rows if p == key)
         assert [got[(key, n)] for n in nos] == list(range(1, len(nos) + 1))
+
+
+def test_hourly_volume_matches_python(spark, tables):
+    import datetime as dt
+    import re
+
+    from issuelens.sources.tables import read_table
+    from issuelens.streaming.jobs import hourly_volume
+
+    got = hourly_volume(L.file_rows(read_table(spark, tables, "landing_lines")))
+    want = {}
+    for path, ((_, valid, msgs), _, _) in ref.files(tables, year_prefix=None).items():
+        if not valid:
+            continue
+        y, mo, d, h = map(int, re.search(r"year=(\d+)/month=(\d+)/day=(\d+)/hour=(\d+)/", path).groups())
+        key = dt.datetime(y, mo, d, h)
+        f, m, i = want.get(key, (0, 0, 0))
+        want[key] = (f + 1, m + len(msgs), i + sum(len(x.get("closed_issues") or []) for _, _, x in msgs))
+    assert_same(got, [(k,) + v for k, v in want.items()])
