@@ -15,6 +15,10 @@ recorded pages. The transport is shipped to executors with the task closure.
   repository's closed issues until an empty page, and on a failed page keeps
   what it fetched and emits one error row. Task retries repeat requests, so
   persist the result before using it twice.
+
+Raw replies tell an absent key from a null one: a repository without a
+``language`` key gets ``Unknown`` and an issue without a ``body`` key gets
+'' (nulls stay null), which typed, stored rows can no longer show.
 """
 
 from __future__ import annotations
@@ -28,6 +32,10 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 Transport = Callable[[str, dict], tuple[int, object]]
 
+# Language recorded for a repository whose reply has no language key at all
+# (an explicit null stays null).
+UNKNOWN_LANGUAGE = "Unknown"
+
 SEARCH_SCHEMA = (
     "query string, page int, rank int, repo_id long, name string, full_name string, "
     "language string, stargazers_count long, created_at string"
@@ -101,7 +109,7 @@ def search_source(transport: Transport, per_page: int = 100, page_limit: int = 1
                         item.get("id"),
                         item.get("name"),
                         item.get("full_name"),
-                        item.get("language"),
+                        item["language"] if "language" in item else UNKNOWN_LANGUAGE,
                         item.get("stargazers_count"),
                         item.get("created_at"),
                     )
@@ -157,7 +165,7 @@ def fetch_issue_pages(
                                 page,
                                 it.get("id"),
                                 it.get("title"),
-                                it.get("body"),
+                                it["body"] if "body" in it else "",
                                 it.get("state"),
                                 it.get("created_at"),
                                 it.get("closed_at"),

@@ -5,12 +5,14 @@ from __future__ import annotations
 from issuelens.sources.forge_api import fetch_issue_pages, search_query, search_repositories
 
 
-def _issue(i, pr=False):
+def _issue(i, pr=False, body=True):
     # Made-up issue entries for the test.
     d = {"id": i, "title": f"t{i}", "body": None, "state": "closed",
          "created_at": "2024-01-01T00:00:00Z", "closed_at": "2024-01-02T00:00:00Z"}
     if pr:
         d["pull_request"] = None
+    if not body:
+        del d["body"]
     return d
 
 
@@ -18,7 +20,7 @@ PAGES = {
     ("/repos/a/one/issues", 1): (200, [_issue(1, pr=True)]),
     ("/repos/a/one/issues", 2): (200, [_issue(2)]),
     ("/repos/a/one/issues", 3): (200, []),
-    ("/repos/a/two/issues", 1): (200, [_issue(3)]),
+    ("/repos/a/two/issues", 1): (200, [_issue(3, body=False)]),
     ("/repos/a/two/issues", 2): (502, None),
     ("/repos/a/two/issues", 3): (200, [_issue(4)]),
 }
@@ -75,3 +77,17 @@ def test_collect_from_api(spark):
     assert msgs["a/one"]["language"] is None and "language" in msgs["a/one"]
     errs = spark.read.parquet(out["paging_errors"]).collect()
     assert [(r.repo_full_name, r.failed_page, r.status) for r in errs] == [("a/two", 2, 502)]
+
+
+def test_absent_keys_get_defaults(spark):
+    def transport(path, params):
+        if params["page"] == 1:
+            return 200, {"items": [{"id": 1, "full_name": "a/x", "stargazers_count": 1},
+                                   {"id": 2, "full_name": "a/y", "language": None, "stargazers_count": 1}]}
+        return 200, {"items": []}
+
+    got = {r.repo_id: r.language for r in search_repositories(spark, ["q"], transport).collect()}
+    assert got == {1: "Unknown", 2: None}
+    repos = spark.createDataFrame([("a/two",)], "full_name string")
+    bodies = {r.issue_id: r.body for r in fetch_issue_pages(repos, fake_transport, partitions=1).collect() if r.issue_id}
+    assert bodies == {3: ""}
