@@ -156,13 +156,16 @@ def upsert_landing(
     seed_ledger: DataFrame | None = None,
     year: int | None = LANDING_YEAR,
     summarize: Summarizer | None = None,
+    compact_after: int | None = 20,
 ) -> Batch | None:
     """Merge the new landing files' issues into ``table`` by issue id, as one commit.
 
     Only the chosen updates are written; they replace the table's rows of the
     same ids when it is read, from the moment the batch commits, and the
-    merged files enter the ledger in that same commit. Returns the batch, or
-    None with no new files.
+    merged files enter the ledger in that same commit. Once ``compact_after``
+    merges have piled up over the base, a new base is written after the
+    commit, so reads stay one anti join with a bounded update set. Returns
+    the batch, or None with no new files.
     """
     ledger = table.ledger(seed_ledger)
     eligible = eligible_paths(lines, ledger, year)
@@ -174,9 +177,12 @@ def upsert_landing(
             return None
         updates = latest_updates(issue_rows_with_source(messages, summarize))
         bad_lines = new_lines.join(files.where(~F.col("valid")).select("path"), "path", "left_semi")
-        return table.merge(updates, files.select("path"), bad_lines)
+        batch = table.merge(updates, files.select("path"), bad_lines)
     finally:
         files.unpersist()
+    if compact_after and table.batches_since_base() >= compact_after:
+        table.compact()
+    return batch
 
 
 def dedupe_issues(issues: DataFrame) -> DataFrame:

@@ -84,6 +84,17 @@ def test_upsert_again_and_compaction_change_nothing(spark, small):
     assert rows(table.read()) == once
     fresh = MergedIssueTable(spark, table.root)
     assert rows(fresh.read()) == once
+    assert fresh.batches_since_base() == 0
+
+
+def test_upsert_compacts_after_threshold(spark, small):
+    from issuelens.sources.issue_store import MergedIssueTable
+
+    table = MergedIssueTable(spark, new_workspace(spark, "upsert3"), read_table(spark, small, "issue_store"))
+    plans.upsert_landing(table, read_table(spark, small, "landing_lines"), read_table(spark, small, "seen_paths"),
+                         compact_after=1)
+    assert table.batches_since_base() == 0
+    assert rows(table.read()) == rows(plans.upsert_issue_table(spark, small))
 
 
 def test_dedupe(spark, tables):
