@@ -31,3 +31,13 @@ def test_issue_scan_never_shuffles_entries_by_repository(spark, small):
     plan = _plan(collect.issue_page_scan(spark, small))
     assert "hashpartitioning(repo_full_name" not in plan
     assert "hashpartitioning(target" not in plan
+
+
+def test_command_line_writes_a_job_result(spark, small, tmp_path):
+    from issuelens.__main__ import main
+
+    out = tmp_path / "counts"
+    assert main(["count_by_class", small, "--out", str(out)]) == 0
+    got = {r.duration_class: r.n for r in spark.read.parquet(str(out)).collect()}
+    want = {r.duration_class: r.n for r in profile.count_by_class(spark, small).collect()}
+    assert got == want
