@@ -1 +1 @@
-"""DataFrame -> DataFrame operators: collection, flattening, profiling, splitting, merging."""
+"""DataFrame -> DataFrame operators: collection, flattening, profiling and body summaries."""

@@ -1 +1 @@
-"""End-to-end jobs over a folder of stored tables; each takes (spark, root)."""
+"""End-to-end jobs over a folder of stored tables; each takes (spark, root) and returns a DataFrame."""

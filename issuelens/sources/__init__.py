@@ -1 +1 @@
-"""Scans and sinks: stored tables, the landing zone, recorded API pages, topics."""
+"""Scans and sinks: stored tables, the issue table store, the landing zone, API pages, topics."""

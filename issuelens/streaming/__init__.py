@@ -1 +1 @@
-"""Structured Streaming forms of ingest, landing volume, class shares and scoring."""
+"""Structured Streaming jobs: landing topic messages, ingest, landing volume, class shares, scoring."""
