@@ -254,12 +254,12 @@ def scan_lines(lines: DataFrame, number: bool = True) -> tuple[DataFrame, DataFr
     ``number_within`` unless ``number`` is False (then message_no is null for
     them); only array-framed files, whose JSON spans lines, are gathered.
     Each (path, line_no) is expected once, as a landing file numbers its
-    lines uniquely; nothing shuffles the line-framed files' lines.
+    lines uniquely, so no dedupe is spent. The per-file table (one row per
+    file) is joined back to the lines: AQE broadcasts it when it measures
+    small, and otherwise splits a skewed file's partition in the join.
     """
-    # A file's lines are numbered uniquely, so each line is handled where it sits.
-    uniq = lines
     blank = is_blank(F.col("line"))
-    per_line = uniq.select(
+    per_line = lines.select(
         "path",
         "line_no",
         "line",
@@ -282,7 +282,7 @@ def scan_lines(lines: DataFrame, number: bool = True) -> tuple[DataFrame, DataFr
     stats = stats.select("path", "landed_at", "n_lines", is_array.alias("is_array"), "_lines_ok")
 
     # Array-framed files: gather their lines, then parse the whole text.
-    array_lines = uniq.join(stats.where("is_array").select("path"), "path", "left_semi")
+    array_lines = lines.join(stats.where("is_array").select("path"), "path", "left_semi")
     arrays = parse_files(file_rows(array_lines)).select("path", "valid", "messages")
     array_msgs = arrays.where("valid").select("path", F.inline("messages"))
 
