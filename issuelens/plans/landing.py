@@ -95,3 +95,49 @@ SELECT DISTINCT path FROM landing_lines WHERE {_LISTED}
 EXCEPT
 SELECT path FROM ({FILE_LEDGER_SQL})
 """
+
+# Files of the year's prefix as text; a file's trimmed text decides its framing.
+_FILES_CTE = r"""
+l AS (
+  SELECT path, line_no, line FROM landing_lines
+  WHERE starts_with(path, 'topics/issue_feed/year=2025/') AND suffix(path, '.json')),
+f AS (
+  SELECT path, count(*) AS n_lines,
+         trim(string_agg(line, chr(10) ORDER BY line_no), ' ' || chr(9) || chr(10) || chr(13)) AS t
+  FROM l GROUP BY path),
+nb AS (
+  SELECT l.path, l.line_no, l.line FROM l JOIN f USING (path)
+  WHERE NOT (starts_with(f.t, '[') AND suffix(f.t, ']')) AND trim(l.line, ' ' || chr(9) || chr(13)) <> ''),
+bad AS (
+  SELECT path FROM f WHERE starts_with(t, '[') AND suffix(t, ']') AND NOT json_valid(t)
+  UNION
+  SELECT DISTINCT path FROM nb WHERE NOT json_valid(line))
+"""
+
+JSON_AUTO_SCAN_SQL = rf"""
+WITH {_FILES_CTE},
+arr_ok AS (
+  SELECT path, t FROM f
+  WHERE starts_with(t, '[') AND suffix(t, ']') AND json_valid(t) AND path NOT IN (SELECT path FROM bad)),
+arr_msgs AS (
+  SELECT path, CAST(i + 1 AS INTEGER) AS message_no, json_extract(t, '$[' || i || ']') AS m
+  FROM arr_ok, range(0, CAST(json_array_length(t) AS BIGINT)) r(i)),
+line_msgs AS (
+  SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY line_no) AS INTEGER) AS message_no,
+         CAST(line AS JSON) AS m
+  FROM nb WHERE path NOT IN (SELECT path FROM bad)),
+msgs AS (SELECT * FROM arr_msgs UNION ALL SELECT * FROM line_msgs)
+SELECT path, message_no, CAST(json_extract(m, '$.id') AS BIGINT) AS repo_id,
+       json_extract_string(m, '$.full_name') AS full_name, json_extract_string(m, '$.language') AS language,
+       CAST(json_extract(m, '$.stars') AS BIGINT) AS stars,
+       CAST(CASE WHEN json_type(json_extract(m, '$.closed_issues')) = 'ARRAY'
+                 THEN json_array_length(m, '$.closed_issues') END AS INTEGER) AS n_issues
+FROM msgs
+"""
+
+QUARANTINE_BAD_FILES_SQL = rf"""
+WITH {_FILES_CTE},
+seen AS ({FILE_LEDGER_SQL})
+SELECT path, CAST(n_lines AS INTEGER) AS n_lines FROM f
+WHERE path IN (SELECT path FROM bad) AND path NOT IN (SELECT path FROM seen)
+"""

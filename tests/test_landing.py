@@ -14,6 +14,8 @@ CASES = [
     (plans.distinct_files, plans.DISTINCT_FILES_SQL),
     (plans.file_ledger, plans.FILE_LEDGER_SQL),
     (plans.new_files, plans.NEW_FILES_SQL),
+    (plans.json_auto_scan, plans.JSON_AUTO_SCAN_SQL),
+    (plans.quarantine_bad_files, plans.QUARANTINE_BAD_FILES_SQL),
 ]
 
 
