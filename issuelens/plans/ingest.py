@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from issuelens.constants import LANDING_YEAR
 from issuelens.operators import flatten as FL
+from issuelens.plans import landing as landing_plans
 from issuelens.schemas import LANDING_LINES
 from issuelens.sources import landing as L
 from issuelens.sources.issue_store import Batch, IngestStore, MergedIssueTable, append_issues, read_issues
@@ -295,3 +296,28 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     store = run_ingest(spark, root)
     run_ingest(spark, root, state=store.root)
     return batch_audit(store)
+
+
+_DAY = r"try_strptime(regexp_extract({c}, '^(\d{{4}}-\d{{2}}-\d{{2}})(?:$|[T ])', 1), '%Y-%m-%d')::DATE"
+
+INGEST_LANDING_FILES_SQL = rf"""
+WITH {landing_plans.LANDING_MESSAGES_CTE},
+seen AS ({landing_plans.FILE_LEDGER_SQL}),
+rows AS (
+  SELECT CAST(json_extract(e, '$.id') AS BIGINT) AS issue_id,
+         coalesce(json_extract_string(e, '$.title'), '') AS title,
+         coalesce(json_extract_string(e, '$.body'), '') AS body,
+         coalesce(json_extract_string(e, '$.state'), '') AS state,
+         {_DAY.format(c="json_extract_string(e, '$.created_at')")} AS created_at,
+         {_DAY.format(c="json_extract_string(e, '$.closed_at')")} AS closed_at,
+         coalesce(language, '') AS language, coalesce(stars, 0) AS stars
+  FROM issues WHERE path NOT IN (SELECT path FROM seen))
+SELECT *, CAST(date_diff('day', created_at, closed_at) AS INTEGER) AS duration,
+       CASE WHEN date_diff('day', created_at, closed_at) IS NULL THEN NULL
+            WHEN date_diff('day', created_at, closed_at) < 0 THEN 5
+            WHEN date_diff('day', created_at, closed_at) = 0 THEN 1
+            WHEN date_diff('day', created_at, closed_at) <= 2 THEN 2
+            WHEN date_diff('day', created_at, closed_at) <= 5 THEN 3
+            WHEN date_diff('day', created_at, closed_at) <= 8 THEN 4 ELSE 5 END AS duration_class
+FROM rows
+"""

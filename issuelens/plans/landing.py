@@ -97,7 +97,7 @@ SELECT path FROM ({FILE_LEDGER_SQL})
 """
 
 # Files of the year's prefix as text; a file's trimmed text decides its framing.
-_FILES_CTE = r"""
+LANDING_FILES_CTE = r"""
 l AS (
   SELECT path, line_no, line FROM landing_lines
   WHERE starts_with(path, 'topics/issue_feed/year=2025/') AND suffix(path, '.json')),
@@ -115,7 +115,7 @@ bad AS (
 """
 
 JSON_AUTO_SCAN_SQL = rf"""
-WITH {_FILES_CTE},
+WITH {LANDING_FILES_CTE},
 arr_ok AS (
   SELECT path, t FROM f
   WHERE starts_with(t, '[') AND suffix(t, ']') AND json_valid(t) AND path NOT IN (SELECT path FROM bad)),
@@ -136,8 +136,57 @@ FROM msgs
 """
 
 QUARANTINE_BAD_FILES_SQL = rf"""
-WITH {_FILES_CTE},
+WITH {LANDING_FILES_CTE},
 seen AS ({FILE_LEDGER_SQL})
 SELECT path, CAST(n_lines AS INTEGER) AS n_lines FROM f
 WHERE path IN (SELECT path FROM bad) AND path NOT IN (SELECT path FROM seen)
 """
+
+LANDING_MESSAGES_CTE = rf"""
+{LANDING_FILES_CTE},
+arr_ok AS (
+  SELECT path, t FROM f
+  WHERE starts_with(t, '[') AND suffix(t, ']') AND json_valid(t) AND path NOT IN (SELECT path FROM bad)),
+arr_msgs AS (
+  SELECT path, CAST(i + 1 AS INTEGER) AS message_no, json_extract(t, '$[' || i || ']') AS m
+  FROM arr_ok, range(0, CAST(json_array_length(t) AS BIGINT)) r(i)),
+line_msgs AS (
+  SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY line_no) AS INTEGER) AS message_no,
+         CAST(line AS JSON) AS m
+  FROM nb WHERE path NOT IN (SELECT path FROM bad)),
+msgs AS (SELECT * FROM arr_msgs UNION ALL SELECT * FROM line_msgs),
+issues AS (
+  SELECT path, message_no, json_extract(m, '$.closed_issues[' || i || ']') AS e,
+         json_extract_string(m, '$.language') AS language, CAST(json_extract(m, '$.stars') AS BIGINT) AS stars
+  FROM (SELECT * FROM msgs WHERE json_type(json_extract(m, '$.closed_issues')) = 'ARRAY') x,
+       range(0, CAST(json_array_length(m, '$.closed_issues') AS BIGINT)) r(i))
+"""
+
+JSON_LINES_SCAN_SQL = rf"""
+WITH {LANDING_FILES_CTE}
+SELECT path, line_no, CAST(json_extract(line, '$.id') AS BIGINT) AS repo_id,
+       json_extract_string(line, '$.full_name') AS full_name, json_extract_string(line, '$.language') AS language,
+       CAST(json_extract(line, '$.stars') AS BIGINT) AS stars,
+       CAST(CASE WHEN json_type(json_extract(line, '$.closed_issues')) = 'ARRAY'
+                 THEN json_array_length(line, '$.closed_issues') END AS INTEGER) AS n_issues
+FROM nb WHERE path NOT IN (SELECT path FROM bad)
+"""
+
+FLATTEN_ISSUES_SQL = rf"""
+WITH {LANDING_MESSAGES_CTE}
+SELECT path, message_no, CAST(json_extract(e, '$.id') AS BIGINT) AS issue_id,
+       json_extract_string(e, '$.title') AS title, json_extract_string(e, '$.body') AS body,
+       json_extract_string(e, '$.state') AS state, json_extract_string(e, '$.created_at') AS created_at,
+       json_extract_string(e, '$.closed_at') AS closed_at, language, stars
+FROM issues
+"""
+
+FILL_DEFAULTS_SQL = rf"""
+WITH {LANDING_MESSAGES_CTE}
+SELECT path, message_no, CAST(json_extract(e, '$.id') AS BIGINT) AS issue_id,
+       coalesce(json_extract_string(e, '$.title'), '') AS title, coalesce(json_extract_string(e, '$.body'), '') AS body,
+       coalesce(json_extract_string(e, '$.state'), '') AS state, json_extract_string(e, '$.created_at') AS created_at,
+       json_extract_string(e, '$.closed_at') AS closed_at, coalesce(language, '') AS language,
+       coalesce(stars, 0) AS stars
+FROM issues
+"""

@@ -17,6 +17,12 @@ def test_ingest_matches_python(spark, tables):
     assert_same(plans.ingest_landing_files(spark, tables), ref.ingest_rows(tables))
 
 
+def test_ingest_matches_sql(spark, tables):
+    from tests.helpers import duck
+
+    assert_same(plans.ingest_landing_files(spark, tables), duck(tables, plans.INGEST_LANDING_FILES_SQL))
+
+
 def test_rerun_adds_nothing_and_ledger_grows(spark, tables):
     store = plans.run_ingest(spark, tables)
     first = rows(store.issues())

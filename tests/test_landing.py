@@ -16,6 +16,9 @@ CASES = [
     (plans.new_files, plans.NEW_FILES_SQL),
     (plans.json_auto_scan, plans.JSON_AUTO_SCAN_SQL),
     (plans.quarantine_bad_files, plans.QUARANTINE_BAD_FILES_SQL),
+    (plans.json_lines_scan, plans.JSON_LINES_SCAN_SQL),
+    (plans.flatten_issues, plans.FLATTEN_ISSUES_SQL),
+    (plans.fill_defaults, plans.FILL_DEFAULTS_SQL),
 ]
 
 
