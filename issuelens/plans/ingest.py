@@ -321,3 +321,9 @@ SELECT *, CAST(date_diff('day', created_at, closed_at) AS INTEGER) AS duration,
             WHEN date_diff('day', created_at, closed_at) <= 8 THEN 4 ELSE 5 END AS duration_class
 FROM rows
 """
+
+LEDGER_AFTER_INGEST_SQL = f"""
+SELECT path FROM ({landing_plans.FILE_LEDGER_SQL})
+UNION
+SELECT path FROM ({landing_plans.NEW_FILES_SQL})
+"""

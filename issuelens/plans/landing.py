@@ -190,3 +190,17 @@ SELECT path, message_no, CAST(json_extract(e, '$.id') AS BIGINT) AS issue_id,
        coalesce(stars, 0) AS stars
 FROM issues
 """
+
+DECODE_MESSAGE_SQL = r"""
+WITH c AS (
+  SELECT path, line_no, trim(line, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM landing_lines),
+d AS (SELECT path, line_no, t, json_valid(t) AND starts_with(t, '{') AS valid FROM c WHERE starts_with(t, '{"'))
+SELECT path, line_no, valid,
+       CASE WHEN valid THEN CAST(json_extract(t, '$.id') AS BIGINT) END AS repo_id,
+       CASE WHEN valid THEN json_extract_string(t, '$.full_name') END AS full_name,
+       CASE WHEN valid THEN json_extract_string(t, '$.language') END AS language,
+       CASE WHEN valid THEN CAST(json_extract(t, '$.stars') AS BIGINT) END AS stars,
+       CASE WHEN valid AND json_type(json_extract(t, '$.closed_issues')) = 'ARRAY'
+            THEN CAST(json_array_length(t, '$.closed_issues') AS INTEGER) END AS n_issues
+FROM d
+"""

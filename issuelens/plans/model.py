@@ -288,3 +288,31 @@ SELECT DISTINCT duration_class,
             ELSE 'Inconnu' END AS label
 FROM issue_store
 """
+
+TOKENIZE_SQL = r"""
+SELECT issue_id, regexp_extract_all(lower(coalesce(title, '') || ' ' || coalesce(body, '')), '[\p{L}\p{N}_]{2,}') AS tokens
+FROM issue_store
+"""
+
+VOCABULARY_SQL = r"""
+WITH d AS (SELECT row_number() OVER () AS doc,
+                  regexp_extract_all(lower(coalesce(title, '') || ' ' || coalesce(body, '')), '[\p{L}\p{N}_]{2,}') AS t
+           FROM issue_store WHERE duration_class IS NOT NULL),
+occ AS (SELECT doc, unnest(t) AS term FROM d),
+c AS (SELECT term, count(*) AS total_count, count(DISTINCT doc) AS doc_count FROM occ GROUP BY term),
+top AS (SELECT * FROM c ORDER BY total_count DESC, term COLLATE "C" ASC LIMIT 5000)
+SELECT term, CAST(row_number() OVER (ORDER BY term COLLATE "C") - 1 AS INTEGER) AS term_index, total_count, doc_count
+FROM top
+"""
+
+TFIDF_SQL = rf"""
+WITH v AS ({VOCABULARY_SQL}),
+n AS (SELECT count(*) AS n FROM issue_store WHERE duration_class IS NOT NULL),
+r AS (SELECT request_id,
+             regexp_extract_all(lower(coalesce(title, '') || ' ' || coalesce(body, '')), '[\p{{L}}\p{{N}}_]{{2,}}') AS t
+      FROM score_requests),
+tf AS (SELECT request_id, term, count(*) AS tf FROM (SELECT request_id, unnest(t) AS term FROM r) GROUP BY request_id, term),
+raw AS (SELECT tf.request_id, tf.term, tf.tf * (ln((1 + n.n) / (1 + v.doc_count)) + 1) AS w
+        FROM tf JOIN v USING (term), n)
+SELECT request_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY request_id)) AS weight FROM raw
+"""

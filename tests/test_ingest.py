@@ -21,6 +21,7 @@ def test_ingest_matches_sql(spark, tables):
     from tests.helpers import duck
 
     assert_same(plans.ingest_landing_files(spark, tables), duck(tables, plans.INGEST_LANDING_FILES_SQL))
+    assert_same(plans.ledger_after_ingest(spark, tables), duck(tables, plans.LEDGER_AFTER_INGEST_SQL))
 
 
 def test_rerun_adds_nothing_and_ledger_grows(spark, tables):

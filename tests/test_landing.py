@@ -19,6 +19,7 @@ CASES = [
     (plans.json_lines_scan, plans.JSON_LINES_SCAN_SQL),
     (plans.flatten_issues, plans.FLATTEN_ISSUES_SQL),
     (plans.fill_defaults, plans.FILL_DEFAULTS_SQL),
+    (plans.decode_message, plans.DECODE_MESSAGE_SQL),
 ]
 
 

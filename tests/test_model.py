@@ -35,6 +35,15 @@ def test_tokenize_matches_python(spark, tables):
     assert_same(got, want)
 
 
+@pytest.mark.parametrize("name", ["tokenize", "vocabulary", "tfidf"])
+def test_features_match_sql(spark, tables, name):
+    from tests.helpers import duck
+
+    job = {"tokenize": plans.tokenize, "vocabulary": plans.vocabulary, "tfidf": plans.tfidf}[name]
+    sql = {"tokenize": plans.TOKENIZE_SQL, "vocabulary": plans.VOCABULARY_SQL, "tfidf": plans.TFIDF_SQL}[name]
+    assert_same(job(spark, tables), duck(tables, sql))
+
+
 def test_tfidf_example(spark):
     docs = spark.createDataFrame([(1, "aa bb bb"), (2, "aa cc"), (3, "aa")], "id long, text string")
     fit = FT.fit_tfidf(docs)
