@@ -300,26 +300,66 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
 
 _DAY = r"try_strptime(regexp_extract({c}, '^(\d{{4}}-\d{{2}}-\d{{2}})(?:$|[T ])', 1), '%Y-%m-%d')::DATE"
 
-INGEST_LANDING_FILES_SQL = rf"""
-WITH {landing_plans.LANDING_MESSAGES_CTE},
+# Issue rows of the new landing files (the ledger applied), with their file time and positions.
+INGEST_ROWS_CTE = rf"""
+{landing_plans.LANDING_MESSAGES_CTE},
 seen AS ({landing_plans.FILE_LEDGER_SQL}),
-rows AS (
+landed AS (SELECT path, max(landed_at) AS landed_at FROM landing_lines GROUP BY path),
+typed AS (
   SELECT CAST(json_extract(e, '$.id') AS BIGINT) AS issue_id,
          coalesce(json_extract_string(e, '$.title'), '') AS title,
          coalesce(json_extract_string(e, '$.body'), '') AS body,
          coalesce(json_extract_string(e, '$.state'), '') AS state,
          {_DAY.format(c="json_extract_string(e, '$.created_at')")} AS created_at,
          {_DAY.format(c="json_extract_string(e, '$.closed_at')")} AS closed_at,
-         coalesce(language, '') AS language, coalesce(stars, 0) AS stars
-  FROM issues WHERE path NOT IN (SELECT path FROM seen))
-SELECT *, CAST(date_diff('day', created_at, closed_at) AS INTEGER) AS duration,
-       CASE WHEN date_diff('day', created_at, closed_at) IS NULL THEN NULL
-            WHEN date_diff('day', created_at, closed_at) < 0 THEN 5
-            WHEN date_diff('day', created_at, closed_at) = 0 THEN 1
-            WHEN date_diff('day', created_at, closed_at) <= 2 THEN 2
-            WHEN date_diff('day', created_at, closed_at) <= 5 THEN 3
-            WHEN date_diff('day', created_at, closed_at) <= 8 THEN 4 ELSE 5 END AS duration_class
-FROM rows
+         coalesce(language, '') AS language, coalesce(stars, 0) AS stars,
+         landed.landed_at, issues.path, message_no, element_no
+  FROM issues JOIN landed USING (path) WHERE issues.path NOT IN (SELECT path FROM seen)),
+ingest_rows AS (
+  SELECT *, CAST(date_diff('day', created_at, closed_at) AS INTEGER) AS duration,
+         CASE WHEN date_diff('day', created_at, closed_at) IS NULL THEN NULL
+              WHEN date_diff('day', created_at, closed_at) < 0 THEN 5
+              WHEN date_diff('day', created_at, closed_at) = 0 THEN 1
+              WHEN date_diff('day', created_at, closed_at) <= 2 THEN 2
+              WHEN date_diff('day', created_at, closed_at) <= 5 THEN 3
+              WHEN date_diff('day', created_at, closed_at) <= 8 THEN 4 ELSE 5 END AS duration_class
+  FROM typed)
+"""
+
+_ISSUE_COLS = "issue_id, title, body, state, created_at, closed_at, language, stars, duration, duration_class"
+
+INGEST_LANDING_FILES_SQL = f"WITH {INGEST_ROWS_CTE} SELECT {_ISSUE_COLS} FROM ingest_rows"
+
+INGESTED_CLASS_SHARE_SQL = f"""
+WITH {INGEST_ROWS_CTE}
+SELECT duration_class, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM ingest_rows GROUP BY duration_class
+"""
+
+UPSERT_ISSUE_TABLE_SQL = f"""
+WITH {INGEST_ROWS_CTE},
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY issue_id
+                                 ORDER BY landed_at DESC, path COLLATE "C" DESC, message_no DESC, element_no DESC) AS rn
+    FROM ingest_rows) WHERE rn = 1)
+SELECT {_ISSUE_COLS} FROM issue_store t
+WHERE NOT EXISTS (SELECT 1 FROM latest u WHERE u.issue_id IS NOT DISTINCT FROM t.issue_id)
+UNION ALL
+SELECT {_ISSUE_COLS} FROM latest
+"""
+
+INGEST_AUDIT_SQL = f"""
+WITH {landing_plans.LANDING_FILES_CTE},
+seen AS ({landing_plans.FILE_LEDGER_SQL}),
+new AS (SELECT path FROM f WHERE path NOT IN (SELECT path FROM seen)),
+rows AS ({INGEST_LANDING_FILES_SQL})
+SELECT CAST(0 AS BIGINT) AS batch, count(*) AS n_files,
+       count(*) FILTER (WHERE path IN (SELECT path FROM bad)) AS n_quarantined,
+       (SELECT count(*) FROM rows) AS n_issues,
+       (SELECT count(duration_class) FROM rows) AS n_labelled
+FROM new
+HAVING count(*) > 0
 """
 
 LEDGER_AFTER_INGEST_SQL = f"""

@@ -97,10 +97,10 @@ SELECT path FROM ({FILE_LEDGER_SQL})
 """
 
 # Files of the year's prefix as text; a file's trimmed text decides its framing.
-LANDING_FILES_CTE = r"""
+_FILES_CTE_TEMPLATE = r"""
 l AS (
   SELECT path, line_no, line FROM landing_lines
-  WHERE starts_with(path, 'topics/issue_feed/year=2025/') AND suffix(path, '.json')),
+  WHERE starts_with(path, '@PREFIX@') AND suffix(path, '.json')),
 f AS (
   SELECT path, count(*) AS n_lines,
          trim(string_agg(line, chr(10) ORDER BY line_no), ' ' || chr(9) || chr(10) || chr(13)) AS t
@@ -114,6 +114,14 @@ bad AS (
   SELECT DISTINCT path FROM nb WHERE NOT json_valid(line))
 """
 
+
+def landing_files_cte(prefix: str = "topics/issue_feed/year=2025/") -> str:
+    """SQL CTEs over the landing files under ``prefix``: lines, file texts, blank-free lines, bad files."""
+    return _FILES_CTE_TEMPLATE.replace("@PREFIX@", prefix)
+
+
+LANDING_FILES_CTE = landing_files_cte()
+
 JSON_AUTO_SCAN_SQL = rf"""
 WITH {LANDING_FILES_CTE},
 arr_ok AS (
@@ -142,8 +150,13 @@ SELECT path, CAST(n_lines AS INTEGER) AS n_lines FROM f
 WHERE path IN (SELECT path FROM bad) AND path NOT IN (SELECT path FROM seen)
 """
 
-LANDING_MESSAGES_CTE = rf"""
-{LANDING_FILES_CTE},
+def landing_messages_cte(prefix: str = "topics/issue_feed/year=2025/") -> str:
+    """SQL CTEs adding the messages of valid files (``msgs``) and their nested issues (``issues``)."""
+    return _MESSAGES_TEMPLATE.replace("@FILES@", landing_files_cte(prefix))
+
+
+_MESSAGES_TEMPLATE = r"""
+@FILES@,
 arr_ok AS (
   SELECT path, t FROM f
   WHERE starts_with(t, '[') AND suffix(t, ']') AND json_valid(t) AND path NOT IN (SELECT path FROM bad)),
@@ -156,12 +169,14 @@ line_msgs AS (
   FROM nb WHERE path NOT IN (SELECT path FROM bad)),
 msgs AS (SELECT * FROM arr_msgs UNION ALL SELECT * FROM line_msgs),
 issues AS (
-  SELECT path, message_no, json_extract(m, '$.closed_issues[' || i || ']') AS e,
+  SELECT path, message_no, CAST(i + 1 AS INTEGER) AS element_no, json_extract(m, '$.closed_issues[' || i || ']') AS e,
          json_extract_string(m, '$.language') AS language, CAST(json_extract(m, '$.stars') AS BIGINT) AS stars
   FROM (SELECT * FROM msgs WHERE json_type(json_extract(m, '$.closed_issues')) = 'ARRAY') x,
        range(0, CAST(json_array_length(m, '$.closed_issues') AS BIGINT)) r(i))
 """
 
+LANDING_MESSAGES_CTE = landing_messages_cte()
+
 JSON_LINES_SCAN_SQL = rf"""
 WITH {LANDING_FILES_CTE}
 SELECT path, line_no, CAST(json_extract(line, '$.id') AS BIGINT) AS repo_id,

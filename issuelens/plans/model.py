@@ -316,3 +316,35 @@ raw AS (SELECT tf.request_id, tf.term, tf.tf * (ln((1 + n.n) / (1 + v.doc_count)
         FROM tf JOIN v USING (term), n)
 SELECT request_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY request_id)) AS weight FROM raw
 """
+
+CLASS_BALANCE_SQL = r"""
+WITH c AS (SELECT duration_class, count(*) AS n FROM issue_store WHERE duration_class IS NOT NULL GROUP BY duration_class),
+t AS (SELECT *, sum(n) OVER () AS total FROM c),
+q AS (SELECT *, (total * 1 + 5 - 1) // 5 AS test_n FROM t),
+b AS (SELECT *, (test_n * n) // total AS base, (test_n * n) % total AS rem FROM q),
+r AS (SELECT *, test_n - sum(base) OVER () AS lft, row_number() OVER (ORDER BY rem DESC, n ASC, duration_class ASC) AS rk FROM b),
+s AS (SELECT duration_class, n, base + CASE WHEN rk <= lft THEN 1 ELSE 0 END AS test FROM r),
+parts AS (
+  SELECT 'full' AS split, duration_class, n FROM s
+  UNION ALL SELECT 'test', duration_class, test FROM s WHERE test > 0
+  UNION ALL SELECT 'train', duration_class, n - test FROM s WHERE n - test > 0)
+SELECT split, duration_class, n, 100.0 * n / sum(n) OVER (PARTITION BY split) AS pct FROM parts
+"""
+
+ASSEMBLE_FEATURES_SQL = rf"""
+WITH v AS ({VOCABULARY_SQL}),
+n AS (SELECT count(*) AS n FROM issue_store WHERE duration_class IS NOT NULL),
+nv AS (SELECT count(*) AS nv FROM v),
+r AS (SELECT request_id, language,
+             regexp_extract_all(lower(coalesce(title, '') || ' ' || coalesce(body, '')), '[\p{{L}}\p{{N}}_]{{2,}}') AS t
+      FROM score_requests),
+tf AS (SELECT request_id, term, count(*) AS tf FROM (SELECT request_id, unnest(t) AS term FROM r) GROUP BY request_id, term),
+raw AS (SELECT tf.request_id, v.term_index, tf.tf * (ln((1 + n.n) / (1 + v.doc_count)) + 1) AS w
+        FROM tf JOIN v USING (term), n),
+langs AS (SELECT * FROM (VALUES ('Python', 0), ('Java', 1), ('JavaScript', 2), ('C++', 3), ('Ruby', 4), ('Go', 5),
+                                ('PHP', 6), ('Other', 7)) t(language, k))
+SELECT request_id, CAST(term_index AS INTEGER) AS position,
+       w / sqrt(sum(w * w) OVER (PARTITION BY request_id)) AS value FROM raw
+UNION ALL
+SELECT r.request_id, CAST(nv.nv + langs.k AS INTEGER), 1.0 FROM r JOIN langs USING (language), nv
+"""

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from issuelens.constants import LANDING_YEAR
 from issuelens.plans import ingest as IN
+from issuelens.plans import landing as landing_sql
 from issuelens.sources import landing as L
 from issuelens.sources.issue_store import IngestStore, SnapshotTable
 
@@ -159,3 +160,24 @@ def read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
 
 
 SCORED_SCHEMA = "request_id long, valid boolean, predicted_class int, label string"
+
+
+# Per landing hour: valid JSON files under the topic (any year), their messages and nested issues.
+HOURLY_VOLUME_SQL = rf"""
+WITH {landing_sql.landing_messages_cte("topics/issue_feed/")},
+per_file AS (
+  SELECT path, count(*) AS n_messages,
+         sum(CASE WHEN json_type(json_extract(m, '$.closed_issues')) = 'ARRAY'
+                  THEN json_array_length(m, '$.closed_issues') ELSE 0 END) AS n_issues
+  FROM msgs GROUP BY path),
+valid AS (SELECT path FROM f WHERE path NOT IN (SELECT path FROM bad)),
+files AS (SELECT v.path, coalesce(p.n_messages, 0) AS n_messages, coalesce(p.n_issues, 0) AS n_issues
+          FROM valid v LEFT JOIN per_file p USING (path)),
+h AS (SELECT make_timestamp(CAST(regexp_extract(path, 'year=(\d{{4}})', 1) AS BIGINT),
+                            CAST(regexp_extract(path, 'month=(\d{{1,2}})', 1) AS BIGINT),
+                            CAST(regexp_extract(path, 'day=(\d{{1,2}})', 1) AS BIGINT),
+                            CAST(regexp_extract(path, 'hour=(\d{{1,2}})', 1) AS BIGINT), 0, 0) AS hour, *
+      FROM files)
+SELECT hour, count(*) AS n_files, CAST(sum(n_messages) AS BIGINT) AS n_messages, CAST(sum(n_issues) AS BIGINT) AS n_issues
+FROM h GROUP BY hour
+"""

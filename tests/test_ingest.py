@@ -22,6 +22,9 @@ def test_ingest_matches_sql(spark, tables):
 
     assert_same(plans.ingest_landing_files(spark, tables), duck(tables, plans.INGEST_LANDING_FILES_SQL))
     assert_same(plans.ledger_after_ingest(spark, tables), duck(tables, plans.LEDGER_AFTER_INGEST_SQL))
+    assert_same(plans.ingested_class_share(spark, tables), duck(tables, plans.INGESTED_CLASS_SHARE_SQL))
+    assert_same(plans.upsert_issue_table(spark, tables), duck(tables, plans.UPSERT_ISSUE_TABLE_SQL))
+    assert_same(plans.ingest_audit(spark, tables), duck(tables, plans.INGEST_AUDIT_SQL))
 
 
 def test_rerun_adds_nothing_and_ledger_grows(spark, tables):

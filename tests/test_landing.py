@@ -163,3 +163,8 @@ def test_hourly_volume_matches_python(spark, tables):
         f, m, i = want.get(key, (0, 0, 0))
         want[key] = (f + 1, m + len(msgs), i + sum(len(x.get("closed_issues") or []) for _, _, x in msgs))
     assert_same(got, [(k,) + v for k, v in want.items()])
+
+    from issuelens.streaming.jobs import HOURLY_VOLUME_SQL
+    from tests.helpers import duck
+
+    assert_same(got, duck(tables, HOURLY_VOLUME_SQL))

@@ -35,12 +35,20 @@ def test_tokenize_matches_python(spark, tables):
     assert_same(got, want)
 
 
-@pytest.mark.parametrize("name", ["tokenize", "vocabulary", "tfidf"])
+SQL_CASES = {
+    "tokenize": (plans.tokenize, plans.TOKENIZE_SQL),
+    "vocabulary": (plans.vocabulary, plans.VOCABULARY_SQL),
+    "tfidf": (plans.tfidf, plans.TFIDF_SQL),
+    "assemble_features": (plans.assemble_features, plans.ASSEMBLE_FEATURES_SQL),
+    "class_balance": (plans.class_balance, plans.CLASS_BALANCE_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SQL_CASES))
 def test_features_match_sql(spark, tables, name):
     from tests.helpers import duck
 
-    job = {"tokenize": plans.tokenize, "vocabulary": plans.vocabulary, "tfidf": plans.tfidf}[name]
-    sql = {"tokenize": plans.TOKENIZE_SQL, "vocabulary": plans.VOCABULARY_SQL, "tfidf": plans.TFIDF_SQL}[name]
+    job, sql = SQL_CASES[name]
     assert_same(job(spark, tables), duck(tables, sql))
 
 
