@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from issuelens.workspace import new_workspace
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """``table`` written to the shared checkpoint folder and read back.
+
+    Later steps start from the files, so a lost executor costs no more than
+    the step it was running.
+    """
+    path = new_workspace(table.sparkSession, "corpus")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
