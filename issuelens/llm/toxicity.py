@@ -32,6 +32,7 @@ BUCKETS = 1 << 20
 NGRAM_SIZES = (3, 4, 5, 6)
 LONGEST_WORD = 40
 REMEMBERED_WORDS = 300_000
+REMEMBERED_IN_TRAINING = 30_000
 
 _FOLD = bytes.maketrans(bytes(range(128)), bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)))
 
@@ -58,9 +59,10 @@ class _Subwords(dict):
 
     def __init__(self, kept: dict[int, int] | None = None):
         self.kept = kept
+        self.most = REMEMBERED_IN_TRAINING if kept is None else REMEMBERED_WORDS
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
-        if len(self) >= REMEMBERED_WORDS:
+        if len(self) >= self.most:
             self.clear()
         found = subwords(word)
         if self.kept is not None:
@@ -109,7 +111,7 @@ def fit_subwords(texts: list[bytes], labels: np.ndarray, width: int = 8, steps:
     """
     labels = np.asarray(labels, int)
     every = _Subwords()
-    bags = [np.fromiter(set().union(*map(every.__getitem__, words(t))), int) for t in texts]
+    bags = [np.fromiter(set().union(*map(every.__getitem__, words(t))), np.int32) for t in texts]
     rows = {int(g): i + 1 for i, g in enumerate(_distinctive(bags, labels, z, least))}
     draw = np.random.default_rng(7)
     size = np.bincount(labels, minlength=2)
