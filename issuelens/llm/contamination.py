@@ -15,10 +15,10 @@ the documents each.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuelens.sources.tables import read_table
@@ -94,24 +94,26 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(block, columns=["item_id", "text"])
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` with ``hit_runs`` and ``items`` added.
+def find_contamination(documents: DataFrame, benchmark: DataFrame, column: str = "contamination") -> DataFrame:
+    """``documents`` with a struct ``column`` of ``hit_runs`` and ``items`` added.
 
     ``hit_runs`` lists the covered word ranges (start, end exclusive), apart
-    and in order; ``items`` the ids of the items found, sorted. Columns of the
-    same names in the input are replaced.
+    and in order; ``items`` the ids of the items found, sorted.
     """
-    found = documents.withColumns(
-        {"hit_runs": F.array().cast("array<array<int>>"), "items": F.array().cast("array<string>")}
+    nothing = F.struct(
+        F.array().cast("array<array<int>>").alias("hit_runs"), F.array().cast("array<string>").alias("items")
     )
+    found = documents.withColumn(column, nothing)
     for block in _item_blocks(benchmark):
-        found = _search(found, block)
+        search = _search(documents.sparkSession, block)
+        found = found.withColumn(column, search(F.col("text").cast("binary"), f"{column}.hit_runs", f"{column}.items"))
     return found
 
 
-def _search(documents: DataFrame, block: pd.DataFrame) -> DataFrame:
+def _search(spark: SparkSession, block: pd.DataFrame) -> Callable[..., Column]:
+    """A column function that adds what it finds of ``block`` to the runs and items known so far."""
     names = block["item_id"].tolist()
-    patterns = documents.sparkSession.sparkContext.broadcast(block["text"].tolist())  # at most BLOCK_WORDS words
+    patterns = spark.sparkContext.broadcast(block["text"].tolist())  # at most BLOCK_WORDS words
 
     @F.pandas_udf("hit_runs array<array<int>>, items array<string>")
     def search(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -128,8 +130,7 @@ def _search(documents: DataFrame, block: pd.DataFrame) -> DataFrame:
                 rows.append((merge_runs(hits), sorted({*listed, *(names[o] for o in owners if names[o] is not None)})))
             yield pd.DataFrame(rows, columns=["hit_runs", "items"])
 
-    result = documents.withColumn("_found", search(F.col("text").cast("binary"), "hit_runs", "items"))
-    return result.withColumns({"hit_runs": F.col("_found.hit_runs"), "items": F.col("_found.items")}).drop("_found")
+    return search
 
 
 def merge_runs(runs: list[tuple[int, int]]) -> list[list[int]]:
@@ -152,12 +153,13 @@ def decontaminate(spark: SparkSession, tables: str) -> DataFrame:
     """Benchmark overlap of every document: words, words hit, items found and their digest."""
     documents = read_table(spark, tables, "documents").select("doc_id", "text")
     found = find_contamination(documents, read_table(spark, tables, "benchmark"))
-    n_hit = F.aggregate("hit_runs", F.lit(0).cast("long"), lambda n, r: n + r[1] - r[0])
+    items = F.col("contamination.items")
+    n_hit = F.aggregate("contamination.hit_runs", F.lit(0).cast("long"), lambda n, r: n + r[1] - r[0])
     return found.select(
         "doc_id",
         F.pandas_udf(word_count, "long")(F.col("text").cast("binary")).alias("n_words"),
         n_hit.alias("n_hit"),
-        F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )

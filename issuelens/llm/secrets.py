@@ -29,7 +29,7 @@ KINDS = [*PATTERNS, "random"]
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
-RATIO = 0.5
+RATIO = 0.2
 REDACTED = "[REDACTED]"
 
 

@@ -16,3 +16,11 @@ def stored(table: DataFrame) -> DataFrame:
     path = new_workspace(table.sparkSession, "corpus")
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``table`` has it."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

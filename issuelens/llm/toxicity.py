@@ -92,18 +92,18 @@ def _bag(text: bytes | None, seen: _Subwords) -> list[int]:
     return [0, *set().union(*map(seen.__getitem__, words(text)))]
 
 
-def _distinctive(bags: list[np.ndarray], labels: np.ndarray, z: float, least: int) -> np.ndarray:
-    """Buckets found in ``least`` documents or more whose frequency differs by ``z`` standard errors."""
+def _distinctive(bags: list[np.ndarray], labels: np.ndarray, evidence: float) -> np.ndarray:
+    """Buckets whose document frequencies differ between the classes by a log-likelihood ratio of ``evidence``."""
     count = np.zeros((2, BUCKETS))
     for bag, label in zip(bags, labels):
         count[label, bag] += 1
-    size = np.bincount(labels, minlength=2)[:, None]
-    rate = (count + 0.5) / (size + 1)
-    error = np.sqrt((rate * (1 - rate) / np.maximum(1, size)).sum(0))
-    return np.flatnonzero((np.abs(rate[1] - rate[0]) > z * error) & (count.sum(0) >= least))
+    share = np.bincount(labels, minlength=2)[:, None] / max(1, len(labels))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ratio = np.nan_to_num(count * np.log(count / (count.sum(0) * share))).sum(0)
+    return np.flatnonzero(ratio >= evidence)
 
 
-def fit_subwords(texts: list[bytes], labels: np.ndarray, width: int = 8, steps: int = 200, z: float = 6.0, least: int = 5) -> SubwordModel:
+def fit_subwords(texts: list[bytes], labels: np.ndarray, width: int = 8, steps: int = 200, evidence: float = 8.0, shrink: float = 1e-5) -> SubwordModel:
     """Train embeddings and softmax together with Adam on the whole sample.
 
     With no labelled text at all the model answers 0.5 to everything; with one
@@ -112,7 +112,7 @@ def fit_subwords(texts: list[bytes], labels: np.ndarray, width: int = 8, steps:
     labels = np.asarray(labels, int)
     every = _Subwords()
     bags = [np.fromiter(set().union(*map(every.__getitem__, words(t))), np.int32) for t in texts]
-    rows = {int(g): i + 1 for i, g in enumerate(_distinctive(bags, labels, z, least))}
+    rows = {int(g): i + 1 for i, g in enumerate(_distinctive(bags, labels, evidence))}
     draw = np.random.default_rng(7)
     size = np.bincount(labels, minlength=2)
     weights = [
@@ -141,7 +141,7 @@ def fit_subwords(texts: list[bytes], labels: np.ndarray, width: int = 8, steps:
         to_members = (error @ output.T / lengths[:, None])[owner[by_gram]]
         to_grams = np.zeros_like(embeddings)
         to_grams[member[by_gram][first]] = np.add.reduceat(to_members, first)
-        for k, gradient in enumerate((to_grams + 1e-5 * embeddings, average.T @ error + 1e-5 * output, error.sum(0))):
+        for k, gradient in enumerate((to_grams + shrink * embeddings, average.T @ error + shrink * output, error.sum(0))):
             mean[k] = 0.9 * mean[k] + 0.1 * gradient
             square[k] = 0.99 * square[k] + 0.01 * gradient**2
             weights[k] = weights[k] - 0.05 * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-9)
