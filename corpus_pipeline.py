@@ -16,7 +16,7 @@ from issuelens.llm.near_duplicates import drop_near_duplicates
 from issuelens.llm.packing import pack
 from issuelens.llm.quality import THRESHOLD, quality_score, train_quality
 from issuelens.llm.secrets import find_secrets, labelled_tokens, redact, train_markov
-from issuelens.llm.storage import stored
+from issuelens.llm.storage import free_name, stored
 from issuelens.sources.tables import read_table
 
 
@@ -33,17 +33,19 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.filter(F.size("hit_runs") == 0).select(docs.columns)
+    column = free_name(docs, "contamination")
+    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), column)
+    return found.filter(F.size(f"{column}.hit_runs") == 0).drop(column)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mark; documents without any stay as they are."""
     ratios = train_markov(labelled_tokens(docs))
-    found = docs.withColumn("secrets", find_secrets(F.col("text"), ratios))
-    clean = found.withColumn("text", redact(F.col("text"), F.col("secrets")))
-    changed = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return clean.withColumn("n_chars", changed).select(docs.columns)
+    column = free_name(docs, "secrets")
+    found = docs.withColumn(column, find_secrets(F.col("text"), ratios))
+    clean = found.withColumn("text", redact(F.col("text"), F.col(column)))
+    changed = F.when(F.size(column) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return clean.withColumn("n_chars", changed).drop(column)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
