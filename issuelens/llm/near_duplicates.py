@@ -7,11 +7,13 @@ position has a value of an earlier round.
 
 Texts with equal shingle sets form a class, compared through one member.
 Classes sharing a band of their signatures are candidates. A band's classes
-are first compared with one leader each, which joins the bulk of a large group
-through few links; then all those still outside the band's main group are
-compared with everything not yet in their own. Full shingle sets decide every
-link. The number and width of the bands follow from the wanted similarity, so
-that a pair just at the limit shares no band less than once in a million.
+are first compared with one leader, which joins the bulk of a large group
+through few links. Those still outside the band's main group are then compared
+with everything not yet in theirs. Two sets that differ in a number of shingles
+also differ in the parity of at most as many hash buckets, so a few stored bits
+rule out most pairs for certain; full shingle sets decide the others. The
+number and width of the bands follow from the wanted similarity, so that a pair
+just at the limit shares no band less than once in a million.
 
 Texts without words, null ones included, are linked with nothing. Each row is
 judged by its own text, also where a doc_id repeats. A row without a doc_id
@@ -21,7 +23,7 @@ joins the documents with its own shingle set, and no others.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import ceil, log, log1p, sqrt
+from math import ceil, log, log1p
 
 import numpy as np
 import pandas as pd
@@ -35,8 +37,8 @@ from issuelens.llm.storage import stored
 from issuelens.sources.tables import read_table
 
 POSITIONS = 256
+PARITY_BITS = 512
 MISSED_PAIRS = 1e-6
-LEADER_ROUNDS = 4
 
 _FRACTION = np.uint64((1 << 48) - 1)
 
@@ -85,16 +87,17 @@ def band_keys(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def low_bits(signatures: np.ndarray) -> np.ndarray:
-    """The lowest bit of every position, packed into four longs."""
-    return np.packbits((signatures & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of ``PARITY_BITS`` hash buckets holds an odd number of shingles, packed into longs."""
+    counts = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
 SKETCH = "n_shingles long, shingle_key binary, bands array<long>, bits array<long>"
 
 
 def sketch(width: int, percent: int) -> Callable[[str], Column]:
-    """A column function from text (bytes) to the size, digest, band keys and low bits of its shingle set."""
+    """A column function from text (bytes) to the size, digest, band keys and parities of its shingle set."""
 
     shape = band_shape(percent)
 
@@ -103,13 +106,20 @@ def sketch(width: int, percent: int) -> Callable[[str], Column]:
         hashes = WordHashes()
         for texts in batches:
             sets = [shingle_set(t, width, hashes) for t in texts]
-            bands, bits = [[]] * len(sets), [[]] * len(sets)
+            bands = [[]] * len(sets)
             for group in _by_size([k for k, s in enumerate(sets) if len(s)], sets):
                 signatures = super_minhash([sets[k] for k in group])
-                for k, b, low in zip(group, band_keys(signatures, *shape), low_bits(signatures)):
-                    bands[k], bits[k] = b, low
+                for k, keys in zip(group, band_keys(signatures, *shape)):
+                    bands[k] = keys
             keys = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-            yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "shingle_key": keys, "bands": bands, "bits": bits})
+            yield pd.DataFrame(
+                {
+                    "n_shingles": [len(s) for s in sets],
+                    "shingle_key": keys,
+                    "bands": bands,
+                    "bits": [parities(s) for s in sets],
+                }
+            )
 
     return sketches
 
@@ -149,15 +159,10 @@ def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
 
 def _plausible(percent: int) -> Column:
-    """Sizes and low bits of ``a`` and ``b`` leave the similarity possible.
-
-    Low bits may differ at six standard errors more positions than expected at the limit.
-    """
+    """Sizes and parities of ``a`` and ``b`` leave the similarity possible."""
     small, large = F.least("a.s.n", "b.s.n"), F.greatest("a.s.n", "b.s.n")
-    share = (1 - percent / 100) / 2
-    most = POSITIONS * share + 6 * sqrt(POSITIONS * share * (1 - share))
-    differing = sum(F.bit_count(F.col("a.s.bits")[k].bitwiseXOR(F.col("b.s.bits")[k])) for k in range(POSITIONS // 64))
-    return (100 * small >= percent * large) & (differing <= most)
+    differing = sum(F.bit_count(F.col("a.s.bits")[k].bitwiseXOR(F.col("b.s.bits")[k])) for k in range(PARITY_BITS // 64))
+    return (100 * small >= percent * large) & ((100 + percent) * differing <= (100 - percent) * (small + large))
 
 
 def _grouped(members: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -180,29 +185,28 @@ def _link_classes(members: DataFrame, texts: DataFrame, width: int, percent: int
 
     ``members`` holds band, id and sketch ``s``; ``texts`` the text of each id.
     """
-    links, groups, size = None, None, members.count()
-    for step in range(LEADER_ROUNDS + 1):
+    groups = None
+    for leader_order in (F.col("id"), F.xxhash64("id"), None):
         grouped = _grouped(members, groups)
         main = (
-            grouped.groupBy("band", "group").agg(F.count("*").alias("n"))
-            .groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.sum("n").alias("size"))
+            grouped.groupBy("band", "group")
+            .agg(F.count("*").alias("n"))
+            .groupBy("band")
+            .agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
+            .filter("groups > 1")
         )
-        rest = grouped.join(main, "band").filter("group != main")
-        work = rest.agg(F.sum("size")).first()[0]
-        if not work:
-            return groups
-        last = step == LEADER_ROUNDS or (step > 0 and work <= 4 * size)
-        if last:
-            pairs = _pairs(rest, grouped, percent)
+        grouped = stored(grouped.join(main, "band").drop("groups"))
+        if grouped.isEmpty():
+            break
+        if leader_order is None:
+            pairs = _pairs(grouped.filter("group != main"), grouped, percent)
         else:
-            order = F.col("id") if step == 0 else F.xxhash64("id", F.lit(step))
-            leader = grouped.groupBy("band").agg(F.min_by(F.struct("id", "s", "group"), order).alias("l"))
+            leader = grouped.groupBy("band").agg(F.min_by(F.struct("id", "s", "group"), leader_order).alias("l"))
             pairs = _pairs(grouped, leader.select("band", "l.*"), percent)
         found = _similar(pairs, texts, width, percent)
-        links = stored(found if groups is None else found.unionAll(groups.toDF("a", "b")))
-        groups = connected_components(links)
-        if last:
-            return groups
+        groups = connected_components(stored(found if groups is None else found.unionAll(groups.toDF("a", "b"))))
+        members = grouped.select("band", "id", "s")
+    return groups
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
