@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from issuelens.constants import CLASS_UPPER_DAYS
 
 # A leading calendar date, followed by the end, a 'T' or a space.
-_LEADING_DATE = r"^(\d{4}-\d{2}-\d{2})(?:$|[T ])"
+_LEADING_DATE = r"^(\d{4}-\d{2}-\d{2})(?:\z|[T ])"
 
 
 def parse_iso_date(col: Column | str) -> Column:

@@ -35,15 +35,15 @@ from issuelens.schemas import LANDING_LINES
 from issuelens.sources import landing as L
 from issuelens.sources.issue_store import Batch, IngestStore, MergedIssueTable, append_issues, read_issues
 from issuelens.sources.tables import read_table, table_path
-from issuelens.workspace import new_workspace
+from issuelens.workspace import new_workspace, stored
 
 Summarizer = Callable[[Column], Column]
 
 
-def eligible_paths(files_or_lines: DataFrame, ledger: DataFrame, year: int | None = LANDING_YEAR) -> DataFrame:
-    """Listed landing paths that the ledger does not hold yet."""
+def eligible_paths(files_or_lines: DataFrame, ledger: DataFrame, year: int | None = None) -> DataFrame:
+    """Listed landing paths that the ledger does not hold yet, stored so that later joins know their size."""
     listed = files_or_lines.where(L.is_listed(F.col("path"), year)).select("path").distinct()
-    return L.new_files(listed, ledger)
+    return stored(L.new_files(listed, ledger), "eligible-files")
 
 
 def issue_rows_with_source(messages: DataFrame, summarize: Summarizer | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def ingest_files(
     store: IngestStore,
     files: DataFrame,
     seed_ledger: DataFrame | None = None,
-    year: int | None = LANDING_YEAR,
+    year: int | None = None,
     summarize: Summarizer | None = None,
     side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> Batch | None:
@@ -86,7 +86,7 @@ def ingest_lines(
     store: IngestStore,
     lines: DataFrame,
     seed_ledger: DataFrame | None = None,
-    year: int | None = LANDING_YEAR,
+    year: int | None = None,
     summarize: Summarizer | None = None,
     side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> Batch | None:
@@ -94,7 +94,7 @@ def ingest_lines(
     ledger = store.ledger(seed_ledger)
     eligible = eligible_paths(lines, ledger, year)
     new_lines = lines.join(eligible, "path", "left_semi")
-    files, messages = L.scan_lines(new_lines, number=False)
+    files, messages = L.scan_lines(new_lines)
     files = files.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad_lines = new_lines.join(files.where(~F.col("valid")).select("path"), "path", "left_semi")
@@ -155,7 +155,7 @@ def upsert_landing(
     table: MergedIssueTable,
     lines: DataFrame,
     seed_ledger: DataFrame | None = None,
-    year: int | None = LANDING_YEAR,
+    year: int | None = None,
     summarize: Summarizer | None = None,
     compact_after: int | None = 20,
 ) -> Batch | None:
@@ -171,7 +171,7 @@ def upsert_landing(
     ledger = table.ledger(seed_ledger)
     eligible = eligible_paths(lines, ledger, year)
     new_lines = lines.join(eligible, "path", "left_semi")
-    files, messages = L.scan_lines(new_lines, number=False)
+    files, messages = L.scan_lines(new_lines)
     files = files.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if files.isEmpty():
@@ -194,14 +194,10 @@ def dedupe_issues(issues: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over stored tables
 
 
-def _seed(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "seen_paths")
-
-
 def run_ingest(spark: SparkSession, root: str, state: str | None = None, summarize: Summarizer | None = None) -> IngestStore:
     """Ingest the stored landing lines into an issue table under ``state`` (new if omitted)."""
     store = IngestStore(spark, state or new_workspace(spark, "ingest"))
-    ingest_lines(store, read_table(spark, root, "landing_lines"), _seed(spark, root), summarize=summarize)
+    ingest_lines(store, read_table(spark, root, "landing_lines"), landing_plans.read_ledger(spark, root), LANDING_YEAR, summarize)
     return store
 
 
@@ -213,13 +209,13 @@ def ingest_landing_files(spark: SparkSession, root: str) -> DataFrame:
 def ledger_after_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The ledger's distinct paths after one ingest run."""
     store = run_ingest(spark, root)
-    return L.ledger_paths(store.ledger(_seed(spark, root)))
+    return L.ledger_paths(store.ledger(landing_plans.read_ledger(spark, root)))
 
 
 def upsert_issue_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored issue table after merging the new landing files' issues by issue id."""
     table = MergedIssueTable(spark, new_workspace(spark, "upsert"), read_table(spark, root, "issue_store"))
-    upsert_landing(table, read_table(spark, root, "landing_lines"), _seed(spark, root))
+    upsert_landing(table, read_table(spark, root, "landing_lines"), landing_plans.read_ledger(spark, root), LANDING_YEAR)
     return table.read()
 
 
@@ -244,8 +240,8 @@ def issue_scan(spark: SparkSession, root: str) -> DataFrame:
 def new_issue_rows(spark: SparkSession, root: str, summarize: Summarizer | None = None) -> DataFrame:
     """Issue rows the next ingest would append, computed without writing anything."""
     lines = read_table(spark, root, "landing_lines")
-    eligible = eligible_paths(lines, _seed(spark, root))
-    _, messages = L.scan_lines(lines.join(eligible, "path", "left_semi"), number=False)
+    eligible = eligible_paths(lines, landing_plans.read_ledger(spark, root), LANDING_YEAR)
+    _, messages = L.scan_lines(lines.join(eligible, "path", "left_semi"))
     return FL.issue_columns(issue_rows_with_source(messages, summarize))
 
 

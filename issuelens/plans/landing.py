@@ -5,41 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issuelens.constants import LANDING_YEAR
+from issuelens.fs import exists
 from issuelens.operators import flatten as FL
 from issuelens.sources import landing as L
-from issuelens.sources.tables import read_table
+from issuelens.sources.tables import read_table, table_path
+from issuelens.workspace import stored
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landing_lines")
 
 
-def _ledger(spark: SparkSession, root: str) -> DataFrame:
+def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The stored ledger; one that does not exist yet has no rows."""
+    if not exists(spark, table_path(root, "seen_paths")):
+        return spark.createDataFrame([], "path string")
     return read_table(spark, root, "seen_paths")
 
 
 def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
-    return L.list_landing_files(_lines(spark, root))
+    return L.list_landing_files(_lines(spark, root), LANDING_YEAR)
 
 
 def distinct_files(spark: SparkSession, root: str) -> DataFrame:
-    return L.distinct_files(_lines(spark, root))
+    return L.distinct_files(_lines(spark, root), LANDING_YEAR)
 
 
 def file_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return L.ledger_paths(_ledger(spark, root))
+    return L.ledger_paths(read_ledger(spark, root))
 
 
 def new_files(spark: SparkSession, root: str) -> DataFrame:
-    return L.new_files(L.list_landing_files(_lines(spark, root)), _ledger(spark, root))
+    return L.new_files(L.list_landing_files(_lines(spark, root), LANDING_YEAR), read_ledger(spark, root))
 
 
 def json_auto_scan(spark: SparkSession, root: str) -> DataFrame:
-    return L.json_auto_scan(_lines(spark, root))
+    return L.json_auto_scan(_lines(spark, root), LANDING_YEAR)
 
 
 def json_lines_scan(spark: SparkSession, root: str) -> DataFrame:
-    return L.json_lines_scan(_lines(spark, root))
+    return L.json_lines_scan(_lines(spark, root), LANDING_YEAR)
 
 
 def decode_message(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +55,7 @@ def decode_message(spark: SparkSession, root: str) -> DataFrame:
 def landing_messages(spark: SparkSession, root: str) -> DataFrame:
     """Parsed messages of every listed file (ledger ignored)."""
     lines = _lines(spark, root)
-    _, messages = L.scan_lines(lines.where(L.is_listed(F.col("path"))))
+    _, messages = L.scan_lines(lines.where(L.is_listed(F.col("path"), LANDING_YEAR)))
     return messages
 
 
@@ -64,8 +70,8 @@ def fill_defaults(spark: SparkSession, root: str) -> DataFrame:
 def rejected_files(spark: SparkSession, root: str) -> DataFrame:
     """New landing files that some invalid JSON rejects whole, computed without writing anything."""
     lines = _lines(spark, root)
-    eligible = L.new_files(L.list_landing_files(lines), _ledger(spark, root))
-    files, _ = L.scan_lines(lines.join(eligible, "path", "left_semi"), number=False)
+    eligible = stored(L.new_files(L.list_landing_files(lines, LANDING_YEAR), read_ledger(spark, root)))
+    files, _ = L.scan_lines(lines.join(eligible, "path", "left_semi"))
     return files.where(~F.col("valid")).select("path", "n_lines")
 
 

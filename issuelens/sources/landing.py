@@ -12,20 +12,21 @@ what a live landing zone read with ``wholetext`` yields (``read_landing_zone``,
 ``read_landing_stream``); ``parse_files`` detects framing, validates and
 extracts messages per row with higher-order functions, in batch and in
 streaming alike. A *table of lines* is parsed by ``scan_lines`` without
-gathering line-framed files at all: per-file facts come from partial
-aggregates and each line is parsed where it sits; only array-framed files,
+gathering line-framed files at all: a small table of per-file facts comes
+first, and each line is then parsed where it sits; only array-framed files,
 whose one JSON document spans lines, are gathered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from issuelens.constants import LANDING_SUFFIX, LANDING_TOPIC_PREFIX, LANDING_YEAR
+from issuelens.constants import LANDING_SUFFIX, LANDING_TOPIC_PREFIX
 from issuelens.functions.text import WS_CLASS, is_blank, strip_ws
 from issuelens.schemas import LANDING_LINES, MESSAGE
+from issuelens.workspace import stored
 
 LINE = T.StructType([T.StructField("line_no", T.IntegerType()), T.StructField("line", T.StringType())])
 
@@ -41,11 +42,11 @@ FILE_ROWS = T.StructType(
 # ---------------------------------------------------------------- listing
 
 
-def year_prefix(year: int = LANDING_YEAR, topic_prefix: str = LANDING_TOPIC_PREFIX) -> str:
+def year_prefix(year: int, topic_prefix: str = LANDING_TOPIC_PREFIX) -> str:
     return f"{topic_prefix}year={year}/"
 
 
-def is_listed(path: Column, year: int | None = LANDING_YEAR, topic_prefix: str = LANDING_TOPIC_PREFIX) -> Column:
+def is_listed(path: Column, year: int | None = None, topic_prefix: str = LANDING_TOPIC_PREFIX) -> Column:
     """True for JSON files under the topic (and under ``year`` unless it is None).
 
     Case-sensitive; '.json.tmp' or '.txt' files are not listed.
@@ -54,12 +55,12 @@ def is_listed(path: Column, year: int | None = LANDING_YEAR, topic_prefix: str =
     return F.startswith(path, F.lit(prefix)) & F.endswith(path, F.lit(LANDING_SUFFIX))
 
 
-def list_landing_files(lines: DataFrame, year: int | None = LANDING_YEAR) -> DataFrame:
+def list_landing_files(lines: DataFrame, year: int | None = None) -> DataFrame:
     """Distinct JSON file paths under the year's prefix."""
     return lines.where(is_listed(F.col("path"), year)).select("path").distinct()
 
 
-def distinct_files(lines: DataFrame, year: int | None = LANDING_YEAR) -> DataFrame:
+def distinct_files(lines: DataFrame, year: int | None = None) -> DataFrame:
     """One row: the number of distinct listed JSON files (repeated lines count once)."""
     return lines.where(is_listed(F.col("path"), year)).agg(F.count_distinct("path").alias("n_files"))
 
@@ -73,16 +74,6 @@ def ledger_paths(ledger: DataFrame) -> DataFrame:
     return trimmed.where(F.col("path").isNotNull() & (F.col("path") != "")).distinct()
 
 
-def read_ledger_text(spark: SparkSession, location: str) -> DataFrame:
-    """A ledger kept as text files, one path per line; a missing ledger has no rows."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.text(location).select(F.col("value").alias("path"))
-    except AnalysisException:
-        return spark.createDataFrame([], "path string")
-
-
 def new_files(listed: DataFrame, ledger: DataFrame) -> DataFrame:
     """Listed files not yet in the ledger (exact comparison after trimming).
 
@@ -170,8 +161,18 @@ def lines_of(files: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- parsing
 
 
-def _is_json(text: Column) -> Column:
-    return F.try_parse_json(text).isNotNull()
+_END = '{"end":true}'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json(text: Column) -> Column:
+    """True when ``text`` holds exactly one JSON value, of any size, and nothing after it.
+
+    The text is parsed as the first of two array elements: whatever else
+    follows the value displaces or breaks the second, a known end mark.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f",{_END}]")), T.ArrayType(T.StringType()), _STRICT)
+    return F.coalesce((F.size(elements) == 2) & (F.get(elements, F.lit(1)) == _END), F.lit(False))
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -204,8 +205,8 @@ def parse_files(files: DataFrame) -> DataFrame:
             F.from_json(x["line"], MESSAGE).alias("m"),
         ),
     )
-    array_valid = F.startswith(text, F.lit("[")) & _is_json(text)
-    lines_valid = F.forall(non_blank, lambda x: _is_json(x["line"]))
+    array_valid = F.startswith(text, F.lit("[")) & is_json(text)
+    lines_valid = F.forall(non_blank, lambda x: is_json(x["line"]))
     return files.select(
         "path",
         "landed_at",
@@ -217,105 +218,62 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
-LINE_BUCKET = 4096
-
-
-def number_within(df: DataFrame, key: str, order: str, out: str, bucket: int = LINE_BUCKET) -> DataFrame:
-    """Add ``out``: the 1-based position of each row within its ``key`` in ``order``.
-
-    Rows are counted per (key, block of ``bucket`` order values); running
-    totals over that small table give each block's offset, and only rows of
-    one block are ranked together, so a key with very many rows still spreads
-    over many tasks.
-    """
-    blk = F.floor(F.col(order) / F.lit(bucket)).cast("long")
-    with_blk = df.withColumn("_blk", blk)
-    counts = with_blk.groupBy(key, "_blk").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = F.sum("_cnt").over(Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(key, "_blk", F.coalesce(before, F.lit(0)).alias("_before"))
-    rn = F.row_number().over(Window.partitionBy(key, "_blk").orderBy(order))
-    return (
-        with_blk.join(offsets, [key, "_blk"])
-        .withColumn(out, (F.col("_before") + rn).cast("int"))
-        .drop("_blk", "_before")
-    )
-
-
-def scan_lines(lines: DataFrame, number: bool = True) -> tuple[DataFrame, DataFrame]:
+def scan_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse a table of landing lines without gathering line-framed files.
 
     Returns ``(files, messages)``: ``files`` has one row per file (path,
-    landed_at, n_lines, is_array, valid), computed by partial aggregates per
-    path (framing from the first and last non-blank lines, validity of every
-    non-blank line); ``messages`` has path, landed_at, seq, message_no,
-    line_no and the parsed message ``m`` of every valid file. ``seq`` orders
-    messages within a file (line number, or array position). Line-framed
-    files are parsed line by line wherever their lines sit, and numbered with
-    ``number_within`` unless ``number`` is False (then message_no is null for
-    them); only array-framed files, whose JSON spans lines, are gathered.
-    Each (path, line_no) is expected once, as a landing file numbers its
-    lines uniquely, so no dedupe is spent. The per-file table (one row per
-    file) is joined back to the lines: AQE broadcasts it when it measures
-    small, and otherwise splits a skewed file's partition in the join.
+    landed_at, n_lines, is_array, valid); ``messages`` has path, landed_at,
+    seq, message_no, line_no and the parsed message ``m`` of every valid file.
+    ``seq`` orders messages within a file (line number, or array position).
+
+    The per-file facts (framing, blank lines, whether every line parses) are
+    computed and stored first. Spark then knows how small that table is and
+    broadcasts it, so the lines' text stays where it is: each message of a
+    line-framed file is parsed there, and its number is its line number less
+    the blank lines before it. Each (path, line_no) is expected once.
     """
     blank = is_blank(F.col("line"))
-    per_line = lines.select(
-        "path",
-        "line_no",
-        "line",
-        "landed_at",
-        blank.alias("blank"),
-    )
     # Framing needs only whether the first non-blank line opens with '[' and
     # the last closes with ']', so two booleans per line are aggregated, not lines.
     opens = F.regexp_like(F.col("line"), F.lit(f"^{WS_CLASS}*\\["))
     closes = F.regexp_like(F.col("line"), F.lit(f"\\]{WS_CLASS}*$"))
-    nb_order = F.when(~F.col("blank"), F.col("line_no"))
-    stats = per_line.groupBy("path").agg(
-        F.max("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).cast("int").alias("n_lines"),
-        F.min_by(opens, nb_order).alias("_opens"),
-        F.max_by(closes, nb_order).alias("_closes"),
-        F.bool_and(F.col("blank") | _is_json(F.col("line"))).alias("_lines_ok"),
-    )
-    is_array = F.coalesce(F.col("_opens") & F.col("_closes"), F.lit(False))
-    stats = stats.select("path", "landed_at", "n_lines", is_array.alias("is_array"), "_lines_ok")
-
-    # Array-framed files: gather their lines, then parse the whole text.
-    array_lines = lines.join(stats.where("is_array").select("path"), "path", "left_semi")
-    arrays = parse_files(file_rows(array_lines)).select("path", "valid", "messages")
-    array_msgs = arrays.where("valid").select("path", F.inline("messages"))
-
-    # Line-framed files: parse each non-blank line where it is.
-    line_ok = stats.where(~F.col("is_array") & F.col("_lines_ok")).select("path", "landed_at")
-    nb = per_line.where(~F.col("blank")).select("path", "line_no", "line").join(line_ok, "path")
-    numbered = (
-        number_within(nb, "path", "line_no", "message_no")
-        if number
-        else nb.withColumn("message_no", F.lit(None).cast("int"))
-    )
-    line_msgs = numbered.select(
-        "path",
-        "landed_at",
-        F.col("line_no").alias("seq"),
-        "message_no",
-        "line_no",
-        F.from_json(F.col("line"), MESSAGE).alias("m"),
+    with_text = F.when(~blank, F.col("line_no"))
+    is_array = F.coalesce(F.min_by(opens, with_text) & F.max_by(closes, with_text), F.lit(False))
+    facts = stored(
+        lines.groupBy("path").agg(
+            F.max("landed_at").alias("landed_at"),
+            F.count(F.lit(1)).cast("int").alias("n_lines"),
+            is_array.alias("is_array"),
+            F.bool_and(blank | is_json(F.col("line"))).alias("lines_ok"),
+            F.collect_set(F.when(blank, F.col("line_no"))).alias("blank_at"),
+        ),
+        "landing-files",
     )
 
-    files = stats.join(arrays.select("path", F.col("valid").alias("_array_valid")), "path", "left").select(
-        "path",
-        "landed_at",
-        "n_lines",
-        "is_array",
-        F.when(F.col("is_array"), F.coalesce(F.col("_array_valid"), F.lit(False)))
-        .otherwise(F.col("_lines_ok"))
-        .alias("valid"),
+    array_lines = lines.join(facts.where("is_array").select("path"), "path", "left_semi")
+    arrays = parse_files(file_rows(array_lines)).select("path", "landed_at", "valid", "messages")
+    array_messages = messages_of(arrays)
+
+    good = facts.where("not is_array and lines_ok").select("path", F.col("landed_at").alias("file_landed_at"), "blank_at")
+    number = F.col("line_no") - F.size(F.filter("blank_at", lambda b: b < F.col("line_no")))
+    line_messages = (
+        lines.where(~blank)
+        .join(good, "path")
+        .select(
+            "path",
+            F.col("file_landed_at").alias("landed_at"),
+            F.col("line_no").alias("seq"),
+            number.cast("int").alias("message_no"),
+            "line_no",
+            F.from_json(F.col("line"), MESSAGE).alias("m"),
+        )
     )
-    array_msgs = array_msgs.join(stats.select("path", "landed_at"), "path").select(
-        "path", "landed_at", F.col("message_no").alias("seq"), "message_no", "line_no", "m"
+
+    array_valid = F.coalesce("array_valid", F.lit(False))
+    files = facts.join(arrays.select("path", F.col("valid").alias("array_valid")), "path", "left").select(
+        "path", "landed_at", "n_lines", "is_array", F.when(F.col("is_array"), array_valid).otherwise(F.col("lines_ok")).alias("valid")
     )
-    return files, line_msgs.unionByName(array_msgs)
+    return files, line_messages.unionByName(array_messages)
 
 
 def messages_of(parsed: DataFrame) -> DataFrame:
@@ -338,15 +296,15 @@ def _message_fields(m: str = "m") -> list[Column]:
     ]
 
 
-def json_auto_scan(lines: DataFrame, year: int | None = LANDING_YEAR) -> DataFrame:
+def json_auto_scan(lines: DataFrame, year: int | None = None) -> DataFrame:
     """Messages of the listed files under any framing; invalid files give nothing."""
     _, messages = scan_lines(lines.where(is_listed(F.col("path"), year)))
     return messages.select("path", "message_no", *_message_fields())
 
 
-def json_lines_scan(lines: DataFrame, year: int | None = LANDING_YEAR) -> DataFrame:
+def json_lines_scan(lines: DataFrame, year: int | None = None) -> DataFrame:
     """Messages of the listed line-framed files, one per non-blank line; invalid files give nothing."""
-    _, messages = scan_lines(lines.where(is_listed(F.col("path"), year)), number=False)
+    _, messages = scan_lines(lines.where(is_listed(F.col("path"), year)))
     return messages.where(F.col("line_no").isNotNull()).select("path", "line_no", *_message_fields())
 
 
@@ -358,7 +316,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     """
     trimmed = strip_ws(F.col("line"))
     cand = lines.select("path", "line_no", trimmed.alias("t")).where(F.startswith(F.col("t"), F.lit('{"')))
-    valid = _is_json(F.col("t")) & F.startswith(F.col("t"), F.lit("{"))
+    valid = is_json(F.col("t")) & F.startswith(F.col("t"), F.lit("{"))
     parsed = cand.select("path", "line_no", valid.alias("valid"), F.from_json("t", MESSAGE).alias("m"))
     fields = [F.when(F.col("valid"), f) for f in _message_fields()]
     names = ["repo_id", "full_name", "language", "stars", "n_issues"]

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from issuelens.constants import LANDING_YEAR
 from issuelens.plans import ingest as IN
 from issuelens.plans import landing as landing_sql
 from issuelens.sources import landing as L
@@ -56,7 +55,7 @@ def start_ingest(
     store: IngestStore,
     checkpoint: str,
     seed_ledger: DataFrame | None = None,
-    year: int | None = LANDING_YEAR,
+    year: int | None = None,
     summarize=None,
     available_now: bool = False,
     processing_time: str | None = None,
@@ -90,7 +89,7 @@ def file_volume(files: DataFrame, topic_prefix: str = "topics/issue_feed/") -> D
     n_issues = F.aggregate(
         "messages",
         F.lit(0).cast("long"),
-        lambda acc, m: acc + F.coalesce(F.size(m["m"]["closed_issues"]), F.lit(0)).cast("long"),
+        lambda acc, m: acc + F.when(m["m"]["closed_issues"].isNull(), 0).otherwise(F.size(m["m"]["closed_issues"])),
     )
     return parsed.select(
         L.hour_of_path(F.col("path")).alias("hour"),
@@ -127,9 +126,12 @@ def start_hourly_volume(
     """
 
     def each(updated: DataFrame, _batch_id: int) -> None:
-        current = table.read()
-        keep = current.join(updated.select("hour"), "hour", "left_anti")
-        table.commit(keep.unionByName(updated.select("hour", "n_files", "n_messages", "n_issues")))
+        updated = updated.select("hour", "n_files", "n_messages", "n_issues").persist()
+        try:
+            keep = table.read().join(updated.select("hour"), "hour", "left_anti")
+            table.commit(keep.unionByName(updated))
+        finally:
+            updated.unpersist()
 
     agg = hourly_volume(files)
     return _writer(agg, checkpoint, available_now, processing_time).outputMode("update").foreachBatch(each).start()

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,3 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of job ``name``."""
     return os.path.join(checkpoint_root(spark), "issuelens", f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(table: DataFrame, name: str = "intermediate") -> DataFrame:
+    """``table`` written to a fresh shared folder and read back.
+
+    Later steps start from the files: they know the table's real size, and a
+    lost executor costs no more than the step it was running.
+    """
+    path = new_workspace(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -101,7 +101,7 @@ def test_listing_edges(spark):
         "topics/issue_feed/year=2025/c.json.tmp": ["{}"],
         "topics/issue_feed/year=2024/d.json": ["{}"],
     }
-    got = [r.path for r in L.list_landing_files(_lines(spark, files)).collect()]
+    got = [r.path for r in L.list_landing_files(_lines(spark, files), 2025).collect()]
     assert got == ["topics/issue_feed/year=2025/a.json"]
 
 
@@ -137,13 +137,60 @@ def test_real_files_round_trip(spark, tmp_path):
     assert [m.m.id for m in msgs] == [1, 2]
 
 
-def test_number_within_spans_blocks(spark):
-    rows = [("hot", n) for n in range(1, 40) if n % 4 != 0] + [("cold", 7), ("cold", 2)]
-    df = spark.createDataFrame(rows, "path string, line_no int")
-    got = {(r.path, r.line_no): r.pos for r in L.number_within(df, "path", "line_no", "pos", bucket=5).collect()}
-    for key in ("hot", "cold"):
-        nos = sorted(n for p, n in rows if p == key)
-        assert [got[(key, n)] for n in nos] == list(range(1, len(nos) + 1))
+# Deliberately broken JSON, made up for the tests.
+BROKEN = [
+    '{"id":1} junk',
+    '{"id":3}{"id":4}',
+    '{"id":1},',
+    '{"id":1},{"id":2}',
+    '{"id":1}]',
+    '{"id":1}],[{"id":2}',
+    '{"id": 1, "na',
+    "{'id':1}",
+]
+
+
+def test_anything_after_a_value_makes_a_file_invalid(spark):
+    pre = "topics/issue_feed/year=2025/"
+    files = {f"{pre}line{k}.json": ['{"id": 0}', text] for k, text in enumerate(BROKEN)}
+    files |= {f"{pre}array{k}.json": text for k, text in enumerate([['[{"id":6}] ]'], ["[", '{"id":6},', "]"], ['[{"id":6}', "x]"]])}
+    files |= {f"{pre}twice.json": ['{"id": 5, "id": 7}'], f"{pre}blank.json": ["", " \t"], f"{pre}good.json": ['[{"id": 8}]', ""]}
+    lines = _lines(spark, files)
+    checked, _ = L.scan_lines(lines)
+    assert {r.path for r in checked.where("valid").collect()} == {f"{pre}{n}.json" for n in ("twice", "blank", "good")}
+    assert sorted(r.repo_id for r in L.json_auto_scan(lines).collect()) == [7, 8]
+    whole = L.parse_files(L.file_rows(lines)).where("valid")
+    assert sorted(m.m.id for m in L.messages_of(whole).collect()) == [7, 8]
+    decoded = L.decode_lines(lines).where("not valid and path like '%/line%'").collect()
+    assert len(decoded) == len([t for t in BROKEN if t.startswith('{"')])
+
+
+def test_a_message_over_128_mb_is_valid(spark):
+    issue = '{"id":1,"title":"t","body":"' + "b" * 1_000_000 + '"}'
+    text = spark.range(1).selectExpr(
+        "'topics/issue_feed/year=2025/big.json' as path",
+        "1 as line_no",
+        f"concat('{{\"id\":9,\"closed_issues\":[', array_join(array_repeat('{issue}', 130), ','), ']}}') as line",
+        "cast(null as timestamp) as landed_at",
+    )
+    found = L.json_auto_scan(text).collect()
+    assert [(r.repo_id, r.n_issues) for r in found] == [(9, 130)]
+
+
+def test_missing_ledger_has_no_rows(spark, tmp_path):
+    assert plans.file_ledger(spark, str(tmp_path)).count() == 0
+
+
+def test_line_text_stays_in_place(spark, small):
+    import io
+    from contextlib import redirect_stdout
+
+    plan = io.StringIO()
+    with redirect_stdout(plan):
+        plans.json_lines_scan(spark, small).explain("formatted")
+    plan = plan.getvalue()
+    assert plan.count("landing_lines.parquet") <= 3
+    assert "SortMergeJoin" not in plan
 
 
 def test_hourly_volume_matches_python(spark, tables):
