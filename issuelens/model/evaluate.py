@@ -104,10 +104,10 @@ def ovo_auc(scored: DataFrame, classes=CLASSES, label: str = "duration_class", p
     # Each row is positive in the pairs (y, b) and negative in the pairs (a, y).
     s = scored.select(F.col(label).alias("y"), F.col(prob).alias("pv"))
     pos = s.join(F.broadcast(pair_df), F.col("y") == F.col("a")).select(
-        "a", "b", F.element_at("pv", _pos_expr(classes, "a")).alias("s"), F.lit(1).alias("is_pos")
+        "a", "b", _probability("pv", classes, "a").alias("s"), F.lit(1).alias("is_pos")
     )
     neg = s.join(F.broadcast(pair_df), F.col("y") == F.col("b")).select(
-        "a", "b", F.element_at("pv", _pos_expr(classes, "a")).alias("s"), F.lit(0).alias("is_pos")
+        "a", "b", _probability("pv", classes, "a").alias("s"), F.lit(0).alias("is_pos")
     )
     pts = (
         pos.unionByName(neg)
@@ -145,9 +145,10 @@ def ovo_auc(scored: DataFrame, classes=CLASSES, label: str = "duration_class", p
     return unordered.agg(F.try_divide(F.sum(F.col("auc") * F.col("prev")), F.sum("prev")).alias("roc_auc"))
 
 
-def _pos_expr(classes, col: str):
-    """1-based position of class value ``col`` within ``classes`` (for element_at)."""
-    return F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(col)).cast("int")
+def _probability(prob: str, classes, col: str):
+    """Probability of class value ``col``; 0 for a class above all that the model was trained on."""
+    place = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(col)).cast("int") - 1
+    return F.coalesce(F.get(prob, place), F.lit(0.0))
 
 
 def training_metrics(scored: DataFrame, classes=CLASSES, label: str = "duration_class", prob: str = "probability") -> DataFrame:
@@ -159,7 +160,7 @@ def training_metrics(scored: DataFrame, classes=CLASSES, label: str = "duration_
         F.try_divide(F.sum(F.col("recall") * F.col("support")), F.sum("support")).alias("recall"),
         F.try_divide(F.sum(F.col("f1") * F.col("support")), F.sum("support")).alias("f1"),
     )
-    p_true = F.element_at(F.col(prob), _pos_expr(classes, label))
+    p_true = _probability(prob, classes, label)
     loss = scored.agg(F.avg(-F.log(F.greatest(F.least(p_true, F.lit(1 - EPS)), F.lit(EPS)))).alias("log_loss"))
     auc = ovo_auc(scored, classes, label, prob)
     return weighted.crossJoin(loss).crossJoin(auc).select(

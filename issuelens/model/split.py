@@ -1,24 +1,22 @@
 """Exact stratified train/test split at any scale.
 
 The test set holds T = ceil(f N) rows; class c gets floor(T n_c / N) of them
-plus one more for the classes with the largest remainders (ties to the
-class with fewer rows, then the smaller label), so class proportions match as closely as integers allow.
-
-Rows are ordered within their class by a seeded 64-bit hash of their content.
-Instead of ranking a whole class in one task (a window per class would run
-only as many tasks as there are classes), rows are counted per
-(class, hash bucket) with buckets taken from the hash's high bits; cumulative
-counts over that small table decide which buckets lie wholly in the test or
-training set, and only the one bucket per class where the quota ends is
-ranked row by row.
+plus one more for the classes with the largest remainders (ties to the smaller
+class value), so class proportions match as closely as integers allow.
+
+Rows are ordered within their class by a seeded 64-bit hash of their content,
+and each class is cut at the hash of its last test row. Counts per (class, hash
+bucket) tell which bucket holds that row, and only this bucket is looked at
+hash by hash. With one cut per class known, every row is labelled where it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from issuelens.constants import SPLIT_SEED, TEST_FRACTION
+from issuelens.workspace import stored
 
 BUCKET_BITS = 12
 
@@ -35,7 +33,7 @@ def class_quotas(counts: DataFrame, label: str, test_fraction: float = TEST_FRAC
     c = c.withColumn("_test", F.expr(f"(_total * {num} + {den} - 1) div {den}"))
     c = c.withColumn("_base", F.expr("(_test * n) div _total")).withColumn("_rem", F.expr("(_test * n) % _total"))
     c = c.withColumn("_left", F.col("_test") - F.sum("_base").over(all_rows))
-    rank = F.row_number().over(Window.orderBy(F.desc("_rem"), F.asc("n"), F.asc(label)))
+    rank = F.row_number().over(Window.orderBy(F.desc("_rem"), F.asc(label)))
     c = c.withColumn("_r", rank)
     quota = F.col("_base") + F.when(F.col("_r") <= F.col("_left"), 1).otherwise(0)
     return c.select(label, "n", quota.cast("long").alias("quota"))
@@ -53,6 +51,32 @@ def row_hash(df: DataFrame, seed: int = SPLIT_SEED) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
 
 
+def _cuts(rows: DataFrame, label: str, test_fraction: float, bucket_bits: int) -> list[Row]:
+    """Per class with test rows: the hash of the last one, rows with that hash, and how many of them are test rows.
+
+    ``rows`` holds the label and the hash ``_h``. One row per class is returned.
+    """
+    bucket = F.shiftright(F.col("_h"), 64 - bucket_bits)
+    buckets = stored(rows.groupBy(label, bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_cnt")), "split-buckets")
+    quotas = class_quotas(buckets.groupBy(label).agg(F.sum("_cnt").alias("n")), label, test_fraction)
+    upto = Window.partitionBy(label).orderBy("_b")
+    last = (
+        buckets.withColumn("_before", F.sum("_cnt").over(upto) - F.col("_cnt"))
+        .join(quotas.select(label, "quota"), label)
+        .where("_before < quota and quota <= _before + _cnt")
+        .select(label, F.col("_b").alias("_last"), (F.col("quota") - F.col("_before")).alias("_take"))
+    )
+    hashes = rows.join(F.broadcast(last), label).where(bucket == F.col("_last"))  # one bucket per class
+    counted = hashes.groupBy(label, "_h", "_take").agg(F.count(F.lit(1)).alias("same"))
+    before = F.sum("same").over(Window.partitionBy(label).orderBy("_h")) - F.col("same")
+    return (
+        counted.withColumn("_before", before)
+        .where("_before < _take and _take <= _before + same")
+        .select(F.col(label).alias("label"), F.col("_h").alias("hash"), "same", (F.col("_take") - F.col("_before")).alias("take"))
+        .collect()
+    )
+
+
 def stratified_split(
     df: DataFrame,
     label: str = "duration_class",
@@ -61,28 +85,17 @@ def stratified_split(
     bucket_bits: int = BUCKET_BITS,
 ) -> DataFrame:
     """``df`` with a ``split`` column, 'train' or 'test'; rows with a null label are dropped."""
-    rows = df.where(F.col(label).isNotNull())
-    h = row_hash(rows, seed)
-    rows = rows.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits))
-    buckets = rows.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
-    quotas = class_quotas(buckets.groupBy(label).agg(F.sum("_cnt").alias("n")), label, test_fraction)
-    before = F.sum("_cnt").over(Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
-    plan = (
-        buckets.withColumn("_before", F.coalesce(before, F.lit(0)))
-        .join(quotas.select(label, "quota"), label)
-        .withColumn(
-            "_mode",
-            F.when(F.col("_before") + F.col("_cnt") <= F.col("quota"), F.lit("test"))
-            .when(F.col("_before") >= F.col("quota"), F.lit("train"))
-            .otherwise(F.lit("edge")),
-        )
-        .select(label, "_b", "_mode", (F.col("quota") - F.col("_before")).alias("_take"))
-    )
-    # The plan has one row per (class, bucket): at most classes x 2^bucket_bits rows.
-    tagged = rows.join(F.broadcast(plan), [label, "_b"])
-    whole = tagged.where(F.col("_mode") != "edge").withColumn("split", F.col("_mode"))
-    edge = tagged.where(F.col("_mode") == "edge")
-    order = [F.col("_h")] + [F.asc_nulls_first(c) for c in df.columns]
-    pos = F.row_number().over(Window.partitionBy(label, "_b").orderBy(*order))
-    edge = edge.withColumn("split", F.when(pos <= F.col("_take"), F.lit("test")).otherwise(F.lit("train")))
-    return whole.unionByName(edge).drop("_h", "_b", "_mode", "_take")
+    rows = df.where(F.col(label).isNotNull()).withColumn("_h", row_hash(df, seed))
+    test, shared, repeats = F.lit(False), F.lit(False), None
+    for cut in _cuts(rows.select(label, "_h"), label, test_fraction, bucket_bits):
+        of_class = F.col(label) == cut["label"]
+        whole = cut["take"] == cut["same"]
+        test |= of_class & ((F.col("_h") <= cut["hash"]) if whole else (F.col("_h") < cut["hash"]))
+        if not whole:  # repeats of one row lie on both sides of the cut
+            shared |= of_class & (F.col("_h") == cut["hash"])
+            at_cut = rows.where(of_class & (F.col("_h") == cut["hash"]))
+            rank = F.row_number().over(Window.partitionBy(label).orderBy("_h"))
+            split = at_cut.withColumn("split", F.when(rank <= cut["take"], "test").otherwise("train"))
+            repeats = split if repeats is None else repeats.unionByName(split)
+    labelled = rows.where(~shared).withColumn("split", F.when(test, "test").otherwise("train"))
+    return (labelled if repeats is None else labelled.unionByName(repeats)).drop("_h")

@@ -105,6 +105,22 @@ def test_split_example_and_laws(spark):
     assert again == {(r.issue_id, r.split) for r in s.collect()}
 
 
+def test_split_ties_go_to_the_smaller_class(spark):
+    rows = [(f"row {k}", c) for c, n in ((1, 8), (2, 3), (3, 4)) for k in range(n)]
+    for table in (rows, [("same", c) for _, c in rows]):  # also with rows that are all alike
+        split = stratified_split(spark.createDataFrame(table, "title string, duration_class int"))
+        test = split.where("split = 'test'").groupBy("duration_class").count().collect()
+        assert {r.duration_class: r["count"] for r in test} == {1: 2, 3: 1}
+        assert split.count() == 15
+
+
+def test_metrics_without_the_last_class(spark):
+    rows = [(c, 1 + k % 4, [0.4, 0.3, 0.2, 0.1]) for k, c in enumerate([1, 2, 3, 4, 5, 1, 2])]
+    scored = spark.createDataFrame(rows, "duration_class int, predicted_class int, probability array<double>")
+    found = EV.training_metrics(scored).collect()
+    assert len(found) == 1 and found[0].log_loss > 0
+
+
 def test_split_on_table(spark, tables):
     s = plans.stratified_split_job(spark, tables)
     labelled = read_table(spark, tables, "issue_store").where("duration_class is not null")
