@@ -67,10 +67,13 @@ JOBS = {
     "train_classifier": model.train_classifier,
     "classification_report": model.classification_report,
     "training_metrics": model.training_metrics,
+    "predict_class": model.predict_class,
     "score_issues": model.score_issues,
     "daily_prediction_mix": insights.daily_prediction_mix,
 }
 
+SCORING = {"predict_class", "score_issues"}
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m issuelens", description=__doc__.splitlines()[0])
@@ -79,6 +82,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="new folder to write the result to")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --out is given")
+    parser.add_argument("--model", help="score with the model saved here instead of training one")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -86,11 +90,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.tables:
         parser.error(f"give a job ({', '.join(sorted(JOBS))}) and a tables folder")
+    if args.model and args.job not in SCORING:
+        parser.error(f"--model goes with {' or '.join(sorted(SCORING))}")
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"issuelens-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.tables)
+    result = JOBS[args.job](spark, args.tables, **({"model_path": args.model} if args.model else {}))
     if args.out:
         result.write.format(args.format).mode("errorifexists").save(args.out)
     else:

@@ -32,6 +32,7 @@ SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 REG_C = 1.0
 MAX_ITER = 1000
+TOLERANCE = 1e-6
 
 # Profiling defaults.
 HISTOGRAM_BINS = 20

@@ -6,6 +6,8 @@ state folders can live on the cluster's shared storage.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -31,3 +33,13 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished its job commit (``_SUCCESS`` present)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def content_stamp(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files under ``path``: it changes whenever files do."""
+    fs, p = _fs(spark, path)
+    found, files = fs.listFiles(p, True), []
+    while found.hasNext():
+        f = found.next()
+        files.append(f"{f.getPath().getName()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()

@@ -31,7 +31,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuelens.constants import MAX_ITER, MODEL_LANGUAGES, REG_C, VOCAB_SIZE
+from issuelens.constants import MAX_ITER, MODEL_LANGUAGES, REG_C, TOLERANCE, VOCAB_SIZE
 from issuelens.functions.text import token_sql
 from issuelens.model.features import TfidfFit, fit_tfidf
 
@@ -82,7 +82,7 @@ class FittedModel:
         return self.pipeline.transform(df)
 
 
-def logistic_regression(n_train: int, c: float = REG_C, max_iter: int = MAX_ITER, tol: float = 1e-10) -> LogisticRegression:
+def logistic_regression(n_train: int, c: float = REG_C, max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> LogisticRegression:
     return LogisticRegression(
         featuresCol=FEATURES,
         labelCol=LABEL,
@@ -104,7 +104,7 @@ def fit_classifier(
     vocab_size: int = VOCAB_SIZE,
     c: float = REG_C,
     max_iter: int = MAX_ITER,
-    tol: float = 1e-10,
+    tol: float = TOLERANCE,
 ) -> FittedModel:
     """Fit vectoriser and classifier on training rows (text, language, duration_class)."""
     fit = fit_tfidf(train, vocab_size)

@@ -8,11 +8,12 @@ already-grouped rows (a handful of groups), never by collecting to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuelens.constants import HISTOGRAM_BINS, WHISKER_IQR
 from issuelens.functions.formatting import percent_text
+from issuelens.workspace import stored
 
 
 def issue_count(issues: DataFrame) -> DataFrame:
@@ -139,51 +140,30 @@ def duration_histogram(issues: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFra
     The bin of x is min(bins, floor(bins (x - lo) / (hi - lo)) + 1), computed in
     exact integer arithmetic; when lo = hi every value lands in the middle bin
     of width 1/bins around lo. Empty bins are kept with n = 0; no values gives no
-    rows. The range is a one-row aggregate joined back by a cross-join against
-    a single row, which Spark broadcasts.
+    rows. The issues are read once, to count each duration.
     """
-    vals = issues.where(F.col("duration").isNotNull()).select(F.col("duration").cast("long").alias("x"))
-    rng = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("cnt")).where(
-        F.col("cnt") > 0
+    counts = stored(
+        issues.where(F.col("duration").isNotNull())
+        .groupBy(F.col("duration").cast("long").alias("x"))
+        .agg(F.count(F.lit(1)).alias("n")),
+        "duration-counts",
     )
-    counted = (
-        vals.crossJoin(F.broadcast(rng.select("lo", "hi")))
-        .select(
-            F.when(
-                F.col("hi") > F.col("lo"),
-                F.least(
-                    F.lit(bins).cast("long"),
-                    ((F.lit(bins) * (F.col("x") - F.col("lo")) - F.pmod(F.lit(bins) * (F.col("x") - F.col("lo")), F.col("hi") - F.col("lo")))
-                     / (F.col("hi") - F.col("lo"))).cast("long")
-                    + 1,
-                ),
-            )
-            .otherwise(F.lit(bins // 2 + 1))
-            .cast("int")
-            .alias("bin")
-        )
-        .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias("n"))
+    rng = counts.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).where("lo is not null")
+    spread = F.col("hi") > F.col("lo")
+    place = F.when(spread, F.least(F.lit(bins), F.expr(f"{bins} * (x - lo) div (hi - lo)") + 1)).otherwise(bins // 2 + 1)
+    counted = counts.crossJoin(F.broadcast(rng)).groupBy(place.cast("int").alias("bin")).agg(F.sum("n").alias("n"))
+
+    def edge(k: Column) -> Column:
+        wide = F.col("lo") + k * (F.col("hi") - F.col("lo")).cast("double") / F.lit(bins)
+        return F.when(spread, wide).otherwise(F.col("lo") - 0.5 + k / F.lit(float(bins)))
+
+    grid = rng.select("lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return grid.join(F.broadcast(counted), "bin", "left").select(  # one row per bin
+        "bin",
+        edge(F.col("bin") - 1).alias("bin_lo"),
+        edge(F.col("bin")).alias("bin_hi"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )
-    grid = rng.select("lo", "hi").crossJoin(F.broadcast(_bins_frame(issues, bins)))
-    width = (F.col("hi") - F.col("lo")).cast("double") / F.lit(bins)
-    grid = grid.select(
-        F.col("bin"),
-        F.when(F.col("hi") > F.col("lo"), F.col("lo") + (F.col("bin") - 1) * width)
-        .otherwise(F.col("lo") - 0.5 + (F.col("bin") - 1) / F.lit(float(bins)))
-        .alias("bin_lo"),
-        F.when(F.col("hi") > F.col("lo"), F.col("lo") + F.col("bin") * width)
-        .otherwise(F.col("lo") - 0.5 + F.col("bin") / F.lit(float(bins)))
-        .alias("bin_hi"),
-    )
-    return (
-        grid.join(F.broadcast(counted), "bin", "left")
-        .select("bin", "bin_lo", "bin_hi", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
-    )
-
-
-def _bins_frame(issues: DataFrame, bins: int) -> DataFrame:
-    return issues.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
 
 
 def stars_vs_duration(issues: DataFrame) -> DataFrame:
@@ -223,40 +203,30 @@ def box_stats(values: DataFrame, group: str, value: str, whisker: float = WHISKE
 
     Quartiles interpolate linearly at position p(n-1) of the sorted values
     (``percentile``); whiskers are the most extreme values inside the
-    1.5 x IQR fences, and n_outliers counts values beyond them. Two grouped
-    aggregations: quartiles first, then a join of the per-group fences (one row
-    per group) back to the values for the conditional min, max and count.
+    1.5 x IQR fences, and n_outliers counts values beyond them. The values are
+    read once, to count each distinct one per group; all else comes from those
+    counts, so a group with very many rows costs no more than its distinct values.
     """
-    vals = values.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(group, value)
-    quart = vals.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-    )
-    quart = quart.select(
-        group,
-        "n",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
+    counts = stored(
+        values.where(F.col(group).isNotNull() & F.col(value).isNotNull())
+        .groupBy(group, value)
+        .agg(F.count(F.lit(1)).alias("_n")),
+        "value-counts",
     )
-    fences = quart.select(
-        group,
-        (F.col("q1") - whisker * (F.col("q3") - F.col("q1"))).alias("lo_fence"),
-        (F.col("q3") + whisker * (F.col("q3") - F.col("q1"))).alias("hi_fence"),
-    )
-    inside = (F.col(value) >= F.col("lo_fence")) & (F.col(value) <= F.col("hi_fence"))
-    whiskers = (
-        vals.join(fences, group)
-        .groupBy(group)
+    quarters = F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_n"))
+    quart = counts.groupBy(group).agg(F.sum("_n").alias("n"), quarters.alias("q"))
+    quart = quart.select(group, "n", *(F.col("q")[k].alias(name) for k, name in enumerate(("q1", "median", "q3"))))
+    reach = whisker * (F.col("q3") - F.col("q1"))
+    inside = F.col(value).between(F.col("q1") - reach, F.col("q3") + reach)
+    return (
+        counts.join(quart, group)
+        .groupBy(group, "n", "q1", "median", "q3")
         .agg(
             F.min(F.when(inside, F.col(value))).alias("whisker_lo"),
             F.max(F.when(inside, F.col(value))).alias("whisker_hi"),
-            F.count_if(~inside).alias("n_outliers"),
+            F.sum(F.when(inside, 0).otherwise(F.col("_n"))).alias("n_outliers"),
         )
     )
-    return quart.join(whiskers, group).select(
-        group, "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"
-    )
 
 
 def box_stars_by_language(issues: DataFrame) -> DataFrame:

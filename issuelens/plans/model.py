@@ -125,10 +125,7 @@ def class_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def _model_key(spark: SparkSession, root: str, vocab_size: int) -> str:
     src = table_path(root, "issue_store")
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(src)
-    stamp = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).getModificationTime()
-    return hashlib.sha1(f"{os.path.abspath(src)}|{stamp}|{vocab_size}".encode()).hexdigest()[:16]
+    return hashlib.sha1(f"{os.path.abspath(src)}|{fs.content_stamp(spark, src)}|{vocab_size}".encode()).hexdigest()[:16]
 
 
 def split_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -183,9 +180,9 @@ def train_classifier(spark: SparkSession, root: str) -> DataFrame:
     return CL.coefficients_long(spark, lr)
 
 
-def predict_class(spark: SparkSession, root: str) -> DataFrame:
-    """Most probable class for every request, valid or not."""
-    model = CL.load(trained_model(spark, root))
+def predict_class(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Most probable class for every request, valid or not, by a saved model or one trained on the issue table."""
+    model = CL.load(model_path or trained_model(spark, root))
     return CL.predict(model, _request_docs(spark, root), ["request_id"]).select("request_id", "predicted_class")
 
 
@@ -253,9 +250,9 @@ def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
     )
 
 
-def score_issues(spark: SparkSession, root: str) -> DataFrame:
-    """Score every request with the saved model, loaded once."""
-    model = CL.load(trained_model(spark, root))
+def score_issues(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Score every request with the model saved at ``model_path``, or one trained on the issue table."""
+    model = CL.load(model_path or trained_model(spark, root))
     return score_requests(model, _requests(spark, root))
 
 
@@ -322,7 +319,7 @@ WITH c AS (SELECT duration_class, count(*) AS n FROM issue_store WHERE duration_
 t AS (SELECT *, sum(n) OVER () AS total FROM c),
 q AS (SELECT *, (total * 1 + 5 - 1) // 5 AS test_n FROM t),
 b AS (SELECT *, (test_n * n) // total AS base, (test_n * n) % total AS rem FROM q),
-r AS (SELECT *, test_n - sum(base) OVER () AS lft, row_number() OVER (ORDER BY rem DESC, n ASC, duration_class ASC) AS rk FROM b),
+r AS (SELECT *, test_n - sum(base) OVER () AS lft, row_number() OVER (ORDER BY rem DESC, duration_class ASC) AS rk FROM b),
 s AS (SELECT duration_class, n, base + CASE WHEN rk <= lft THEN 1 ELSE 0 END AS test FROM r),
 parts AS (
   SELECT 'full' AS split, duration_class, n FROM s
