@@ -46,10 +46,15 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class Units(ABC):
-    """How texts split into units, and the size of windows and minimisers."""
+    """How texts split into units, and the size of windows and minimisers.
 
-    window: int
-    piece: int
+    A minimiser is a third of a window: long enough to be rare by chance, short
+    enough for many windows in a row to share it.
+    """
+
+    def __init__(self, window: int):
+        self.window = window
+        self.piece = max(1, window // 3)
 
     @abstractmethod
     def split(self, text: bytes) -> list[bytes] | bytes:

@@ -30,11 +30,6 @@ WINDOW = 400
 class Bytes(Units):
     """Single bytes."""
 
-    piece = 16
-
-    def __init__(self, window: int = WINDOW):
-        self.window = window
-
     def split(self, text: bytes) -> bytes:
         return text
 
