@@ -57,13 +57,17 @@ def _answered(messages: DataFrame) -> DataFrame:
 
 def _with_roots(answers: DataFrame) -> DataFrame:
     """First message and depth of every message, by doubling the reach of its upward link."""
-    reached = stored(answers.select("message_id", F.col("reply_to").alias("up"), F.col("reply_to").isNotNull().cast("long").alias("depth")))
+    start = answers.select("message_id", F.col("reply_to").alias("up"), F.col("reply_to").isNotNull().cast("long").alias("depth"))
+    reached = stored(start)
     while True:
-        above = reached.filter("up is not null").select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        if reached.join(above, "up", "left_semi").isEmpty():
+        links = reached.filter("up is not null")
+        above = links.select(F.col("message_id").alias("up"), F.col("up").alias("higher"), F.col("depth").alias("more"))
+        moved = links.join(above, "up").select("message_id", F.col("higher").alias("up"), (F.col("depth") + F.col("more")).alias("depth"))
+        moved = stored(moved)
+        if moved.isEmpty():
             break
-        higher = F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
-        reached = stored(reached.join(above, "up", "left").select("message_id", *higher))
+        farthest = F.max(F.struct("depth", "up")).alias("far")
+        reached = stored(reached.unionByName(moved).groupBy("message_id").agg(farthest).select("message_id", "far.up", "far.depth"))
     return reached.select("message_id", F.coalesce("up", "message_id").alias("conversation_id"), "depth")
 
 

@@ -31,10 +31,8 @@ LAST = (1 << 63) - 1  # stands for a missing doc_id
 class Words(Units):
     """Words between ASCII white space, unchanged."""
 
-    piece = 4
-
     def __init__(self, window: int = WINDOW):
-        self.window = window
+        super().__init__(window)
         self.known = WordHashes()
 
     def __reduce__(self) -> tuple:
