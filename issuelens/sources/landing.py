@@ -327,4 +327,4 @@ def hour_of_path(path: Column) -> Column:
     """The landing hour written in a path's year=/month=/day=/hour= folders, as a timestamp."""
     pat = r"year=(\d{4})/month=(\d{1,2})/day=(\d{1,2})/hour=(\d{1,2})/"
     parts = [F.regexp_extract(path, pat, i).cast("int") for i in range(1, 5)]
-    return F.try_make_timestamp(parts[0], parts[1], parts[2], parts[3], F.lit(0), F.lit(0))
+    return F.try_make_timestamp(parts[0], parts[1], parts[2], parts[3], F.lit(0), F.lit(0), F.lit("UTC"))

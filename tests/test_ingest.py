@@ -14,16 +14,16 @@ from tests.helpers import assert_same, rows
 
 
 def test_ingest_matches_python(spark, tables):
-    assert_same(plans.ingest_landing_files(spark, tables), ref.ingest_rows(tables))
+    assert_same(plans.run_ingest(spark, tables, summarize=None).issues(), ref.ingest_rows(tables))
 
 
 def test_ingest_matches_sql(spark, tables):
     from tests.helpers import duck
 
-    assert_same(plans.ingest_landing_files(spark, tables), duck(tables, plans.INGEST_LANDING_FILES_SQL))
+    assert_same(plans.run_ingest(spark, tables, summarize=None).issues(), duck(tables, plans.INGEST_LANDING_FILES_SQL))
     assert_same(plans.ledger_after_ingest(spark, tables), duck(tables, plans.LEDGER_AFTER_INGEST_SQL))
     assert_same(plans.ingested_class_share(spark, tables), duck(tables, plans.INGESTED_CLASS_SHARE_SQL))
-    assert_same(plans.upsert_issue_table(spark, tables), duck(tables, plans.UPSERT_ISSUE_TABLE_SQL))
+    assert_same(plans.upsert_issue_table(spark, tables, None), duck(tables, plans.UPSERT_ISSUE_TABLE_SQL))
     assert_same(plans.ingest_audit(spark, tables), duck(tables, plans.INGEST_AUDIT_SQL))
 
 
@@ -57,12 +57,12 @@ def test_stopped_attempt_leaves_nothing_visible(spark, tables):
     partial = spark.createDataFrame([], "issue_id long").select(F.lit(1).cast("long").alias("issue_id"))
     partial.write.parquet(f"{store.issues_dir}/{batch.name}")
     assert store.issues().count() == 0
-    plans.ingest_lines(store, lines, seed)
+    plans.ingest_lines(store, lines, seed, 2025, None)
     assert_same(store.issues(), ref.ingest_rows(tables))
 
 
 def test_upsert(spark, tables):
-    got = plans.upsert_issue_table(spark, tables)
+    got = plans.upsert_issue_table(spark, tables, None)
     target = read_table(spark, tables, "issue_store").collect()
     updates = ref.ingest_rows(tables, with_source=True)
     latest = {}
@@ -86,7 +86,7 @@ def test_upsert_again_and_compaction_change_nothing(spark, small):
     assert plans.upsert_landing(table, lines, seed) is None
     # the same updates merged explicitly once more
     eligible = plans.eligible_paths(lines, seed)
-    _, messages = L.scan_lines(lines.join(eligible, "path", "left_semi"), number=False)
+    _, messages = L.scan_lines(lines.join(eligible, "path", "left_semi"))
     updates = plans.latest_updates(plans.issue_rows_with_source(messages))
     table.merge(updates, eligible, spark.createDataFrame([], "path string, line_no int, line string, landed_at timestamp"))
     assert rows(table.read()) == once
@@ -151,3 +151,25 @@ def test_ledger_snapshots_keep_the_same_ledger(spark):
     fresh = IngestStore(spark, store.root)
     assert sorted(r.path for r in fresh.ledger().collect()) == got
     assert [b.number for b in fresh.committed()] == [0, 1, 2, 3, 4]
+
+
+def test_compaction_changes_no_row_and_bounds_file_system_calls(spark, monkeypatch):
+    from issuelens import fs
+    from issuelens.schemas import ISSUE_TABLE, LANDING_LINES
+
+    store = IngestStore(spark, new_workspace(spark, "many"), snapshot_every=5)
+    nothing = spark.createDataFrame([], LANDING_LINES)
+    for n in range(12):
+        issue = spark.createDataFrame([(n // 2, f"t{n}", *[None] * 8)], ISSUE_TABLE)
+        store.write_batch(store.next_batch(), issue, nothing, spark.createDataFrame([(f"p{n}",)], "path string"))
+    fresh = IngestStore(spark, store.root)
+    looks = []
+    for name in ("exists", "child_dirs"):
+        monkeypatch.setattr(fs, name, lambda *a, f=getattr(fs, name): looks.append(a) or f(*a))
+    assert sorted(r.title for r in fresh.issues().collect()) == sorted(f"t{n}" for n in range(12))
+    assert len(looks) <= 8  # one batch is left after the last base
+    assert sorted(r.path for r in fresh.ledger().collect()) == sorted(f"p{n}" for n in range(12))
+    before = rows(fresh.issues())
+    fresh.compact()
+    fresh.compact()
+    assert rows(fresh.issues()) == before and fresh.next_batch().number == 12
