@@ -1 +1 @@
-"""DataFrame -> DataFrame operators: collection, flattening, profiling and body summaries."""
+"""DataFrame -> DataFrame operators: collection, flattening and profiling."""

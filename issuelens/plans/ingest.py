@@ -9,7 +9,7 @@ for whole files) does, in this order:
    with invalid JSON (``scan_lines`` parses line-framed files in place;
    ``parse_files`` parses whole files);
 3. flatten the valid files' messages into typed issue rows (dates, days,
-   class; optional body summaries);
+   class; bodies shortened to their most telling sentences);
 4. write the rows, then the rejected files' lines (quarantine), then the
    batch's ledger entry, which commits the batch (see ``IngestStore``).
 
@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuelens.constants import LANDING_YEAR
+from issuelens.functions.summary import summarize_body
 from issuelens.operators import flatten as FL
 from issuelens.plans import landing as landing_plans
 from issuelens.schemas import LANDING_LINES
@@ -46,7 +47,7 @@ def eligible_paths(files_or_lines: DataFrame, ledger: DataFrame, year: int | Non
     return stored(L.new_files(listed, ledger), "eligible-files")
 
 
-def issue_rows_with_source(messages: DataFrame, summarize: Summarizer | None = None) -> DataFrame:
+def issue_rows_with_source(messages: DataFrame, summarize: Summarizer | None = summarize_body) -> DataFrame:
     """Typed issue rows of parsed messages, with their source position.
 
     ``messages`` has path, landed_at, seq (order within the file) and the
@@ -62,7 +63,7 @@ def ingest_files(
     files: DataFrame,
     seed_ledger: DataFrame | None = None,
     year: int | None = None,
-    summarize: Summarizer | None = None,
+    summarize: Summarizer | None = summarize_body,
     side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> Batch | None:
     """Ingest the new files among ``files`` (file rows, e.g. a stream's micro-batch) as one batch.
@@ -87,7 +88,7 @@ def ingest_lines(
     lines: DataFrame,
     seed_ledger: DataFrame | None = None,
     year: int | None = None,
-    summarize: Summarizer | None = None,
+    summarize: Summarizer | None = summarize_body,
     side_outputs: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> Batch | None:
     """Ingest from a table of landing lines; line-framed files are parsed without gathering."""
@@ -156,7 +157,7 @@ def upsert_landing(
     lines: DataFrame,
     seed_ledger: DataFrame | None = None,
     year: int | None = None,
-    summarize: Summarizer | None = None,
+    summarize: Summarizer | None = summarize_body,
     compact_after: int | None = 20,
 ) -> Batch | None:
     """Merge the new landing files' issues into ``table`` by issue id, as one commit.
@@ -194,7 +195,7 @@ def dedupe_issues(issues: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over stored tables
 
 
-def run_ingest(spark: SparkSession, root: str, state: str | None = None, summarize: Summarizer | None = None) -> IngestStore:
+def run_ingest(spark: SparkSession, root: str, state: str | None = None, summarize: Summarizer | None = summarize_body) -> IngestStore:
     """Ingest the stored landing lines into an issue table under ``state`` (new if omitted)."""
     store = IngestStore(spark, state or new_workspace(spark, "ingest"))
     ingest_lines(store, read_table(spark, root, "landing_lines"), landing_plans.read_ledger(spark, root), LANDING_YEAR, summarize)
@@ -212,13 +213,19 @@ def ledger_after_ingest(spark: SparkSession, root: str) -> DataFrame:
     return L.ledger_paths(store.ledger(landing_plans.read_ledger(spark, root)))
 
 
-def upsert_issue_table(spark: SparkSession, root: str) -> DataFrame:
+def upsert_issue_table(spark: SparkSession, root: str, summarize: Summarizer | None = summarize_body) -> DataFrame:
     """The stored issue table after merging the new landing files' issues by issue id."""
     table = MergedIssueTable(spark, new_workspace(spark, "upsert"), read_table(spark, root, "issue_store"))
-    upsert_landing(table, read_table(spark, root, "landing_lines"), landing_plans.read_ledger(spark, root), LANDING_YEAR)
+    upsert_landing(table, read_table(spark, root, "landing_lines"), landing_plans.read_ledger(spark, root), LANDING_YEAR, summarize)
     return table.read()
 
 
+def issue_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """The summary that the issue table would store for every listed issue."""
+    items = read_table(spark, root, "issue_items")
+    return items.select("issue_id", "fetch_id", summarize_body(F.col("body")).alias("summary"))
+
+
 def dedupe_issue_table(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_issues(read_table(spark, root, "issue_store"))
 
@@ -237,7 +244,7 @@ def issue_scan(spark: SparkSession, root: str) -> DataFrame:
     return read_issues(spark, table_path(root, "issue_store"))
 
 
-def new_issue_rows(spark: SparkSession, root: str, summarize: Summarizer | None = None) -> DataFrame:
+def new_issue_rows(spark: SparkSession, root: str, summarize: Summarizer | None = summarize_body) -> DataFrame:
     """Issue rows the next ingest would append, computed without writing anything."""
     lines = read_table(spark, root, "landing_lines")
     eligible = eligible_paths(lines, landing_plans.read_ledger(spark, root), LANDING_YEAR)

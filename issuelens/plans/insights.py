@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from issuelens.functions.dates import duration_class, parse_iso_date, resolution_days
+from issuelens.model import classifier as CL
 from issuelens.operators.collect import closed_issue_entries
 from issuelens.operators.profile import box_stats
+from issuelens.plans.model import score_requests, trained_model
 from issuelens.sources.tables import read_table
 
 
@@ -54,18 +56,16 @@ def language_duration_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return box_stats(read_table(spark, root, "issue_store"), "language", "duration")
 
 
-def prediction_mix(scored: DataFrame, requests: DataFrame) -> DataFrame:
-    """(day, predicted_class, n, pct) over valid scored requests, pct within each day."""
-    days = requests.select("request_id", F.to_date("submitted_at").alias("day"))
-    valid = scored.where("valid").select("request_id", "predicted_class")
-    counts = valid.join(days, "request_id").groupBy("day", "predicted_class").agg(F.count(F.lit(1)).alias("n"))
+def prediction_mix(scored: DataFrame) -> DataFrame:
+    """(day, predicted_class, n, pct) over valid scored requests, pct within each day of ``submitted_at``."""
+    day = F.to_date("submitted_at").alias("day")
+    counts = scored.where("valid").groupBy(day, "predicted_class").agg(F.count(F.lit(1)).alias("n"))
     return counts.withColumn("pct", F.col("n") * 100.0 / F.sum("n").over(Window.partitionBy("day")))
 
 
 def daily_prediction_mix(spark: SparkSession, root: str) -> DataFrame:
-    from issuelens.plans.model import score_issues
-
-    return prediction_mix(score_issues(spark, root), read_table(spark, root, "score_requests"))
+    model = CL.load(trained_model(spark, root))
+    return prediction_mix(score_requests(model, read_table(spark, root, "score_requests"), ("submitted_at",)))
 
 
 _DATE = r"try_strptime(regexp_extract({c}, '^(\d{{4}}-\d{{2}}-\d{{2}})(?:$|[T ])', 1), '%Y-%m-%d')::DATE"

@@ -230,20 +230,19 @@ def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
-def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
-    """(request_id, valid, predicted_class, label); invalid requests get nulls.
+def score_requests(model: PipelineModel, requests: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """``keep`` columns, valid, predicted_class and label; invalid requests get nulls.
 
     One pass: every request goes through the pipeline (a stateless
     transformation, so it also runs on a streaming DataFrame) and the class is
     kept only where the request has both a title and a body.
     """
-    docs = requests.select(
-        "request_id", _valid().alias("valid"), issue_text("title", "body").alias("text"), "language"
-    )
+    kept = F.struct(*keep).alias("_kept")
+    docs = requests.select(kept, _valid().alias("valid"), issue_text("title", "body").alias("text"), "language")
     scored = model.transform(docs)
     cls = F.when(F.col("valid"), F.col("predicted_class"))
     return scored.select(
-        "request_id",
+        "_kept.*",
         "valid",
         cls.alias("predicted_class"),
         F.when(F.col("valid"), class_label(F.col("predicted_class"))).alias("label"),

@@ -56,7 +56,7 @@ def start_ingest(
     checkpoint: str,
     seed_ledger: DataFrame | None = None,
     year: int | None = None,
-    summarize=None,
+    summarize=IN.summarize_body,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from issuelens.plans import insights
+from issuelens.plans import insights, tracking
 from tests.helpers import assert_same, duck
 
 CASES = [
     (insights.repository_resolution_profile, insights.REPOSITORY_RESOLUTION_PROFILE_SQL),
     (insights.language_duration_quartiles, insights.LANGUAGE_DURATION_QUARTILES_SQL),
+    (tracking.repository_issue_backlog, tracking.REPOSITORY_ISSUE_BACKLOG_SQL),
+    (tracking.audit_issue_table, tracking.AUDIT_ISSUE_TABLE_SQL),
 ]
 
 
@@ -21,12 +23,22 @@ def test_matches_sql(spark, tables, job, sql):
 def test_prediction_mix(spark):
     import datetime as dt
 
+    rows = [(1, True, 2), (2, True, 2), (3, True, 5), (4, False, None), (5, True, 1)]
     scored = spark.createDataFrame(
-        [(1, True, 2), (2, True, 2), (3, True, 5), (4, False, None), (5, True, 1)],
-        "request_id long, valid boolean, predicted_class int",
+        [(dt.datetime(2025, 7, 1 + (i > 3), 12), valid, c) for i, valid, c in rows],
+        "submitted_at timestamp, valid boolean, predicted_class int",
     )
-    reqs = spark.createDataFrame(
-        [(i, dt.datetime(2025, 7, 1 + (i > 3), 12)) for i in range(1, 6)], "request_id long, submitted_at timestamp"
-    )
-    got = {(r.day.day, r.predicted_class): (r.n, round(r.pct, 6)) for r in insights.prediction_mix(scored, reqs).collect()}
+    got = {(r.day.day, r.predicted_class): (r.n, round(r.pct, 6)) for r in insights.prediction_mix(scored).collect()}
     assert got == {(1, 2): (2, 66.666667), (1, 5): (1, 33.333333), (2, 1): (1, 100.0)}
+
+
+def test_rebuilt_table(spark, tables):
+    assert_same(tracking.rebuild_issue_table(spark, tables).drop("body"), duck(tables, tracking.REBUILD_ISSUE_TABLE_SQL))
+
+
+def test_forecast_uses_the_given_model(spark, small):
+    found = tracking.forecast_open_issues(spark, small)
+    assert found.columns == ["issue_id", "repo_full_name", "language", "predicted_class", "label"]
+    open_issues = "SELECT count(*) FROM c WHERE NOT done"
+    assert found.count() == duck(small, f"WITH {tracking._CURRENT} {open_issues}")[0][0]
+    assert found.where("(predicted_class is null) != (label is null)").count() == 0
