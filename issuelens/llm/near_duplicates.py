@@ -23,6 +23,7 @@ joins the documents with its own shingle set, and no others.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from math import ceil, log, log1p
 
 import numpy as np
@@ -38,6 +39,7 @@ from issuelens.sources.tables import read_table
 
 POSITIONS = 256
 PARITY_BITS = 512
+SIGNED_TOGETHER = 20_000
 MISSED_PAIRS = 1e-6
 
 _FRACTION = np.uint64((1 << 48) - 1)
@@ -107,9 +109,8 @@ def sketch(width: int, percent: int) -> Callable[[str], Column]:
         for texts in batches:
             sets = [shingle_set(t, width, hashes) for t in texts]
             bands = [[]] * len(sets)
-            for group in _by_size([k for k, s in enumerate(sets) if len(s)], sets):
-                signatures = super_minhash([sets[k] for k in group])
-                for k, keys in zip(group, band_keys(signatures, *shape)):
+            for members, signatures in _signatures(sets):
+                for k, keys in zip(members, band_keys(signatures, *shape)):
                     bands[k] = keys
             keys = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
             yield pd.DataFrame(
@@ -124,17 +125,25 @@ def sketch(width: int, percent: int) -> Callable[[str], Column]:
     return sketches
 
 
-def _by_size(members: list[int], sets: list[np.ndarray], most: int = 20_000) -> Iterator[list[int]]:
-    """Consecutive groups of at most ``most`` shingles in all, single larger sets apart."""
-    group, held = [], 0
-    for k in members:
-        if group and held + len(sets[k]) > most:
-            yield group
-            group, held = [], 0
-        group.append(k)
-        held += len(sets[k])
-    if group:
-        yield group
+def _signatures(sets: list[np.ndarray]) -> Iterator[tuple[list[int], np.ndarray]]:
+    """Signatures of all non-empty sets, a few at a time: their places in ``sets`` and one row each.
+
+    At most about ``SIGNED_TOGETHER`` shingles are worked on at once. A larger
+    set is taken in parts, as the least values of the parts are those of the whole.
+    """
+    members, held = [], 0
+    for k, shingles in enumerate(sets):
+        if len(shingles) > SIGNED_TOGETHER:
+            parts = np.array_split(shingles, len(shingles) // SIGNED_TOGETHER + 1)
+            yield [k], reduce(np.minimum, (super_minhash([part]) for part in parts))
+        elif len(shingles):
+            members.append(k)
+            held += len(shingles)
+        if held > SIGNED_TOGETHER:
+            yield members, super_minhash([sets[m] for m in members])
+            members, held = [], 0
+    if members:
+        yield members, super_minhash([sets[m] for m in members])
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:

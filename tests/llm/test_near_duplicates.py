@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from issuelens.llm import near_duplicates
 from issuelens.llm.components import connected_components
 from issuelens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, super_minhash
 from tests.llm.conftest import by_id
@@ -69,6 +70,14 @@ def test_signatures_estimate_similarity():
     assert len(set(single.tolist())) == 256
 
 
+def test_large_sets_are_signed_in_parts(monkeypatch):
+    sets = [np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) for n in (5, 90, 0, 1000, 3)]
+    whole = super_minhash([s for s in sets if len(s)])
+    monkeypatch.setattr(near_duplicates, "SIGNED_TOGETHER", 100)
+    found = {k: row for members, rows in near_duplicates._signatures(sets) for k, row in zip(members, rows)}
+    assert sorted(found) == [0, 1, 3, 4] and np.array_equal([found[k] for k in sorted(found)], whole)
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, 1000 + i) for i in range(1, 200)] + [(5000, 5000)]
     table = spark.createDataFrame(random.Random(1).sample(links, len(links)), "a long, b long").repartition(7)
