@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issuelens.llm.columns import free_name
 from issuelens.llm.contamination import find_contamination
 from issuelens.llm.near_duplicates import drop_near_duplicates
 from issuelens.llm.packing import pack
 from issuelens.llm.quality import THRESHOLD, quality_score, train_quality
 from issuelens.llm.secrets import find_secrets, labelled_tokens, redact, train_markov
-from issuelens.llm.storage import free_name, stored
 from issuelens.sources.tables import read_table
+from issuelens.workspace import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
