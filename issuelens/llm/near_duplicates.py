@@ -15,9 +15,10 @@ rule out most pairs for certain; full shingle sets decide the others. The
 number and width of the bands follow from the wanted similarity, so that a pair
 just at the limit shares no band less than once in a million.
 
-Texts without words, null ones included, are linked with nothing. Each row is
-judged by its own text, also where a doc_id repeats. A row without a doc_id
-joins the documents with its own shingle set, and no others.
+Texts without words, null ones included, are linked with nothing. A row without
+a doc_id joins the documents with its own shingle set, and no others. Rows that
+share a doc_id but differ in text are placed by their own shingle sets; where
+other sets are compared with them, one stands for all.
 """
 
 from __future__ import annotations
@@ -235,7 +236,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     classes = stored(classes)
     banded = classes.filter("id is not null").select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1").select("band")
-    members = stored(banded.join(shared, "band").distinct().join(classes.select("id", "s").dropDuplicates(["id"]), "id"))
+    members = stored(banded.join(shared, "band").join(classes.select("id", "s"), "id"))
     texts = stored(
         documents.withColumnRenamed("doc_id", "id").join(members.select("id").distinct(), "id").dropDuplicates(["id"])
     )
@@ -261,11 +262,13 @@ def deduplicate(spark: SparkSession, tables: str) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one document, the one with the smallest doc_id, of each near-duplicate group.
 
-    Repeated rows of a kept document stay once. Rows without a doc_id cannot be
-    named as copies: those with equal texts stay once.
+    Repeated rows of a kept document stay once. Of rows that share a doc_id but
+    differ in text, all stay if one does. Rows without a doc_id cannot be named
+    as copies: those with equal texts stay once.
     """
     groups = stored(near_duplicate_groups(documents, width, percent))
-    copies = groups.filter("doc_id != component_id").select("doc_id").distinct()
+    is_copy = F.bool_and(F.col("doc_id") != F.col("component_id"))
+    copies = groups.groupBy("doc_id").agg(is_copy.alias("copy")).filter("copy").select("doc_id")
     kept = documents.join(copies, "doc_id", "left_anti").select(documents.columns)
     repeated = groups.filter("n_shingles > 0").groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1")
     if repeated.isEmpty():

@@ -56,8 +56,9 @@ def test_groups_match_all_pairs(documents):
 def test_one_document_of_each_group_stays(documents):
     long = " ".join(map(str, range(100)))
     rows = [(3, long), (1, long + " end"), (7, "other words"), (7, "other words"), (8, None), (9, ""), (None, "n o i d"), (None, "n o i d")]
+    rows += [(12, long), (12, "a text of its own")]
     kept = drop_near_duplicates(documents(*rows))
-    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 7, 8, 9]
+    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 7, 8, 9, 12, 12]
     assert kept.columns == ["doc_id", "text", "owner", "id"]
     assert drop_near_duplicates(documents()).count() == 0
 
