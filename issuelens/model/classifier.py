@@ -39,18 +39,23 @@ LABEL = "_label"
 FEATURES = "features"
 
 
-def _lang_sql(languages) -> str:
+def _lang_sql(languages, fold_unlisted: bool = False) -> str:
+    literals = ["'" + v.replace("'", "\\'") + "'" for v in languages]
+    unlisted = f"NOT coalesce(language IN ({', '.join(literals)}), false)"
     parts = []
-    for i, v in enumerate(languages):
-        lit = v.replace("'", "\\'")
-        parts.append(f"CAST(language <=> '{lit}' AS DOUBLE) AS _lang_{i}")
+    for i, (name, lit) in enumerate(zip(languages, literals)):
+        test = f"language <=> {lit}" + (f" OR {unlisted}" if fold_unlisted and name == "Other" else "")
+        parts.append(f"CAST({test} AS DOUBLE) AS _lang_{i}")
     return ", ".join(parts)
 
 
-def feature_stages(terms: list[str], idf: list[float], languages=MODEL_LANGUAGES) -> list:
-    """Stages mapping (text, language) to the assembled feature vector."""
+def feature_stages(terms: list[str], idf: list[float], languages=MODEL_LANGUAGES, fold_unlisted: bool = False) -> list:
+    """Stages mapping (text, language) to the assembled feature vector.
+
+    With ``fold_unlisted``, a language that is not in the list counts as Other.
+    """
     prep = SQLTransformer(
-        statement=f"SELECT *, {token_sql('text')} AS _tokens, {_lang_sql(languages)} FROM __THIS__"
+        statement=f"SELECT *, {token_sql('text')} AS _tokens, {_lang_sql(languages, fold_unlisted)} FROM __THIS__"
     )
     tf = CountVectorizerModel.from_vocabulary(terms, inputCol="_tokens", outputCol="_tf")
     weight = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="_tfidf")
@@ -105,19 +110,25 @@ def fit_classifier(
     c: float = REG_C,
     max_iter: int = MAX_ITER,
     tol: float = TOLERANCE,
+    texts: DataFrame | None = None,
+    fold_unlisted: bool = False,
 ) -> FittedModel:
-    """Fit vectoriser and classifier on training rows (text, language, duration_class)."""
-    fit = fit_tfidf(train, vocab_size)
+    """Fit vectoriser and classifier on training rows (text, language, duration_class).
+
+    The vocabulary and its document frequencies come from ``texts`` if given.
+    """
+    fit = fit_tfidf(train if texts is None else texts, vocab_size)
+    n_train = fit.n_docs if texts is None else train.count()
     terms, idf = fit.local()
-    feats = Pipeline(stages=feature_stages(terms, idf)).fit(train)
+    feats = Pipeline(stages=feature_stages(terms, idf, fold_unlisted=fold_unlisted)).fit(train)
     labelled = feats.transform(train.withColumn(LABEL, (F.col("duration_class") - 1).cast("double")))
     labelled = labelled.select(FEATURES, LABEL).persist()
     try:
-        lr = logistic_regression(fit.n_docs, c, max_iter, tol).fit(labelled)
+        lr = logistic_regression(n_train, c, max_iter, tol).fit(labelled)
     finally:
         labelled.unpersist()
     model = PipelineModel(stages=list(feats.stages) + [lr, final_stage()])
-    return FittedModel(model, fit, fit.n_docs)
+    return FittedModel(model, fit, n_train)
 
 
 def predict(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:

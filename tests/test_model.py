@@ -13,7 +13,9 @@ from issuelens.model import evaluate as EV
 from issuelens.model import features as FT
 from issuelens.model.split import stratified_split
 from issuelens.plans import model as plans
+from issuelens.plans import selection
 from issuelens.sources.tables import read_table
+from issuelens.workspace import new_workspace
 from tests.helpers import assert_same
 
 TOKEN = re.compile(r"[^\W]{2,}", re.UNICODE)
@@ -222,6 +224,26 @@ def test_round_trip_and_scoring(spark, small):
     assert all(len(v) == 1 for v in same.values())
 
 
+def test_training_options_are_compared_and_the_best_is_saved(spark, small):
+    location = new_workspace(spark, "choice")
+    found = selection.compare_training_options(spark, small, location).collect()
+    assert {(r.terms_from, r.unlisted) for r in found} == {(t, u) for t in ("all", "train") for u in ("other", "zeros")}
+    order = sorted(found, key=lambda r: (-r.accuracy, r.terms_from, r.unlisted))
+    assert [r.chosen for r in order] == [True, False, False, False]
+    assert all(abs(r.accuracy * r.test_rows - round(r.accuracy * r.test_rows)) < 1e-6 for r in found)
+    scored = plans.score_issues(spark, small, f"{location}/model")
+    assert scored.count() == read_table(spark, small, "score_requests").count()
+
+
+def test_backtest_covers_later_issues(spark, tables):
+    found = selection.backtest_classifier(spark, tables).collect()
+    later = read_table(spark, tables, "issue_store").where(
+        "duration_class is not null and closed_at is not null and created_at >= '2024-07-01'"
+    )
+    assert sum(r.n for r in found) == later.count()
+    assert all(r.month.day == 1 and 0 <= r.accuracy <= 1 and 0 <= r.baseline <= 1 for r in found)
+
+
 def test_report_beats_majority(spark, tables):
     rep = plans.train_resolution_classifier(spark, tables).collect()
     assert sorted(r.duration_class for r in rep) == [1, 2, 3, 4, 5]
