@@ -231,7 +231,9 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     sketched = stored(documents.select("doc_id", sketch(width, percent)("text").alias("s")).select("doc_id", "s.*"))
     worded = sketched.filter("n_shingles > 0")
     classes = worded.groupBy("shingle_key").agg(
-        F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first(F.struct(F.col("n_shingles").alias("n"), "bits")).alias("s")
+        F.min("doc_id").alias("id"),
+        F.first("bands").alias("bands"),
+        F.first(F.struct(F.col("n_shingles").alias("n"), "bits")).alias("s"),
     )
     classes = stored(classes)
     banded = classes.filter("id is not null").select("id", F.explode("bands").alias("band"))
@@ -244,11 +246,9 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     named = classes.select("shingle_key", "id")
     if groups is not None:
         named = named.join(groups, "id", "left").select("shingle_key", F.coalesce("component", "id").alias("id"))
-    return (
-        sketched.select("doc_id", "n_shingles", "shingle_key")
-        .join(named, "shingle_key", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("id")).otherwise(F.col("doc_id")).alias("component_id"), "shingle_key")
-    )
+    component = F.when(F.col("n_shingles") > 0, F.col("id")).otherwise(F.col("doc_id"))
+    rows = sketched.select("doc_id", "n_shingles", "shingle_key").join(named, "shingle_key", "left")
+    return rows.select("doc_id", "n_shingles", component.alias("component_id"), "shingle_key")
 
 
 def deduplicate(spark: SparkSession, tables: str) -> DataFrame:

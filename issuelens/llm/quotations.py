@@ -33,9 +33,10 @@ def _lines(messages: DataFrame) -> DataFrame:
     line = F.explode(F.split("text", "\r?\n")).alias("line")
     marks = F.regexp_extract("line", QUOTED, 0)
     wording = F.trim(F.regexp_replace(F.lower(F.regexp_replace("line", QUOTED, "")), r"\s+", " "))
+    level = F.length(F.regexp_replace(marks, "[^>]", ""))
     return (
         messages.select("thread", "turn", "message_id", line)
-        .select("thread", "turn", "message_id", F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"), wording.alias("wording"))
+        .select("thread", "turn", "message_id", level.alias("level"), wording.alias("wording"))
         .filter("wording != ''")
         .withColumn("wording", F.sha2("wording", 256))
     )
@@ -57,17 +58,18 @@ def _answered(messages: DataFrame) -> DataFrame:
 
 def _with_roots(answers: DataFrame) -> DataFrame:
     """First message and depth of every message, by doubling the reach of its upward link."""
-    start = answers.select("message_id", F.col("reply_to").alias("up"), F.col("reply_to").isNotNull().cast("long").alias("depth"))
-    reached = stored(start)
+    first_step = F.col("reply_to").isNotNull().cast("long")
+    reached = stored(answers.select("message_id", F.col("reply_to").alias("up"), first_step.alias("depth")))
     while True:
         links = reached.filter("up is not null")
         above = links.select(F.col("message_id").alias("up"), F.col("up").alias("higher"), F.col("depth").alias("more"))
-        moved = links.join(above, "up").select("message_id", F.col("higher").alias("up"), (F.col("depth") + F.col("more")).alias("depth"))
-        moved = stored(moved)
+        deeper = (F.col("depth") + F.col("more")).alias("depth")
+        moved = stored(links.join(above, "up").select("message_id", F.col("higher").alias("up"), deeper))
         if moved.isEmpty():
             break
         farthest = F.max(F.struct("depth", "up")).alias("far")
-        reached = stored(reached.unionByName(moved).groupBy("message_id").agg(farthest).select("message_id", "far.up", "far.depth"))
+        reached = reached.unionByName(moved).groupBy("message_id").agg(farthest)
+        reached = stored(reached.select("message_id", "far.up", "far.depth"))
     return reached.select("message_id", F.coalesce("up", "message_id").alias("conversation_id"), "depth")
 
 
@@ -81,7 +83,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     named = messages.select("conv_id", "turn", "role", "text").withColumns(
         {
             "thread": F.coalesce(F.col("conv_id").cast("string"), F.lit("")),
-            "message_id": F.concat_ws("/", "conv_id", "turn", F.substring(F.sha2(F.concat_ws("\n", "role", "text"), 256), 1, 16)),
+            "message_id": F.concat_ws("/", "conv_id", "turn", F.sha2(F.concat_ws("\n", "role", "text"), 256)),
         }
     )
     named = stored(named.dropDuplicates(["message_id"]))
@@ -89,5 +91,6 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     return (
         named.join(answers, "message_id")
         .join(_with_roots(answers), "message_id")
-        .select("conversation_id", "depth", "message_id", "reply_to", "conv_id", "turn", "role", own_text(F.col("text")).alias("text"))
+        .withColumn("text", own_text(F.col("text")))
+        .select("conversation_id", "depth", "message_id", "reply_to", "conv_id", "turn", "role", "text")
     )

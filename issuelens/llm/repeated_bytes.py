@@ -77,7 +77,8 @@ def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW) -> DataFra
 
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     keyed = documents.select("doc_id", F.sha2(text, 256).alias("text_key"), text.alias("text"))
-    examined = stored(keyed.select("doc_id", "text_key", F.length("text").cast("long").alias("n_bytes"), examine("text").alias("minimisers")))
+    n_bytes = F.length("text").cast("long").alias("n_bytes")
+    examined = stored(keyed.select("doc_id", "text_key", n_bytes, examine("text").alias("minimisers")))
     # A text with copies goes as a whole; one of them stands for all in the search.
     classes = examined.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("minimisers").alias("minimisers"))
     classes = stored(classes)

@@ -90,7 +90,8 @@ def remove_repeated_words(documents: DataFrame, window: int = WINDOW) -> DataFra
             yield pd.DataFrame(rows, columns=["n_words", "digest", "minimisers"])
 
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    keyed = documents.select(F.coalesce("doc_id", F.lit(LAST)).alias("owner"), "doc_id", F.sha2(text, 256).alias("text_key"), text.alias("text"))
+    owner = F.coalesce("doc_id", F.lit(LAST)).alias("owner")
+    keyed = documents.select("doc_id", owner, F.sha2(text, 256).alias("text_key"), text.alias("text"))
     examined = stored(keyed.withColumn("e", examine("text")).select("doc_id", "owner", "text_key", "e.*"))
     # Copies of a text add no windows to those of the smallest owner.
     classes = examined.groupBy("text_key").agg(F.min("owner").alias("owner"), F.first("minimisers").alias("minimisers"))
@@ -113,7 +114,8 @@ def remove_repeated_words(documents: DataFrame, window: int = WINDOW) -> DataFra
     ranges = found.groupBy("text_key").agg(F.collect_list(F.struct("first", "end")).alias("ranges"))
     changed = texts.join(ranges, "text_key").select("text_key", cut("text", "ranges").alias("c")).select("text_key", "c.*")
     copy = (F.col("owner") > F.col("first_owner")) & (F.col("n_words") >= window)
-    result = examined.join(classes.select("text_key", F.col("owner").alias("first_owner")), "text_key").join(changed, "text_key", "left")
+    first = classes.select("text_key", F.col("owner").alias("first_owner"))
+    result = examined.join(first, "text_key").join(changed, "text_key", "left")
     return result.select(
         "doc_id",
         "n_words",

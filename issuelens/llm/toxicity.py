@@ -103,7 +103,14 @@ def _distinctive(bags: list[np.ndarray], labels: np.ndarray, evidence: float) ->
     return np.flatnonzero(ratio >= evidence)
 
 
-def fit_subwords(texts: list[bytes], labels: np.ndarray, width: int = 8, steps: int = 200, evidence: float = 8.0, shrink: float = 1e-5) -> SubwordModel:
+def fit_subwords(
+    texts: list[bytes],
+    labels: np.ndarray,
+    width: int = 8,
+    steps: int = 200,
+    evidence: float = 8.0,
+    shrink: float = 1e-5,
+) -> SubwordModel:
     """Train embeddings and softmax together with Adam on the whole sample.
 
     With no labelled text at all the model answers 0.5 to everything; with one
