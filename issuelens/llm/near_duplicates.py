@@ -239,9 +239,9 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     banded = classes.filter("id is not null").select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1").select("band")
     members = stored(banded.join(shared, "band").join(classes.select("id", "s"), "id"))
-    texts = stored(
-        documents.withColumnRenamed("doc_id", "id").join(members.select("id").distinct(), "id").dropDuplicates(["id"])
-    )
+    # Stored first, the ids have a known size: the texts are shuffled only if there are too many ids to broadcast.
+    ids = stored(members.select("id").distinct().sortWithinPartitions("id"))
+    texts = stored(documents.withColumnRenamed("doc_id", "id").join(ids, "id").dropDuplicates(["id"]))
     groups = _link_classes(members, texts, width, percent)
     named = classes.select("shingle_key", "id")
     if groups is not None:
@@ -269,6 +269,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     groups = stored(near_duplicate_groups(documents, width, percent))
     is_copy = F.bool_and(F.col("doc_id") != F.col("component_id"))
     copies = groups.groupBy("doc_id").agg(is_copy.alias("copy")).filter("copy").select("doc_id")
+    copies = stored(copies.sortWithinPartitions("doc_id"))
     kept = documents.join(copies, "doc_id", "left_anti").select(documents.columns)
     repeated = groups.filter("n_shingles > 0").groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1")
     if repeated.isEmpty():
