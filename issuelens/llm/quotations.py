@@ -14,7 +14,7 @@ a message without a ``turn`` is never earlier than another and answers none.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuelens.workspace import stored
@@ -42,15 +42,36 @@ def _lines(messages: DataFrame) -> DataFrame:
     )
 
 
+def _latest_origins(lines: DataFrame) -> DataFrame:
+    """For each thread, wording and turn, the latest message of an earlier turn that says it: ``origin``.
+
+    Turns are sorted across the cluster and cut into pieces, so a wording that
+    recurs through a long thread is spread over several tasks. What was said
+    before a piece is carried into it.
+    """
+    said = F.max(F.when(F.col("level") == 0, F.struct("turn", "message_id"))).alias("said")
+    turns = lines.groupBy("thread", "wording", "turn").agg(said).repartitionByRange("thread", "wording", "turn")
+    turns = stored(turns.withColumn("piece", F.spark_partition_id()))
+    piece = ["thread", "wording", "piece"]
+    before = (Window.unboundedPreceding, -1)
+    in_piece = F.max("said").over(Window.partitionBy(piece).orderBy("turn").rowsBetween(*before))
+    ahead = F.max("last").over(Window.partitionBy("thread", "wording").orderBy("piece").rowsBetween(*before))
+    carried = turns.groupBy(piece).agg(F.max("said").alias("last")).select(*piece, ahead.alias("carried"))
+    origin = F.coalesce("near", "carried").alias("origin")
+    return (
+        turns.withColumn("near", in_piece)
+        .join(carried.filter("carried is not null"), piece, "left")
+        .select("thread", "wording", "turn", origin)
+        .filter("origin is not null")
+    )
+
+
 def _answered(messages: DataFrame) -> DataFrame:
     """The message each one answers: message_id, reply_to."""
-    lines = _lines(messages)
-    said = F.struct("turn", "message_id")
-    origins = lines.filter("level = 0 and turn is not null").groupBy("thread", "wording").agg(F.min(said).alias("origin"))
+    lines = _lines(messages).filter("turn is not null")
     quotes = lines.filter("level = 1").select("thread", "turn", "message_id", "wording").distinct()
     return (
-        quotes.join(origins, ["thread", "wording"])
-        .filter("origin.turn < turn")
+        quotes.join(_latest_origins(lines), ["thread", "wording", "turn"])
         .groupBy("message_id")
         .agg(F.max("origin")["message_id"].alias("reply_to"))
     )

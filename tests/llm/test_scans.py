@@ -129,3 +129,19 @@ def test_long_reply_chains(spark):
     rows = [(1, t, "a", (f"> line {t - 1}\n" if t else "") + f"line {t}") for t in range(70)]
     found = link_quotations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
     assert all(r["depth"] == r["turn"] for r in found) and len({r["conversation_id"] for r in found}) == 1
+
+
+def test_a_repeated_line_is_linked_to_its_latest_speaker(spark):
+    # Invented mails.
+    rows = [
+        (1, 0, "ann", "Shall we meet?"),
+        (1, 1, "bob", "> Shall we meet?\nYes."),
+        (1, 2, "ann", "On Friday?"),
+        (1, 3, "bob", "> On Friday?\nYes."),
+        (1, 4, "ann", "> Yes.\nSee you."),
+    ]
+    rows += [(2, t, "cat", "> Yes.\nYes.") for t in range(300)]  # one wording through a long thread
+    mails = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = {(r["conv_id"], r["turn"]): r for r in link_quotations(mails).collect()}
+    assert found[1, 4]["reply_to"] == found[1, 3]["message_id"]
+    assert [found[2, t]["depth"] for t in range(300)] == list(range(300))
