@@ -3,9 +3,10 @@
 A message may quote earlier ones: lines behind one or more ``>``, one for each
 level. A quoted line is compared with the messages' own lines by a hash of its
 wording, case and white space aside. A message answers the latest earlier
-message whose own words it quotes at the first level. Following the answers up
-gives each message its conversation and its depth in it. All of this is Spark
-column expressions and joins.
+message whose own words it quotes at the first level. Where that level leads to
+no message, as when the one quoted is missing, the next level that does counts.
+Following the answers up gives each message its conversation and its depth in
+it. All of this is Spark column expressions and joins.
 
 Repeated rows count as one message. Null and empty messages quote nothing and
 are quoted by none. Messages without a ``conv_id`` are one thread of their own;
@@ -69,11 +70,12 @@ def _latest_origins(lines: DataFrame) -> DataFrame:
 def _answered(messages: DataFrame) -> DataFrame:
     """The message each one answers: message_id, reply_to."""
     lines = _lines(messages).filter("turn is not null")
-    quotes = lines.filter("level = 1").select("thread", "turn", "message_id", "wording").distinct()
+    quotes = lines.filter("level > 0").groupBy("thread", "turn", "message_id", "wording").agg(F.min("level").alias("level"))
+    nearest = F.max(F.struct((-F.col("level")).alias("nearness"), "origin"))
     return (
         quotes.join(_latest_origins(lines), ["thread", "wording", "turn"])
         .groupBy("message_id")
-        .agg(F.max("origin")["message_id"].alias("reply_to"))
+        .agg(nearest["origin"]["message_id"].alias("reply_to"))
     )
 
 

@@ -145,3 +145,19 @@ def test_a_repeated_line_is_linked_to_its_latest_speaker(spark):
     found = {(r["conv_id"], r["turn"]): r for r in link_quotations(mails).collect()}
     assert found[1, 4]["reply_to"] == found[1, 3]["message_id"]
     assert [found[2, t]["depth"] for t in range(300)] == list(range(300))
+
+
+def test_deeper_quotes_bridge_a_missing_message(spark):
+    # Invented mails; the one of turn 2 is lost, that of turn 5 has no text.
+    rows = [
+        (1, 0, "ann", "Shall we meet?"),
+        (1, 1, "bob", "> Shall we meet?\nYes."),
+        (1, 3, "bob", ">>> Shall we meet?\n>> Yes.\n> On Friday?\nFriday suits me."),
+        (1, 4, "cat", "> Shall we meet?\n>> Friday suits me.\nNo."),
+        (1, 5, "ann", None),
+        (1, 6, "bob", ">> No.\n> Why not?\nI am away."),
+    ]
+    mails = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = {r["turn"]: r for r in link_quotations(mails).collect()}
+    turn_of = {r["message_id"]: t for t, r in found.items()}
+    assert {t: turn_of.get(r["reply_to"]) for t, r in found.items()} == {0: None, 1: 0, 3: 1, 4: 0, 5: None, 6: 4}
