@@ -2,8 +2,8 @@
 
 Best-fit decreasing with variable capacities: pieces go, longest first, into
 the open sequence they fill best. Where none has room, a new one opens at the
-capacity with the least cost per token that the pieces still to come can be
-expected to fill. In the end each sequence shrinks to the smallest permitted
+capacity with the least cost per token, counting the pieces still to come that
+would fit beside it and that no open sequence waits for. In the end each sequence shrinks to the smallest permitted
 length that holds its contents.
 
 Documents longer than the largest capacity are cut into pieces of that size,
@@ -13,7 +13,8 @@ room and appear in no sequence. Documents sharing an id are packed separately.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -35,6 +36,56 @@ def sequence_cost(capacity: int) -> float:
     return 64 + capacity + capacity**2 / 65536
 
 
+class Awaited:
+    """Lengths still to be packed: those an open sequence waits for, and the spare ones."""
+
+    def __init__(self, lengths: Sequence[int]):
+        self.spare = Counter(lengths)
+        self.sizes = sorted(self.spare)
+        self.expected: Counter[int] = Counter()
+
+    def _take(self, size: int, number: int) -> None:
+        self.spare[size] -= number
+        if not self.spare[size]:
+            del self.sizes[bisect_left(self.sizes, size)]
+
+    def fill(self, room: int) -> dict[int, int]:
+        """Spare lengths that fit into ``room``, longest first, and how many of each."""
+        taken = {}
+        at = bisect_right(self.sizes, room)
+        while at:
+            size = self.sizes[at - 1]
+            taken[size] = min(self.spare[size], room // size)
+            room -= size * taken[size]
+            at = bisect_right(self.sizes, room, 0, at - 1)
+        return taken
+
+    def place(self, size: int) -> None:
+        """A piece went into an open sequence."""
+        if self.expected[size]:
+            self.expected[size] -= 1
+        else:
+            self._take(size, 1)
+
+    def open(self, size: int, capacities: Sequence[int]) -> int:
+        """The cheapest capacity per token for a sequence that starts with a piece of ``size``."""
+        if self.spare[size]:
+            self._take(size, 1)
+        else:
+            self.expected[size] -= 1
+        choices = []
+        for capacity in capacities[bisect_left(capacities, size) :]:
+            beside = self.fill(capacity - size)
+            filled = size + sum(s * n for s, n in beside.items())
+            final = capacities[bisect_left(capacities, filled)]
+            choices.append((sequence_cost(final) / filled, capacity, beside))
+        _, capacity, beside = min(choices, key=lambda c: c[:2])
+        for s, n in beside.items():
+            self._take(s, n)
+            self.expected[s] += n
+        return capacity
+
+
 def best_fit(lengths: Sequence[int], capacities: Sequence[int]) -> tuple[list[int], list[int], list[int]]:
     """Sequence number and offset of each piece, and the final capacity of each sequence.
 
@@ -42,7 +93,7 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int]) -> tuple[list[in
     """
     capacities = sorted(capacities)
     order = np.argsort(-np.asarray(lengths), kind="stable").tolist()
-    left = int(np.sum(lengths))
+    awaited = Awaited([int(n) for n in lengths])
     room: list[tuple[int, int]] = []  # (free tokens, sequence), sorted
     used: list[int] = []
     sequence, offset = [0] * len(lengths), [0] * len(lengths)
@@ -51,14 +102,13 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int]) -> tuple[list[in
         at = bisect_left(room, (length, -1))
         if at < len(room):
             free, chosen = room.pop(at)
+            awaited.place(length)
         else:
-            fitting = [c for c in capacities if c >= length]
-            free = min(fitting, key=lambda c: sequence_cost(c) / min(c, left))
+            free = awaited.open(length, capacities)
             chosen = len(used)
             used.append(0)
         sequence[piece], offset[piece] = chosen, used[chosen]
         used[chosen] += length
-        left -= length
         if free > length:
             insort(room, (free - length, chosen))
     return sequence, offset, [capacities[bisect_left(capacities, u)] for u in used]

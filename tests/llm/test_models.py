@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from issuelens.llm import packing
 from issuelens.llm.fingerprints import compare_neighbours, fingerprint, half_replaced, likeness
-from issuelens.llm.packing import CAPACITIES, best_fit, pack
+from issuelens.llm.packing import CAPACITIES, best_fit, pack, sequence_cost
 from issuelens.llm.quality import quality_score, score_quality, train_quality
 from issuelens.llm.toxicity import fit_subwords, score_toxicity, toxicity_score, train_toxicity
 from tests.llm.conftest import by_id
@@ -104,6 +104,12 @@ def test_best_fit_fills_sequences():
     assert all(a[0] != b[0] or a[1] + a[2] == b[1] for a, b in zip(taken, taken[1:]))
 
 
+def test_longer_sequences_open_where_short_ones_stay_half_empty():
+    assert best_fit([1300] * 3, CAPACITIES)[2] == [4096]
+    capacity = best_fit([1300] * 3000 + [700] * 30, CAPACITIES)[2]  # gaps for few of them can be filled
+    assert sum(map(sequence_cost, capacity)) < 1.01 * (30 * sequence_cost(2048) + 990 * sequence_cost(4096))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_keeps_columns_and_packs_what_it_kept(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
