@@ -40,8 +40,8 @@ EXTENDED_AT_ONCE = 3_000_000
 PIECE_END = "[.,;:!?\n-\r]"
 BREAK = "\n"
 #: Characters and phrase occurrences that a task works on at a time.
-CHARACTERS = 8_000_000
-OCCURRENCES = 4_000_000
+CHARACTERS = 2_000_000
+OCCURRENCES = 3_000_000
 
 
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
@@ -51,7 +51,7 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // CHARACTERS
             for start, end in zip(*_runs(part)):
-                yield lang.as_py(), texts[start:end]
+                yield lang.as_py(), texts.take(pa.array(range(start, end)))  # string functions misread slices
 
 
 def _runs(values: np.ndarray) -> tuple[list[int], list[int]]:
@@ -86,13 +86,15 @@ class Extensions:
     """
 
     words: dict[str, tuple[int, pa.Array]]
-    names: list[tuple[str, str]]
     steps: tuple[np.ndarray, np.ndarray]
     extended: np.ndarray
 
     @classmethod
-    def of(cls, vocabulary: list[tuple[str, str]], phrases: Iterable[tuple[str, str]]) -> Extensions:
-        """``vocabulary`` is sorted; phrases with a word outside of it cannot be frequent and are left out."""
+    def of(cls, vocabulary: list[tuple[str, str]], phrases: Iterable[tuple[str, str]]) -> tuple[Extensions, list[tuple[str, str]]]:
+        """The extensions, and language and wording of every number.
+
+        ``vocabulary`` is sorted; phrases with a word outside of it cannot be frequent and are left out.
+        """
         names = list(vocabulary)
         number = {name: i for i, name in enumerate(names)}
         steps: dict[int, int] = {}
@@ -115,7 +117,7 @@ class Extensions:
         keys = np.array(sorted(steps), np.int64)
         opened = np.zeros(len(names), bool)
         opened[list(extended)] = True
-        return cls(words, names, (keys, np.array([steps[k] for k in keys.tolist()], np.int64)), opened)
+        return cls(words, (keys, np.array([steps[k] for k in keys.tolist()], np.int64)), opened), names
 
     def numbers(self, lang: str, texts: pa.Array) -> np.ndarray:
         """The number of every word of ``texts``, -1 for rare words and breaks."""
@@ -157,18 +159,18 @@ class Extensions:
         if held:
             yield counted()
 
-    def name(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Language and wording of counted extensions."""
-        for batch in batches:
-            pairs = batch["pair"].to_pylist()
-            named = [(*self.names[p >> 32], self.names[p & 0xFFFFFFFF][1]) for p in pairs]
-            yield pa.record_batch(
-                {
-                    "lang": pa.array([lang for lang, _, _ in named], pa.string()),
-                    "phrase": pa.array([f"{start} {word}" for _, start, word in named], pa.string()),
-                    "n": batch["n"],
-                }
-            )
+
+def _named(names: list[tuple[str, str]], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Language and wording of counted extensions."""
+    for batch in batches:
+        named = [(*names[p >> 32], names[p & 0xFFFFFFFF][1]) for p in batch["pair"].to_pylist()]
+        yield pa.record_batch(
+            {
+                "lang": pa.array([lang for lang, _, _ in named], pa.string()),
+                "phrase": pa.array([f"{start} {word}" for _, start, word in named], pa.string()),
+                "n": batch["n"],
+            }
+        )
 
 
 def _in_blocks(phrases: DataFrame) -> Iterator[list[tuple[str, str]]]:
@@ -196,7 +198,7 @@ def frequent_phrases(texts: DataFrame, least: float, proposed: DataFrame | None
         to_extend = to_extend.unionByName(longer)
     extended = to_extend
     while True:
-        counted = [_count_extensions(texts, least, Extensions.of(vocabulary, block)) for block in _in_blocks(to_extend)]
+        counted = [_count_extensions(texts, least, *Extensions.of(vocabulary, block)) for block in _in_blocks(to_extend)]
         if not counted:
             break
         counts = reduce(DataFrame.unionByName, counted)
@@ -207,9 +209,10 @@ def frequent_phrases(texts: DataFrame, least: float, proposed: DataFrame | None
     return reduce(DataFrame.unionByName, found), totals
 
 
-def _count_extensions(texts: DataFrame, least: float, extensions: Extensions) -> DataFrame:
+def _count_extensions(texts: DataFrame, least: float, extensions: Extensions, names: list[tuple[str, str]]) -> DataFrame:
     counts = texts.mapInArrow(extensions.count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return stored(counts.filter(F.col("n") >= least).mapInArrow(extensions.name, "lang string, phrase string, n long"))
+    frequent = stored(counts.filter(F.col("n") >= least))
+    return stored(frequent.mapInArrow(lambda batches: _named(names, batches), "lang string, phrase string, n long"))
 
 
 def _n_words(phrase: Column) -> Column:

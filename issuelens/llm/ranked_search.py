@@ -44,7 +44,7 @@ QUERIES_AT_ONCE = 2000
 #: Ranges of at most this many documents are scored outright, and so many ranges are looked at together.
 SMALL = 256
 TOGETHER = 16
-CHARACTERS = 8_000_000
+CHARACTERS = 2_000_000
 
 BETWEEN_TERMS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 FOUND = "query long, doc_id long, score long"
@@ -66,7 +66,7 @@ def index_documents(vocabulary: list[str], batches: Iterable[pa.RecordBatch]) ->
         part = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)) // CHARACTERS
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
         for start, end in zip(cuts, cuts[1:]):
-            terms, text = split_terms(batch["text"][start:end])
+            terms, text = split_terms(batch["text"].take(pa.array(range(start, end))))  # string functions misread slices
             sizes = np.bincount(text, minlength=end - start)
             found = pc.index_in(terms, value_set=known)
             hit = found.is_valid()

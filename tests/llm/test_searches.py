@@ -94,6 +94,7 @@ def test_best_documents_match_brute_force(spark, documents, monkeypatch, small):
     """Invented texts of few words, so that scores tie; a third are copies, and one is long."""
     monkeypatch.setattr(R, "SMALL", small)
     monkeypatch.setattr(R, "SHARD", 70)
+    monkeypatch.setattr(R, "CHARACTERS", 300)
     monkeypatch.setattr(R, "QUERIES_AT_ONCE", 4)
     draw = random.Random(2)
     word = lambda: draw.choice(["Été", "ünd", "a1", "b", "C", "dd", "zz9", "q"]) if draw.random() < 0.5 else f"w{int(draw.expovariate(0.05))}"
