@@ -41,17 +41,20 @@ PIECE_END = "[.,;:!?\n-\r]"
 BREAK = "\n"
 #: Characters and phrase occurrences that a task works on at a time.
 CHARACTERS = 2_000_000
-OCCURRENCES = 3_000_000
+OCCURRENCES = 1_000_000
 
 
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
-    """The texts of each language, at most about ``CHARACTERS`` (or one text) at a time."""
+    """The texts of each language, at most about ``CHARACTERS`` (or one text) at a time.
+
+    Parts are copies, as Arrow's string functions misread slices.
+    """
     for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)
         for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // CHARACTERS
-            for start, end in zip(*_runs(part)):
-                yield lang.as_py(), texts.take(pa.array(range(start, end)))  # string functions misread slices
+            rows = np.flatnonzero(pc.equal(batch["lang"], lang).to_numpy(zero_copy_only=False))
+            for start, end in zip(*_runs(np.cumsum(sizes[rows]) // CHARACTERS)):
+                yield lang.as_py(), batch["text"].take(pa.array(rows[start:end]))
 
 
 def _runs(values: np.ndarray) -> tuple[list[int], list[int]]:
