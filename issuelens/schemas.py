@@ -117,6 +117,17 @@ SCORE_REQUESTS = T.StructType(
     ]
 )
 
+# The issue table's rows with the batch that appended them and the landing file they came from.
+STORE_BATCHES = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("row_no", T.IntegerType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        *ISSUE_TABLE.fields,
+    ]
+)
+
 TABLE_SCHEMAS = {
     "issue_store": ISSUE_TABLE,
     "landing_lines": LANDING_LINES,
@@ -125,4 +136,5 @@ TABLE_SCHEMAS = {
     "repo_hits": REPO_HITS,
     "issue_items": ISSUE_ITEMS,
     "score_requests": SCORE_REQUESTS,
+    "store_batches": STORE_BATCHES,
 }

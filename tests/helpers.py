@@ -9,7 +9,9 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("issue_store", "issue_items", "repo_hits", "page_log", "landing_lines", "seen_paths", "score_requests")
+TABLES = (
+    "issue_store", "issue_items", "repo_hits", "page_log", "landing_lines", "seen_paths", "score_requests", "store_batches"
+)
 
 
 def duck(root: str, sql: str) -> list[tuple]:

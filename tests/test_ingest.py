@@ -140,8 +140,8 @@ def test_ingest_audit(spark, tables):
     ]
 
 
-def test_ledger_snapshots_keep_the_same_ledger(spark):
-    store = IngestStore(spark, new_workspace(spark, "snap"), snapshot_every=2)
+def test_compaction_keeps_the_same_ledger(spark):
+    store = IngestStore(spark, new_workspace(spark, "snap"), compact_every=2)
     for n in range(5):
         b = store.next_batch()
         paths = spark.createDataFrame([(f"p{n}a",), (f"p{n}b",)], "path string")
@@ -157,7 +157,7 @@ def test_compaction_changes_no_row_and_bounds_file_system_calls(spark, monkeypat
     from issuelens import fs
     from issuelens.schemas import ISSUE_TABLE, LANDING_LINES
 
-    store = IngestStore(spark, new_workspace(spark, "many"), snapshot_every=5)
+    store = IngestStore(spark, new_workspace(spark, "many"), compact_every=5)
     nothing = spark.createDataFrame([], LANDING_LINES)
     for n in range(12):
         issue = spark.createDataFrame([(n // 2, f"t{n}", *[None] * 8)], ISSUE_TABLE)
@@ -167,7 +167,7 @@ def test_compaction_changes_no_row_and_bounds_file_system_calls(spark, monkeypat
     for name in ("exists", "child_dirs"):
         monkeypatch.setattr(fs, name, lambda *a, f=getattr(fs, name): looks.append(a) or f(*a))
     assert sorted(r.title for r in fresh.issues().collect()) == sorted(f"t{n}" for n in range(12))
-    assert len(looks) <= 8  # one batch is left after the last base
+    assert len(looks) <= 8  # one batch is left after the last compaction
     assert sorted(r.path for r in fresh.ledger().collect()) == sorted(f"p{n}" for n in range(12))
     before = rows(fresh.issues())
     fresh.compact()
