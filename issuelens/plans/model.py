@@ -83,10 +83,10 @@ def labelled_only(spark: SparkSession, root: str) -> DataFrame:
 
 
 def valid_requests(spark: SparkSession, root: str) -> DataFrame:
-    return _requests(spark, root).select("request_id", _valid().alias("valid"))
+    return _requests(spark, root).select("request_id", is_valid().alias("valid"))
 
 
-def _valid():
+def is_valid():
     t, b = F.col("title"), F.col("body")
     return F.coalesce((F.length(t) > 0) & (F.length(b) > 0), F.lit(False))
 
@@ -238,7 +238,7 @@ def score_requests(model: PipelineModel, requests: DataFrame, keep: tuple[str, .
     kept only where the request has both a title and a body.
     """
     kept = F.struct(*keep).alias("_kept")
-    docs = requests.select(kept, _valid().alias("valid"), issue_text("title", "body").alias("text"), "language")
+    docs = requests.select(kept, is_valid().alias("valid"), issue_text("title", "body").alias("text"), "language")
     scored = model.transform(docs)
     cls = F.when(F.col("valid"), F.col("predicted_class"))
     return scored.select(
