@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from issuelens.llm.columns import free_name
 from issuelens.llm.contamination import find_contamination
 from issuelens.llm.near_duplicates import drop_near_duplicates
-from issuelens.llm.packing import pack
+from issuelens.llm.packing import pack_texts
 from issuelens.llm.quality import THRESHOLD, quality_score, train_quality
-from issuelens.llm.secrets import find_secrets, labelled_tokens, redact, train_markov
+from issuelens.llm.secrets import has_secrets, labelled_tokens, redact, scan, train_markov
 from issuelens.sources.tables import read_table
 from issuelens.workspace import stored
 
@@ -43,15 +43,17 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Replace secrets by a mark; documents without any stay as they are."""
     ratios = train_markov(labelled_tokens(docs))
     column = free_name(docs, "secrets")
-    found = docs.withColumn(column, find_secrets(F.col("text"), ratios))
+    found = docs.withColumn(column, scan(F.col("text"), ratios))
     clean = found.withColumn("text", redact(F.col("text"), F.col(column)))
-    changed = F.when(F.size(column) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return clean.withColumn("n_chars", changed).drop(column)
+    if "n_chars" in docs.columns:
+        changed = F.when(has_secrets(F.col(column)), F.length("text").cast("long")).otherwise(F.col("n_chars"))
+        clean = clean.withColumn("n_chars", changed)
+    return clean.drop(column)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' byte tokens into training sequences."""
-    return pack(docs.select("doc_id", F.octet_length("text").alias("n_tokens")), "n_tokens")
+    """Pack the documents' byte tokens into training sequences, which hold the bytes themselves."""
+    return pack_texts(docs)
 
 
 STAGES = [

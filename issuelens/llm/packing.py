@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuelens.sources.tables import read_table
+from issuelens.workspace import stored
 
 CAPACITIES = (2048, 4096, 8192, 16384)
 #: Pieces packed in one go.
@@ -165,6 +166,20 @@ def _sequences(rows: pd.DataFrame, capacities: Sequence[int], batch: int) -> pd.
     )
 
 
+def pack_texts(documents: DataFrame, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
+    """Pack the UTF-8 bytes of ``documents`` (doc_id, text); every piece carries its bytes as ``content``."""
+    row = F.monotonically_increasing_id().alias("row")  # ids may be missing or repeated
+    texts = stored(documents.select(row, F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("bytes")))
+    packed = stored(pack(texts.select(F.col("row").alias("doc_id"), F.octet_length("bytes").alias("size")), "size", capacities))
+    pieces = packed.select("sequence_id", "capacity", "n_tokens", F.posexplode("pieces").alias("place", "piece"))
+    content = F.substring("bytes", (F.col("piece.start") + 1).cast("int"), F.col("piece.length").cast("int"))
+    piece = F.struct("place", F.col("id").alias("doc_id"), "piece.start", "piece.length", content.alias("content"))
+    filled = pieces.join(texts, F.col("piece.doc_id") == F.col("row")).select("sequence_id", "capacity", "n_tokens", piece.alias("piece"))
+    laid = F.array_sort(F.collect_list("piece"))  # at most a sequence's capacity
+    whole = filled.groupBy("sequence_id", "capacity", "n_tokens").agg(laid.alias("pieces"))
+    return whole.withColumn("pieces", F.transform("pieces", lambda p: p.dropFields("place")))
+
+
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed as byte tokens (one token per UTF-8 byte, as byte-level models read text)."""
     documents = read_table(spark, tables, "documents")

@@ -1,10 +1,12 @@
 """Conversations rebuilt from the quotations in their messages.
 
 A message may quote earlier ones: lines behind one or more ``>``, one for each
-level. A quoted line is compared with the messages' own lines by a hash of its
-wording, case and white space aside. A message answers the latest earlier
-message whose own words it quotes at the first level. Where that level leads to
-no message, as when the one quoted is missing, the next level that does counts.
+level. The passage quoted at a level is compared with what the messages say
+themselves by a hash of its wording, case and white space aside; so is each of its
+lines, as quotations get shortened and edited. A message answers the earlier one
+that says most of what it quotes at the first level, the latest of several.
+Where that level leads to no message, as when the one quoted is missing, the next
+level that does counts.
 Following the answers up gives each message its conversation and its depth in
 it. All of this is Spark column expressions and joins.
 
@@ -29,17 +31,25 @@ def own_text(text: Column) -> Column:
     return F.regexp_replace(F.array_join(kept, "\n"), r"^\s+|\s+$", "")
 
 
-def _lines(messages: DataFrame) -> DataFrame:
-    """Every line with wording: its message, quote level and a digest of the wording."""
-    line = F.explode(F.split("text", "\r?\n")).alias("line")
-    marks = F.regexp_extract("line", QUOTED, 0)
-    wording = F.trim(F.regexp_replace(F.lower(F.regexp_replace("line", QUOTED, "")), r"\s+", " "))
-    level = F.length(F.regexp_replace(marks, "[^>]", ""))
-    return (
-        messages.select("thread", "turn", "message_id", line)
-        .select("thread", "turn", "message_id", level.alias("level"), wording.alias("wording"))
-        .filter("wording != ''")
-        .withColumn("wording", F.sha2("wording", 256))
+def _passages(messages: DataFrame) -> DataFrame:
+    """What each message says (level 0) and quotes: whole levels and their single lines, as digests with a weight.
+
+    A whole level weighs more than its lines together.
+    """
+    level = lambda line: F.length(F.regexp_replace(F.regexp_extract(line, QUOTED, 0), "[^>]", ""))
+    wording = lambda line: F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, QUOTED, "")), r"\s+", " "))
+    parsed = F.transform(F.split("text", "\r?\n"), lambda line: F.struct(level(line).alias("level"), wording(line).alias("wording")))
+    lines = messages.select("thread", "turn", "message_id", F.filter(parsed, lambda line: line["wording"] != "").alias("lines"))
+
+    def whole(level: Column) -> Column:
+        own = F.filter("lines", lambda line: line["level"] == level)
+        text = F.concat(F.lit("\n"), F.array_join(F.transform(own, lambda line: line["wording"]), "\n"))
+        return F.struct(level.alias("level"), text.alias("wording"), (F.size(own) + 1).alias("weight"))
+
+    single = F.transform("lines", lambda line: F.struct(line["level"], line["wording"], F.lit(1).alias("weight")))
+    levels = F.array_distinct(F.transform("lines", lambda line: line["level"]))
+    return lines.select("thread", "turn", "message_id", F.inline(F.concat(single, F.transform(levels, whole)))).withColumn(
+        "wording", F.unhex(F.md5("wording"))
     )
 
 
@@ -69,14 +79,12 @@ def _latest_origins(lines: DataFrame) -> DataFrame:
 
 def _answered(messages: DataFrame) -> DataFrame:
     """The message each one answers: message_id, reply_to."""
-    lines = _lines(messages).filter("turn is not null")
-    quotes = lines.filter("level > 0").groupBy("thread", "turn", "message_id", "wording").agg(F.min("level").alias("level"))
-    nearest = F.max(F.struct((-F.col("level")).alias("nearness"), "origin"))
-    return (
-        quotes.join(_latest_origins(lines), ["thread", "wording", "turn"])
-        .groupBy("message_id")
-        .agg(nearest["origin"]["message_id"].alias("reply_to"))
-    )
+    passages = _passages(messages).filter("turn is not null")
+    quotes = passages.filter("level > 0").groupBy("thread", "turn", "message_id", "wording")
+    quotes = quotes.agg(F.min("level").alias("level"), F.max("weight").alias("weight"))
+    said = quotes.join(_latest_origins(passages), ["thread", "wording", "turn"]).groupBy("message_id", "level", "origin")
+    nearest = F.max(F.struct((-F.col("level")).alias("nearness"), "weight", "origin"))
+    return said.agg(F.sum("weight").alias("weight")).groupBy("message_id").agg(nearest["origin"]["message_id"].alias("reply_to"))
 
 
 def _with_roots(answers: DataFrame) -> DataFrame:
@@ -103,10 +111,13 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     (answers between the two), message_id, reply_to, conv_id, turn, role and
     text. Sorted by depth and turn, every message follows the one it answers.
     """
+    given = lambda column: F.coalesce(F.col(column).cast("string"), F.lit("-"))
+    # As JSON, so that a null differs from an empty text and no column runs into the next.
+    content = F.md5(F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"}))
     named = messages.select("conv_id", "turn", "role", "text").withColumns(
         {
             "thread": F.coalesce(F.col("conv_id").cast("string"), F.lit("")),
-            "message_id": F.concat_ws("/", "conv_id", "turn", F.sha2(F.concat_ws("\n", "role", "text"), 256)),
+            "message_id": F.concat_ws("/", given("conv_id"), given("turn"), content),
         }
     )
     named = stored(named.dropDuplicates(["message_id"]))

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,7 +121,10 @@ def test_pipeline_keeps_columns_and_packs_what_it_kept(spark, data_root, folder)
         assert docs.columns == columns, name
         assert 0 < docs.count() <= before, name
         before = docs.count()
-    packed = corpus_pipeline.STAGES[-1][1](spark, docs, tables).agg(F.sum("n_tokens")).first()[0]
-    assert packed == docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    sequences = corpus_pipeline.STAGES[-1][1](spark, docs, tables).collect()
+    assert sum(s["n_tokens"] for s in sequences) == docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    pieces = sorted((p["doc_id"], p["start"], bytes(p["content"])) for s in sequences for p in s["pieces"])
+    rebuilt = {doc_id: b"".join(p[2] for p in parts).decode() for doc_id, parts in groupby(pieces, lambda p: p[0])}
+    assert rebuilt == {r["doc_id"]: r["text"] for r in docs.filter("text != ''").select("doc_id", "text").collect()}
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), tables).count() == 0, name

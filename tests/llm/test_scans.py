@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
 from issuelens.llm import contamination
 from issuelens.llm.contamination import find_contamination
 from issuelens.llm.quotations import link_quotations
-from issuelens.llm.secrets import KINDS, find_secrets, redact, train_markov
+from issuelens.llm.secrets import KINDS, labelled_tokens, redact, scan, secrets_of, train_markov
 from tests.llm.conftest import by_id
 
 
@@ -69,7 +71,7 @@ def test_secrets_match_python_patterns(documents):
         spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
         spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
         expected[i] = sorted(spans)
-    found = documents(*TEXTS).select("doc_id", find_secrets(F.col("text"), [0.0] * 67**2).alias("spans"))
+    found = documents(*TEXTS).select("doc_id", secrets_of(scan(F.col("text"), [0.0] * 67**2)).alias("spans"))
     fixed = {i: [(s["start"], s["rank"], s["end"]) for s in spans if s["rank"] < 3] for i, spans in by_id(found, "spans").items()}
     assert fixed == expected
 
@@ -83,16 +85,17 @@ def test_markov_models_tell_random_strings_from_identifiers(spark, documents):
     samples = [(t, True) for t in random_strings[:500]] + [(t, False) for t in names[:500]]
     ratios = train_markov(spark.createDataFrame(samples, "token string, random boolean"))
     found = documents(" ".join(random_strings[500:]), " ".join(names[500:])).select(
-        "doc_id", find_secrets(F.col("text"), ratios).alias("spans"), "text"
+        "doc_id", scan(F.col("text"), ratios).alias("spans"), "text"
     )
-    kinds = {i: [KINDS[s["rank"]] for s in spans] for i, spans in by_id(found, "spans").items()}
+    spans = by_id(found.select("doc_id", secrets_of(F.col("spans")).alias("all")), "all")
+    kinds = {i: [KINDS[s["rank"]] for s in all_] for i, all_ in spans.items()}
     assert kinds[0].count("random") >= 95 and len(kinds[1]) <= 5
     clean = by_id(found.select("doc_id", redact(F.col("text"), F.col("spans")).alias("clean")), "clean")
     assert clean[0].split().count("[REDACTED]") == len(kinds[0])
 
 
 def test_redaction_keeps_everything_else(documents):
-    found = documents(*TEXTS).withColumn("spans", find_secrets(F.col("text"), [-1.0] * 67**2))
+    found = documents(*TEXTS).withColumn("spans", scan(F.col("text"), [-1.0] * 67**2))
     clean = by_id(found.select("doc_id", redact(F.col("text"), F.col("spans")).alias("clean")), "clean")
     assert clean[0] == 'é [REDACTED]" and PASSWORD:short, then password: token: abcdefgh12'
     assert clean[1] == "key [REDACTED] or AKIASHORT, hex [REDACTED] " + "g" * 40
@@ -100,6 +103,38 @@ def test_redaction_keeps_everything_else(documents):
     assert [clean[i] for i in (3, 4, 5)] == TEXTS[3:]
 
 
+def test_long_lists_of_hashes_take_seconds(documents):
+    """A made-up checksum list of 640 KB, one per line, and the same on one line, with an accent to shift bytes."""
+    hashes = [f"{n:064x}" for n in range(10_000)]
+    texts = ["é\n" + "\n".join(hashes), "é " + " ".join(hashes), "é" + ",".join(hashes)]
+    started = time.monotonic()
+    found = documents(*texts).withColumn("spans", scan(F.col("text"), [0.0] * 67**2))
+    found = by_id(found.select("doc_id", secrets_of(F.col("spans")).alias("spans"), redact(F.col("text"), F.col("spans")).alias("clean")), "spans", "clean")
+    assert time.monotonic() - started < 60
+    for (spans, clean), text, mark in zip((found[i] for i in range(3)), texts, ("\n", " ", ",")):
+        assert [text[s["start"] : s["end"]] for s in spans] == hashes
+        assert clean == text[: len(text) - 65 * 10_000 + 1] + mark.join(["[REDACTED]"] * 10_000)
+
+
+def test_no_chunk_cuts_a_secret(documents, monkeypatch):
+    """Made-up assignments with spaces, at every distance from the start of a chunk."""
+    texts = ["x" * n + " y" * 1990 + " password  =  'abcdefgh12' z, " + "w " * 3000 for n in range(0, 60, 3)]
+    found = by_id(documents(*texts).select("doc_id", secrets_of(scan(F.col("text"), [0.0] * 67**2)).alias("spans")), "spans")
+    for i, text in enumerate(texts):
+        assert [text[s["start"] : s["end"]] for s in found[i]] == ["password  =  'abcdefgh12"]
+
+
+def test_ordinary_tokens_with_digits_stay(spark, data_root):
+    """Made-up tokens; only the last two are random."""
+    corpus = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    ratios = train_markov(labelled_tokens(corpus))
+    ordinary = ["/news/world-europe-56789012", "1234567890123456789012", "img_20240115_123456_large", "2024-01-15_2024-02-20"]
+    tokens = [*ordinary, "q9ZxK2vB7mWp4LtR8nYc3F", "f3a9c07be2d415860fa7"]
+    table = spark.createDataFrame(list(enumerate(tokens)), "doc_id long, text string")
+    found = by_id(table.select("doc_id", secrets_of(scan(F.col("text"), ratios)).alias("spans")), "spans")
+    assert [len(found[i]) for i in range(6)] == [0, 0, 0, 0, 1, 1]
+
+
 def test_quotations_give_reply_order(spark):
     # Invented mails.
     rows = [
@@ -161,3 +196,24 @@ def test_deeper_quotes_bridge_a_missing_message(spark):
     found = {r["turn"]: r for r in link_quotations(mails).collect()}
     turn_of = {r["message_id"]: t for t, r in found.items()}
     assert {t: turn_of.get(r["reply_to"]) for t, r in found.items()} == {0: None, 1: 0, 3: 1, 4: 0, 5: None, 6: 4}
+
+
+def test_a_common_closing_line_does_not_decide(spark):
+    # Invented mails.
+    rows = [
+        (1, 0, "ann", "Can you send the report?\nI need it by noon.\nThanks,"),
+        (1, 1, "bob", "Who has the keys?\nThanks,"),
+        (1, 2, "cat", "> Can you send the report?\n> I need it by noon.\n> Thanks,\nHere it is."),
+        (1, 3, "dan", "Thanks,\nI need it by noon.\nNever mind.\nCan you send the report?"),
+        (1, 4, "eve", "> Can you send the report?\n> I need it by noon.\n> Thanks,\nMe too."),
+    ]
+    mails = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = {r["turn"]: r for r in link_quotations(mails).collect()}
+    assert found[2]["reply_to"] == found[4]["reply_to"] == found[0]["message_id"]
+
+
+def test_no_message_is_lost_where_keys_are_null(spark):
+    # Invented rows that differ only in which value is missing.
+    rows = [(None, 7, "a", "b"), (7, None, "a", "b"), (7, 7, "a", None), (7, 7, None, "a"), (7, 7, "a", ""), (7, 7, "a", "")]
+    mails = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    assert link_quotations(mails).count() == 5
