@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from issuelens.constants import LANDING_YEAR
 from issuelens.fs import exists
 from issuelens.operators import flatten as FL
+from issuelens.operators.fields import message_fields
 from issuelens.sources import landing as L
 from issuelens.sources.tables import read_table, table_path
 from issuelens.workspace import stored
 
+FEED = "topics/issue_feed/"
+
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landing_lines")
@@ -84,6 +87,23 @@ def quarantine_bad_files(spark: SparkSession, root: str) -> DataFrame:
     return store.quarantine().groupBy("path").agg(F.count_distinct("line_no").cast("int").alias("n_lines"))
 
 
+def schema_drift(documents: DataFrame) -> DataFrame:
+    """Per field and type in JSON ``documents`` of landing files: first and last landing hour, and messages that have it.
+
+    A new field has a late first hour, one that vanished an early last hour, and
+    one that changed type has several rows.
+    """
+    found = documents.select(L.hour_of_path(F.col("path")).alias("hour"), F.inline(message_fields("document", "is_array")))
+    return found.groupBy("field", "type").agg(
+        F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"), F.sum("messages").alias("messages")
+    )
+
+
+def landing_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of all landed messages, any year, also those that the ingest does not know."""
+    return schema_drift(L.json_documents(_lines(spark, root).where(L.is_listed(F.col("path"), None, FEED))))
+
+
 _LISTED = "starts_with(path, 'topics/issue_feed/year=2025/') AND suffix(path, '.json')"
 
 LIST_LANDING_FILES_SQL = f"SELECT DISTINCT path FROM landing_lines WHERE {_LISTED}"
@@ -225,3 +245,15 @@ SELECT path, line_no, valid,
             THEN CAST(json_array_length(t, '$.closed_issues') AS INTEGER) END AS n_issues
 FROM d
 """
+
+LANDING_SCHEMA_DRIFT_SQL = rf"""
+WITH {landing_messages_cte("topics/issue_feed/")},
+o AS (SELECT row_number() OVER () AS id, m, path FROM msgs WHERE json_type(m) = 'OBJECT'),
+h AS (SELECT id, m, strptime(regexp_extract(path, 'year=\d+/month=\d+/day=\d+/hour=\d+'), 'year=%Y/month=%m/day=%d/hour=%H') AS hour
+      FROM o),
+e AS (SELECT DISTINCT h.id, hour, regexp_replace(substr(fullkey, 3), '\[\d+\]', '[]', 'g') AS field,
+             CASE t.type WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+                         WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS kind
+      FROM h, json_tree(h.m) t WHERE fullkey <> '$')
+SELECT field, kind, min(hour), max(hour), count(*) FROM e GROUP BY ALL
+"""

@@ -276,6 +276,18 @@ def scan_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return files, line_messages.unionByName(array_messages)
 
 
+def json_documents(lines: DataFrame) -> DataFrame:
+    """The JSON texts of the valid files: path, document and whether it is an array of messages or one message."""
+    files, _ = scan_lines(lines)
+    valid = files.where("valid").select("path", "is_array")
+    single = lines.where(~is_blank(F.col("line"))).join(valid.where("not is_array"), "path")
+    arrays = file_rows(lines.join(valid.where("is_array"), "path", "left_semi"))
+    text = strip_ws(F.array_join(F.transform("lines", lambda x: x["line"]), "\n"))
+    return single.select("path", F.col("line").alias("document"), "is_array").unionByName(
+        arrays.select("path", text.alias("document"), F.lit(True).alias("is_array"))
+    )
+
+
 def messages_of(parsed: DataFrame) -> DataFrame:
     """One row per message of the valid files: path, landed_at, seq, message_no, line_no, m."""
     return (

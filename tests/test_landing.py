@@ -16,6 +16,7 @@ CASES = [
     (plans.new_files, plans.NEW_FILES_SQL),
     (plans.json_auto_scan, plans.JSON_AUTO_SCAN_SQL),
     (plans.quarantine_bad_files, plans.QUARANTINE_BAD_FILES_SQL),
+    (plans.landing_schema_drift, plans.LANDING_SCHEMA_DRIFT_SQL),
     (plans.json_lines_scan, plans.JSON_LINES_SCAN_SQL),
     (plans.flatten_issues, plans.FLATTEN_ISSUES_SQL),
     (plans.fill_defaults, plans.FILL_DEFAULTS_SQL),
@@ -215,3 +216,22 @@ def test_hourly_volume_matches_python(spark, tables):
     from tests.helpers import duck
 
     assert_same(got, duck(tables, HOURLY_VOLUME_SQL))
+
+
+def test_schema_drift_finds_new_vanished_and_changed_fields(spark):
+    """Made-up messages: fields change at every level, under each framing."""
+    hour = "topics/issue_feed/year=2025/month=01/day=02/hour={:02d}/f.json".format
+    files = {
+        hour(1): ['{"id": 1, "old": {}, "list": [{"n": 5}, {"n": 6}, null]}', "", '{"id": null}'],
+        hour(2): ["[", '{"id": "1", "list": [[true]],', '"Id": 1e400}, 7, "{}", [{"x": 1}]', "]"],
+        hour(3): ['[{"id": 2, "list": [{"n": "5"}]}]'],
+        hour(4): ['{"broken": 1}', '{"id": '],
+    }
+    found = plans.schema_drift(L.json_documents(_lines(spark, files))).collect()
+    got = {(r.field, r.type): (r.first_hour.hour, r.last_hour.hour, r.messages) for r in found}
+    assert got == {
+        ("id", "number"): (1, 3, 2), ("id", "null"): (1, 1, 1), ("id", "string"): (2, 2, 1), ("Id", "number"): (2, 2, 1),
+        ("old", "object"): (1, 1, 1), ("list", "array"): (1, 3, 3), ("list[]", "object"): (1, 3, 2), ("list[]", "null"): (1, 1, 1),
+        ("list[]", "array"): (2, 2, 1), ("list[][]", "boolean"): (2, 2, 1),
+        ("list[].n", "number"): (1, 1, 1), ("list[].n", "string"): (3, 3, 1),
+    }
