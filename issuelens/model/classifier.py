@@ -119,6 +119,8 @@ def fit_classifier(
     """
     fit = fit_tfidf(train if texts is None else texts, vocab_size)
     n_train = fit.n_docs if texts is None else train.count()
+    if not n_train:
+        raise ValueError("no labelled issues to train on")
     terms, idf = fit.local()
     feats = Pipeline(stages=feature_stages(terms, idf, fold_unlisted=fold_unlisted)).fit(train)
     labelled = feats.transform(train.withColumn(LABEL, (F.col("duration_class") - 1).cast("double")))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from issuelens.constants import MODEL_LANGUAGES, VOCAB_SIZE
 from issuelens.functions.text import issue_text, tokens
+from issuelens.workspace import stored
 
 
 def training_frame(issues: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -92,8 +93,7 @@ class TfidfFit:
 def fit_tfidf(docs: DataFrame, size: int = VOCAB_SIZE, text: str = "text") -> TfidfFit:
     """Fit the vocabulary and document frequencies on ``docs`` (one document per row)."""
     n = docs.count()
-    vocab = vocabulary(docs, size, text).persist()
-    return TfidfFit(vocab, n)
+    return TfidfFit(stored(vocabulary(docs, size, text), "vocabulary"), n)
 
 
 def tfidf_long(docs: DataFrame, fit: TfidfFit, key: str, text: str = "text") -> DataFrame:

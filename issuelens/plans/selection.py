@@ -9,12 +9,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issuelens.model import calibration as CB
 from issuelens.model import classifier as CL
 from issuelens.model import evaluate as EV
 from issuelens.model import features as FT
+from issuelens.model.split import stratified_split
 from issuelens.plans.model import split_frame
 from issuelens.sources.tables import read_table
-from issuelens.workspace import new_workspace
+from issuelens.workspace import new_workspace, stored
 
 OPTIONS = "terms_from string, unlisted string, test_rows long, accuracy double, macro_f1 double, chosen boolean"
 CUT_OFF = dt.date(2024, 7, 1)
@@ -53,17 +55,23 @@ def compare_training_options(spark: SparkSession, root: str, location: str | Non
     return choose_model(split_frame(spark, root), location or new_workspace(spark, "model-choice"))
 
 
+def rows_around(spark: SparkSession, root: str, cut_off: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Model rows of labelled issues closed before ``cut_off``, and of those created from it on."""
+    issues = read_table(spark, root, "issue_store").where("created_at is not null and closed_at is not null")
+    rows = FT.training_frame(issues, keep=("created_at", "closed_at"))
+    earlier = (F.col("created_at") < F.lit(cut_off)) & (F.col("closed_at") < F.lit(cut_off))
+    return rows.where(earlier), rows.where(F.col("created_at") >= F.lit(cut_off))
+
+
 def backtest_classifier(spark: SparkSession, root: str, cut_off: dt.date = CUT_OFF) -> DataFrame:
     """Accuracy per month on issues created from ``cut_off`` on, of a model trained on those closed before it.
 
     ``baseline`` is the share that always answering the most frequent training class would get right.
     """
-    issues = read_table(spark, root, "issue_store").where("created_at is not null and closed_at is not null")
-    rows = FT.training_frame(issues, keep=("created_at", "closed_at"))
-    train = rows.where((F.col("created_at") < F.lit(cut_off)) & (F.col("closed_at") < F.lit(cut_off)))
+    train, later = rows_around(spark, root, cut_off)
     frequent = train.groupBy("duration_class").count().orderBy(F.desc("count"), "duration_class").first()
     fitted = CL.fit_classifier(train)
-    tested = CL.predict(fitted.pipeline, rows.where(F.col("created_at") >= F.lit(cut_off)), ["created_at", "duration_class"])
+    tested = CL.predict(fitted.pipeline, later, ["created_at", "duration_class"])
     right = F.col("predicted_class") == F.col("duration_class")
     usual = F.col("duration_class") == frequent["duration_class"]
     return tested.groupBy(F.trunc("created_at", "month").alias("month")).agg(
@@ -71,3 +79,28 @@ def backtest_classifier(spark: SparkSession, root: str, cut_off: dt.date = CUT_O
         F.avg(right.cast("double")).alias("accuracy"),
         F.avg(usual.cast("double")).alias("baseline"),
     )
+
+
+def calibrate_classifier(
+    spark: SparkSession, root: str, cut_off: dt.date = CUT_OFF, location: str | None = None
+) -> DataFrame:
+    """Calibrate a model of the issues closed before ``cut_off``, and show how well its probabilities hold later.
+
+    A fifth of these issues is kept out of training to calibrate on. The
+    reliability table covers them and the later issues. The calibrated model is
+    saved at ``location``/model and its error on later issues, before and after
+    calibration, at ``location``/errors.
+    """
+    location = location or new_workspace(spark, "calibrated-model")
+    earlier, later = rows_around(spark, root, cut_off)
+    parts = stored(stratified_split(earlier), "calibration-rows")
+    fitted = CL.fit_classifier(parts.where("split = 'train'").drop("split"))
+    kept_out = parts.where("split = 'test'").drop("split")
+    model = CB.calibrate(fitted.pipeline, kept_out)
+    CL.save(model, f"{location}/model")
+    sets = kept_out.withColumn("row_set", F.lit("calibration")).unionByName(later.withColumn("row_set", F.lit("test")))
+    scored = stored(CB.probabilities(model, sets, "row_set"), "calibrated")
+    tested = scored.where("row_set = 'test'")
+    errors = [CB.calibration_error(CB.reliability(tested, of)).withColumn("of", F.lit(of)) for of in ("raw", "calibrated")]
+    errors[0].unionByName(errors[1]).coalesce(1).write.json(f"{location}/errors")
+    return CB.reliability(scored, "calibrated")

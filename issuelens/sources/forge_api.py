@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -145,38 +146,38 @@ def fetch_issue_pages(
     n = partitions or int(repos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = repos.select("full_name").distinct().repartition(n, "full_name")
 
+    cols = [c.split()[0] for c in ISSUE_PAGE_SCHEMA.split(", ")]
+    types = {"page": "Int32", "issue_id": "Int64", "error_status": "Int32", "is_pull_request": "boolean"}
+
+    def pages(full_name: str) -> Iterator[list[tuple]]:
+        for page in count(1):
+            params = {"state": "closed", "per_page": per_page, "page": page}
+            status, payload = transport(f"/repos/{full_name}/issues", params)
+            if status != 200 or not isinstance(payload, list):
+                yield [(full_name, page, None, None, None, None, None, None, None, status)]
+                return
+            if not payload:
+                return
+            yield [
+                (
+                    full_name,
+                    page,
+                    it.get("id"),
+                    it.get("title"),
+                    it["body"] if "body" in it else "",
+                    it.get("state"),
+                    it.get("created_at"),
+                    it.get("closed_at"),
+                    "pull_request" in it,
+                    None,
+                )
+                for it in payload
+            ]
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for full_name in batch["full_name"]:
-                page = 1
-                while True:
-                    params = {"state": "closed", "per_page": per_page, "page": page}
-                    status, payload = transport(f"/repos/{full_name}/issues", params)
-                    if status != 200 or not isinstance(payload, list):
-                        rows.append((full_name, page, None, None, None, None, None, None, None, status))
-                        break
-                    if not payload:
-                        break
-                    for it in payload:
-                        rows.append(
-                            (
-                                full_name,
-                                page,
-                                it.get("id"),
-                                it.get("title"),
-                                it["body"] if "body" in it else "",
-                                it.get("state"),
-                                it.get("created_at"),
-                                it.get("closed_at"),
-                                "pull_request" in it,
-                                None,
-                            )
-                        )
-                    page += 1
-            cols = [c.split()[0] for c in ISSUE_PAGE_SCHEMA.split(", ")]
-            yield pd.DataFrame(rows, columns=cols).astype(
-                {"page": "Int32", "issue_id": "Int64", "error_status": "Int32", "is_pull_request": "boolean"}
-            )
+                for rows in pages(full_name):  # a task holds one page at a time
+                    yield pd.DataFrame(rows, columns=cols).astype(types)
 
     return names.mapInPandas(fetch, ISSUE_PAGE_SCHEMA)
