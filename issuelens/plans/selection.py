@@ -6,6 +6,7 @@ import datetime as dt
 from itertools import product
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +14,9 @@ from issuelens.model import calibration as CB
 from issuelens.model import classifier as CL
 from issuelens.model import evaluate as EV
 from issuelens.model import features as FT
+from issuelens.model.ordinal import fit_ordinal, ordinal_pipeline
 from issuelens.model.split import stratified_split
-from issuelens.plans.model import split_frame
+from issuelens.plans.model import split_frame, trained_model
 from issuelens.sources.tables import read_table
 from issuelens.workspace import new_workspace, stored
 
@@ -104,3 +106,31 @@ def calibrate_classifier(
     errors = [CB.calibration_error(CB.reliability(tested, of)).withColumn("of", F.lit(of)) for of in ("raw", "calibrated")]
     errors[0].unionByName(errors[1]).coalesce(1).write.json(f"{location}/errors")
     return CB.reliability(scored, "calibrated")
+
+
+def train_ordinal_classifier(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Thresholds and weights of a model of the ordered classes, on the rows and features of the present classifier.
+
+    The model is saved at ``location``/model, from where scoring can load it, and
+    both models' accuracy and mean class distance on the test rows at
+    ``location``/comparison.
+    """
+    location = location or new_workspace(spark, "ordinal-model")
+    present = CL.load(trained_model(spark, root))
+    stages = present.stages[: next(i for i, s in enumerate(present.stages) if isinstance(s, CL.LogisticRegressionModel))]
+    split = stored(split_frame(spark, root), "model-rows")
+    train = PipelineModel(stages=stages).transform(split.where("split = 'train'")).select(CL.FEATURES, "duration_class")
+    classes, thresholds, weights = fit_ordinal(train)
+    ordinal = ordinal_pipeline(stages, classes, thresholds, weights)
+    CL.save(ordinal, f"{location}/model")
+    distance = F.abs(F.col("predicted_class") - F.col("duration_class"))
+    compared = [
+        model.transform(split.where("split = 'test'")).agg(
+            F.lit(name).alias("model"), F.avg((distance == 0).cast("double")).alias("accuracy"), F.avg(distance).alias("distance")
+        )
+        for name, model in (("present", present), ("ordinal", ordinal))
+    ]
+    compared[0].unionByName(compared[1]).coalesce(1).write.json(f"{location}/comparison")
+    fitted = [("threshold", k, float(t)) for k, t in zip(classes, thresholds)]
+    fitted += [("weight", i, float(w)) for i, w in enumerate(weights)]
+    return spark.createDataFrame(fitted, "kind string, number int, value double")
