@@ -61,7 +61,7 @@ def test_valid_request_edges(spark):
         [(1, "", "b", "Go"), (2, " ", "b", "Go"), (3, None, "b", "Go"), (4, "t", " ", None)],
         "request_id long, title string, body string, language string",
     )
-    from issuelens.plans.model import _valid
+    from issuelens.plans.model import is_valid
 
-    got = {r.request_id: r.v for r in df.select("request_id", _valid().alias("v")).collect()}
+    got = {r.request_id: r.v for r in df.select("request_id", is_valid().alias("v")).collect()}
     assert got == {1: False, 2: True, 3: False, 4: True}

@@ -40,5 +40,5 @@ def test_forecast_uses_the_given_model(spark, small):
     found = tracking.forecast_open_issues(spark, small)
     assert found.columns == ["issue_id", "repo_full_name", "language", "predicted_class", "label"]
     open_issues = "SELECT count(*) FROM c WHERE NOT done"
-    assert found.count() == duck(small, f"WITH {tracking._CURRENT} {open_issues}")[0][0]
+    assert found.count() == duck(small, f"WITH {tracking.CURRENT_SQL} {open_issues}")[0][0]
     assert found.where("(predicted_class is null) != (label is null)").count() == 0
