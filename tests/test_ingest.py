@@ -164,7 +164,7 @@ def test_compaction_changes_no_row_and_bounds_file_system_calls(spark, monkeypat
         store.write_batch(store.next_batch(), issue, nothing, spark.createDataFrame([(f"p{n}",)], "path string"))
     fresh = IngestStore(spark, store.root)
     looks = []
-    for name in ("exists", "child_dirs"):
+    for name in ("exists", "child_dirs", "child_names"):
         monkeypatch.setattr(fs, name, lambda *a, f=getattr(fs, name): looks.append(a) or f(*a))
     assert sorted(r.title for r in fresh.issues().collect()) == sorted(f"t{n}" for n in range(12))
     assert len(looks) <= 8  # one batch is left after the last compaction
