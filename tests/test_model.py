@@ -261,3 +261,10 @@ def test_training_metrics_laws(spark, small):
     for v in (m.accuracy, m.precision, m.recall, m.f1, m.roc_auc):
         assert 0 <= v <= 1
     assert m.log_loss >= 0
+
+
+def test_metrics_read_stored_predictions(spark, small, monkeypatch):
+    seen, measure = [], EV.training_metrics
+    monkeypatch.setattr(plans.EV, "training_metrics", lambda scored: seen.append(scored) or measure(scored))
+    plans.trained_model(spark, small, vocab_size=40)
+    assert "UDF" not in seen[0]._jdf.queryExecution().executedPlan().toString()  # the model is not applied again
