@@ -211,12 +211,14 @@ def scan_secrets(spark: SparkSession, tables: str) -> DataFrame:
     ratios = train_markov(labelled_tokens(documents))
     found = documents.select("doc_id", secrets_of(scan(F.col("text"), ratios)).alias("all"))
     fixed = F.filter("all", lambda s: s["rank"] < len(PATTERNS))
+
+    def count_of(kind: str) -> Column:
+        # One parameter only: Spark would pass the position in the array as a second one.
+        return F.size(F.filter("all", lambda s: s["rank"] == KINDS.index(kind))).cast("long")
+
     return found.select(
         "doc_id",
-        *(
-            F.size(F.filter("all", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{kind}")
-            for k, kind in enumerate(PATTERNS)
-        ),
+        *(count_of(kind).alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(_listed(fixed), 256).alias("base_sha256"),
         _listed(F.col("all")).alias("spans"),
     )

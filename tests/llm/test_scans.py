@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from issuelens.llm import contamination
 from issuelens.llm.contamination import find_contamination
 from issuelens.llm.quotations import link_quotations
-from issuelens.llm.secrets import KINDS, labelled_tokens, redact, scan, secrets_of, train_markov
+from issuelens.llm.secrets import KINDS, labelled_tokens, redact, scan, scan_secrets, secrets_of, train_markov
 from tests.llm.conftest import by_id
 
 
@@ -76,6 +76,16 @@ def test_secrets_match_python_patterns(documents):
     assert fixed == expected
 
 
+def test_secrets_are_counted_by_kind(spark, documents, tmp_path):
+    """Made-up credentials, with another number of each kind."""
+    key = lambda i: f"AKIA{KEYS[i][:16].upper()}"
+    text = f"é token={KEYS[0][:9]}~, {key(1)}, {key(2)}, {KEYS[3]}, {KEYS[4]}, {KEYS[5]}, {KEYS[6]}"
+    documents(text, key(7), "", None).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(scan_secrets(spark, str(tmp_path)), "n_assign", "n_access", "n_hex", "base_sha256")
+    assert [found[i][:3] for i in range(4)] == [(1, 2, 4), (0, 1, 0), (0, 0, 0), (0, 0, 0)]
+    assert [found[i][3] for i in (1, 2)] == [hashlib.sha256(spans).hexdigest() for spans in (b"access:0:20", b"")]
+
+
 def test_markov_models_tell_random_strings_from_identifiers(spark, documents):
     draw = random.Random(9)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
