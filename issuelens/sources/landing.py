@@ -99,7 +99,7 @@ def file_rows(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return lines.repartition(n, "path").groupBy("path").agg(
         F.max("landed_at").alias("landed_at"),
-        F.array_distinct(F.array_sort(F.collect_list(F.struct("line_no", "line")))).alias("lines"),
+        F.array_sort(F.collect_set(F.struct("line_no", "line"))).alias("lines"),
     )
 
 
@@ -172,7 +172,8 @@ def is_json(text: Column) -> Column:
     follows the value displaces or breaks the second, a known end mark.
     """
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(f",{_END}]")), T.ArrayType(T.StringType()), _STRICT)
-    return F.coalesce((F.size(elements) == 2) & (F.get(elements, F.lit(1)) == _END), F.lit(False))
+    # All that follows the first element, named once so that the text is parsed once.
+    return F.coalesce(F.slice(elements, 2, 2) == F.array(F.lit(_END)), F.lit(False))
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -205,7 +206,7 @@ def parse_files(files: DataFrame) -> DataFrame:
             F.from_json(x["line"], MESSAGE).alias("m"),
         ),
     )
-    array_valid = F.startswith(text, F.lit("[")) & is_json(text)
+    array_valid = F.exists(F.array(text), lambda t: F.startswith(t, F.lit("[")) & is_json(t))  # joins the lines once
     lines_valid = F.forall(non_blank, lambda x: is_json(x["line"]))
     return files.select(
         "path",

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
 from issuelens.plans import landing as plans
 from issuelens.sources import landing as L
@@ -235,3 +238,13 @@ def test_schema_drift_finds_new_vanished_and_changed_fields(spark):
         ("list[]", "array"): (2, 2, 1), ("list[][]", "boolean"): (2, 2, 1),
         ("list[].n", "number"): (1, 1, 1), ("list[].n", "string"): (3, 3, 1),
     }
+
+
+def test_long_files_are_gathered_in_seconds(spark):
+    """A made-up file of 100,000 lines, a few of them there twice."""
+    row = lambda n: F.struct(F.lit("a.json").alias("path"), n.cast("int").alias("line_no"), F.concat(F.lit("line "), n).alias("line"))
+    lines = spark.range(1, 100_001).select(row(F.col("id")).alias("r")).select("r.*", F.current_timestamp().alias("landed_at"))
+    started = time.monotonic()
+    found = L.file_rows(lines.unionByName(lines.where("line_no <= 5")), 2).select(F.size("lines"), F.transform("lines", lambda x: x["line_no"])[99_999])
+    assert [tuple(r) for r in found.collect()] == [(100_000, 100_000)]
+    assert time.monotonic() - started < 15
