@@ -2,17 +2,14 @@
 
 One weight vector scores how slow an issue is, and a threshold per class cuts
 the scores: P(class <= k) = 1 / (1 + exp(w.x - t_k)). The fit minimises the mean
-log loss plus |w|^2 / (2 C n). Every evaluation of the loss is a Spark job over
-packed features; a task returns one gradient, whose size is the vocabulary's.
+log loss plus |w|^2 / (2 C n).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.common import _py2java
 from pyspark.ml.feature import SQLTransformer
@@ -22,20 +19,9 @@ from pyspark.sql import DataFrame
 
 from issuelens.constants import REG_C
 from issuelens.model.classifier import FEATURES
-from issuelens.workspace import stored
+from issuelens.model.descent import RARE, fit, weighted_squares
 
-GRADIENT = 1e-5
-
-
-def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows of a batch as four arrays: classes, entries per row, and the positions and values of all entries."""
-    for batch in batches:
-        vectors = batch["features"]  # as dictionaries; dense ones have no indices
-        entries = [(np.arange(len(v["values"])) if v["indices"] is None else v["indices"], v["values"]) for v in vectors]
-        where, values = (np.concatenate([e[i] for e in entries]) for i in (0, 1))
-        sizes = np.array([len(e[0]) for e in entries])
-        packed = (batch["place"].to_numpy(np.int64), sizes.astype(np.int64), where.astype(np.int64), values.astype(float))
-        yield pd.DataFrame([[a.tobytes() for a in packed]], columns=["place", "size", "position", "value"])
+GRADIENT = 1e-8
 
 
 def log_loss(weights: np.ndarray, thresholds: np.ndarray, place, size, position, value) -> tuple[float, np.ndarray]:
@@ -54,74 +40,49 @@ def log_loss(weights: np.ndarray, thresholds: np.ndarray, place, size, position,
     return loss.sum(), np.concatenate((by_weight, by_cut[1:-1]))
 
 
-def minimise(objective: Callable, start: np.ndarray, tolerance: float = GRADIENT, memory: int = 10, steps: int = 500) -> np.ndarray:
-    """L-BFGS for a convex objective that gives value and gradient, until no entry of the gradient exceeds ``tolerance``."""
-    point, (value, slope) = start, objective(start)
-    moves: list[tuple[np.ndarray, np.ndarray]] = []
-    for _ in range(steps):
-        if np.abs(slope).max() <= tolerance:
-            return point
-        way, shares = slope.copy(), []
-        for moved, change in reversed(moves):
-            shares.append(moved @ way / (moved @ change))
-            way -= shares[-1] * change
-        if moves:
-            way *= moves[-1][0] @ moves[-1][1] / (moves[-1][1] @ moves[-1][1])
-        for (moved, change), share in zip(moves, reversed(shares)):
-            way += (share - change @ way / (moved @ change)) * moved
-        length = 1.0
-        while True:
-            tried = point - length * way
-            new_value, new_slope = objective(tried)
-            if new_value <= value - 1e-4 * length * (way @ slope):
-                break
-            length /= 2
-            if length < 1e-12:
-                raise RuntimeError("the fit found no better point")
-        if (tried - point) @ (new_slope - slope) > 0:
-            moves = [*moves[1 - memory :], (tried - point, new_slope - slope)]
-        point, value, slope = tried, new_value, new_slope
-    raise RuntimeError(f"the fit did not converge in {steps} steps")
+def _steering(width: int, penalty: np.ndarray) -> Callable:
+    """Steps by the curvature of the mean log loss around a point."""
+
+    def steering(point: np.ndarray, place, size, position, value) -> Callable[[np.ndarray], np.ndarray]:
+        row = np.repeat(np.arange(len(size)), size)
+        slow = np.bincount(row, value * point[:width][position], len(size))
+        cuts = np.concatenate(([-np.inf], point[width:], [np.inf]))
+        low, high = cuts[place] - slow, cuts[place + 1] - slow
+        by_low, by_high = (np.exp(-np.abs(c)) / (1 + np.exp(-np.abs(c))) ** 2 for c in (low, high))
+        between = 1 / (4 * np.sinh(np.minimum(high - low, 700) / 2) ** 2)
+        total = np.zeros((width + len(cuts),) * 2)
+        total[:width, :width] = weighted_squares(by_low + by_high, width, size, position, value)
+        for cut, by in ((place, by_low), (place + 1, by_high)):
+            np.add.at(total, (position, width + cut[row]), -value * by[row])
+            np.add.at(total, (width + cut, width + cut), by + between)
+        np.add.at(total, (width + place, width + place + 1), -between)
+        total[width:, :width] = total[:width, width:].T
+        total[width:, width:] = np.triu(total[width:, width:]) + np.triu(total[width:, width:], 1).T
+        known = np.r_[:width, width + 1 : len(total) - 1]
+        inverse = np.linalg.inv(total[np.ix_(known, known)] / len(size) + np.diag(penalty + RARE / len(size)))
+        return lambda slope: inverse @ slope
+
+    return steering
 
 
 def fit_ordinal(rows: DataFrame, c: float = REG_C) -> tuple[list[int], np.ndarray, np.ndarray]:
     """Classes, thresholds and weights fitted to ``rows`` (features, duration_class)."""
-    spark = rows.sparkSession
     counts = sorted((r["duration_class"], r["count"]) for r in rows.groupBy("duration_class").count().collect())
     if len(counts) < 2:
         raise ValueError("training needs issues of two classes or more")
     classes, n = [k for k, _ in counts], sum(m for _, m in counts)
     width = rows.first()[FEATURES].size
     places = "CASE duration_class " + " ".join(f"WHEN {k} THEN {i}" for i, k in enumerate(classes)) + " END AS place"
-    packed = rows.selectExpr(FEATURES, places).mapInPandas(_packed, "place binary, size binary, position binary, value binary")
-    blocks = stored(packed, "packed-features").coalesce(spark.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, thresholds = point[:width], point[width:]
-        if (np.diff(thresholds) <= 0).any():
-            return np.inf, point
-        shared = spark.sparkContext.broadcast((weights, thresholds))
-
-        def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            loss, slope = 0.0, np.zeros(len(point))
-            for batch in batches:
-                for place, size, position, value in batch.itertuples(index=False):
-                    whole = (np.frombuffer(b, np.int64) for b in (place, size, position))
-                    more, by = log_loss(*shared.value, *whole, np.frombuffer(value))
-                    loss, slope = loss + more, slope + by
-            yield pd.DataFrame({"loss": [loss], "slope": [slope.tobytes()]})
-
-        parts = blocks.mapInPandas(summed, "loss double, slope binary").collect()  # one row per task
-        shared.unpersist()
-        slope = sum(np.frombuffer(p["slope"]) for p in parts) / n
-        slope[:width] += weights / (c * n)
-        return sum(p["loss"] for p in parts) / n + weights @ weights / (2 * c * n), slope
+
+    def loss(point: np.ndarray, *packed: np.ndarray) -> tuple[float, np.ndarray]:
+        if (np.diff(point[width:]) <= 0).any():
+            return np.inf, np.zeros(len(point))
+        return log_loss(point[:width], point[width:], *packed)
 
     below = np.cumsum([m for _, m in counts])[:-1] / n
-    try:
-        found = minimise(objective, np.concatenate((np.zeros(width), np.log(below / (1 - below)))))
-    finally:
-        blocks.unpersist()
+    start = np.concatenate((np.zeros(width), np.log(below / (1 - below))))
+    penalty = np.concatenate((np.full(width, 1 / (c * n)), np.zeros(len(below))))
+    found = fit(rows.selectExpr(FEATURES, places), n, loss, penalty, start, _steering(width, penalty), GRADIENT)
     return classes, found[width:], found[:width]
 
 

@@ -7,8 +7,10 @@ import json
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 
 from issuelens.model import classifier as CL
+from issuelens.model import descent
 from issuelens.model.ordinal import fit_ordinal, log_loss
 from issuelens.plans import model as plans
 from issuelens.plans import selection
@@ -59,6 +61,23 @@ def test_the_fit_is_optimal_and_scores_after_loading(spark, small):
     assert all(0 <= r["accuracy"] <= 1 and 0 <= r["distance"] <= 4 for r in compared)
 
 
+def test_few_passes_over_all_rows_reach_their_optimum(spark, monkeypatch):
+    monkeypatch.setattr(descent, "FIRST_ROWS", 600, raising=False)
+    rng = np.random.default_rng(3)
+    x = rng.random((3000, 12)) * np.logspace(0, -2, 12)  # entries of very different size
+    slow = x @ (3 / np.logspace(0, -2, 12) * rng.choice([-1, 1], 12)) + rng.logistic(size=3000)
+    place = np.digitize(slow, np.quantile(slow, [0.2, 0.6, 0.9]))
+    rows = spark.createDataFrame([(Vectors.dense(v), int(k)) for v, k in zip(x, place)], ["features", "duration_class"])
+    spark.sparkContext.setJobGroup("ordinal-fit", "fit")
+    _, thresholds, weights = fit_ordinal(rows)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("ordinal-fit"))
+    spark.sparkContext.setJobGroup("other", "other")
+    _, slope = log_loss(weights, thresholds, place, np.full(3000, 12), np.tile(np.arange(12), 3000), x.ravel())
+    slope[:12] += weights
+    assert np.abs(slope / 3000).max() <= 1e-7
+    assert jobs <= 25
+
+
 def test_one_class_cannot_be_ordered(spark):
     with pytest.raises(ValueError, match="two classes"):
         fit_ordinal(spark.createDataFrame([], "features array<double>, duration_class int"))
